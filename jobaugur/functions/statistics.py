@@ -1,65 +1,56 @@
-"""The aggregates that summarize a job's signals. All of them combine map-side and ignore row order."""
+"""The aggregates that summarize a job's signals. All of them combine map-side and ignore row order.
+
+They are written as Spark SQL, because building dozens of them from ``Column`` calls takes thousands of JVM calls.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobaugur.functions.numbers import finite
-from jobaugur.functions.timestamps import midnight, seconds_between
+from jobaugur.functions.timestamps import midnight, micros_between
 from jobaugur.settings import Rules
 
 _CALENDAR_ORIGIN = date(2020, 1, 1)
 
+# Hosts report at the same instant, so the largest value settles ties; max_by would pick any of them.
+_LATEST_READING = "max(if({signal} IS NULL, NULL, struct(time, {signal} AS value)))"
+
+# Time since the job's start keeps digits that calendar time loses, but it forms one axis only if all readings
+# agree on the start. Distinct times are tested directly, because merging partial aggregates can leave a tiny variance
+# where there is none.
+_SLOPE = f"""
+    CASE WHEN min(if({{signal}} IS NULL, NULL, time)) = {_LATEST_READING}.time THEN NULL
+        WHEN min(start_time) = max(start_time) THEN regr_slope({{signal}}, _job_micros) * 1e6
+        ELSE regr_slope({{signal}}, _calendar_micros) * 1e6
+    END"""
+
+_AGGREGATES = {
+    "mean": "avg({signal})",
+    "max": "max({signal})",
+    "min": "min({signal})",
+    "std": "stddev_samp({signal})",
+    "last": f"{_LATEST_READING}.value",
+    "slope": _SLOPE,
+}
+
 
 def time_axes() -> dict[str, Column]:
     """The columns that slopes are measured along. Add them to the readings before aggregating."""
     time = F.col("time")
     return {
-        "_job_seconds": seconds_between(F.col("start_time"), time),
-        "_calendar_seconds": seconds_between(midnight(_CALENDAR_ORIGIN), time),
+        "_job_micros": micros_between(F.col("start_time"), time),
+        "_calendar_micros": micros_between(midnight(_CALENDAR_ORIGIN), time),
     }
 
 
 def signal_statistics(rules: Rules) -> list[Column]:
     """One aggregate ``<signal>_<statistic>`` for each chosen pair, null wherever its result is not finite."""
-    return [
-        finite(_AGGREGATES[statistic](F.col(signal))).alias(f"{signal}_{statistic}")
-        for signal in rules.signals
-        for statistic in rules.statistics
-    ]
-
-
-def _latest_reading(value: Column) -> Column:
-    """Hosts report at the same instant, so the largest value settles ties; ``max_by`` would pick any."""
-    return F.max(F.when(value.isNotNull(), F.struct("time", value.alias("value"))))
-
+    return [_statistic(signal, statistic) for signal in rules.signals for statistic in rules.statistics]
 
-def _last(value: Column) -> Column:
-    return _latest_reading(value)["value"]
 
-
-def _slope(value: Column) -> Column:
-    """The least-squares trend per second, null without two distinct times.
-
-    Seconds since the job's start keep digits that calendar seconds lose, but they form one axis only if all readings
-    agree on the start. Distinct times are tested directly, because merging partial aggregates can leave a tiny
-    variance where there is none.
-    """
-    spans_time = F.min(F.when(value.isNotNull(), F.col("time"))) < _latest_reading(value)["time"]
-    one_start = F.min("start_time") == F.max("start_time")
-    trend = F.when(one_start, F.regr_slope(value, "_job_seconds")).otherwise(F.regr_slope(value, "_calendar_seconds"))
-    return F.when(spans_time, trend)
-
-
-_AGGREGATES: dict[str, Callable[[Column], Column]] = {
-    "mean": F.avg,
-    "max": F.max,
-    "min": F.min,
-    "std": F.stddev_samp,
-    "last": _last,
-    "slope": _slope,
-}
+def _statistic(signal: str, statistic: str) -> Column:
+    result = _AGGREGATES[statistic].format(signal=f"`{signal}`")
+    return F.expr(f"if(abs({result}) < double('inf'), {result}, NULL) AS `{signal}_{statistic}`")

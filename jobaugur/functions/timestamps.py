@@ -6,20 +6,27 @@ those that fall into a daylight-saving gap. The expressions here give the same r
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobaugur.functions.numbers import whole_quotient
+
 
 def midnight(day: date) -> Column:
     """The first instant of a calendar day."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in whole microseconds, exactly."""
+    return whole_quotient(end - start, F.lit(timedelta(microseconds=1)))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in fractional seconds."""
-    return (end - start).cast("decimal(18,6)").cast("double")
+    return micros_between(start, end) / 1e6
 
 
 def midnights_between(start: Column, end: Column) -> Column:

@@ -74,10 +74,12 @@ def missing_hours(readings: DataFrame, ranges: Ranges) -> DataFrame:
     before = range_bound(ranges, lambda dates: dates.train_start) - one_hour
     after = range_bound(ranges, lambda dates: dates.val_end + timedelta(days=1))
     files = readings.select("segment", "source_file").distinct()
-    delivered = files.select("segment", file_hour(F.col("source_file")).alias("hour"))
+    # Other hours collapse onto the sentinels. A filter would be pushed down and parse a name for every reading.
+    within_period = F.least(F.greatest(file_hour(F.col("source_file")), before), after)
+    delivered = files.select("segment", within_period.alias("hour"))
     segments = segment_rows(readings.sparkSession, ranges)
     sentinels = segments.select("segment", F.explode(F.array(before, after)).alias("hour"))
-    hours = delivered.where((hour > before) & (hour < after)).union(sentinels.where(before < after)).distinct()
+    hours = delivered.union(sentinels).where(before < after).distinct()
 
     gaps = hours.select(
         "segment",

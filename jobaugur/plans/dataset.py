@@ -84,8 +84,12 @@ class Dataset:
         return features.scoring_features(self.scoring_telemetry, self._feature_rules(signals))
 
     def split(self, *, signals: bool) -> DataFrame:
-        """The labeled feature table with each job's split. It is checkpointed, so readers do not rescan telemetry."""
-        return self.split_of(self.labeled_jobs(signals=signals))
+        """The labeled feature table with each job's split. It is checkpointed, so readers do not rescan telemetry.
+
+        Without signals the host count is left out too, because a checkpoint would compute it whether used or not.
+        """
+        jobs = self.labeled_jobs(signals=signals)
+        return self.split_of(jobs if signals else jobs.drop("n_hosts_in_window"))
 
     def split_of(self, jobs: DataFrame) -> DataFrame:
         """Any labeled feature table, checkpointed and split by this folder's date ranges."""

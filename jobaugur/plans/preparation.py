@@ -44,7 +44,7 @@ def model_matrix(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_R
 def unseen_categories(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """List the accounts and queues of validation and scoring jobs that training never saw."""
     data = Dataset(spark, data_dir, rules)
-    scoring = checkpoint(data.scoring_jobs(signals=False))
+    scoring = checkpoint(data.scoring_jobs(signals=False).select("segment", "start_time", *encoding.CATEGORICAL))
     return encoding.unseen_levels(encoding.model_subsets(data.split(signals=False), scoring))
 
 

@@ -85,6 +85,8 @@ class Rules:
     def __post_init__(self) -> None:
         if unknown := [name for name in self.statistics if name not in STATISTICS]:
             raise SettingsError(f"unknown statistics {unknown}; choose from {list(STATISTICS)}")
+        if not all(name.isidentifier() for name in self.signals):
+            raise SettingsError(f"signals must be plain column names: {list(self.signals)}")
         states = [*self.positive_states, *self.negative_states, *self.dropped_states]
         if len(set(states)) < len(states):
             raise SettingsError("a final state may be in only one of the positive, negative and dropped lists")
