@@ -21,6 +21,11 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def denoised(share: Column) -> Column:
+    """A probability or share cut to twelve decimals, so that the order of a summation cannot break a tie."""
+    return F.rint(share * 1e12) / 1e12
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value moved into a closed range. Unlike ``least`` and ``greatest``, this keeps null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

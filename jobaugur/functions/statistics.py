@@ -5,6 +5,7 @@ They are written as Spark SQL, because building dozens of them from ``Column`` c
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,36 +14,19 @@ from pyspark.sql import functions as F
 from jobaugur.functions.timestamps import midnight, micros_between
 from jobaugur.settings import Rules
 
-_CALENDAR_ORIGIN = date(2020, 1, 1)
+_ORIGIN = date(2020, 1, 1)
 
-# Hosts report at the same instant, so the largest value settles ties; max_by would pick any of them.
-_LATEST_READING = "max(if({signal} IS NULL, NULL, struct(time, {signal} AS value)))"
-
-# Time since the job's start keeps digits that calendar time loses, but it forms one axis only if all readings
-# agree on the start. Distinct times are tested directly, because merging partial aggregates can leave a tiny variance
-# where there is none.
-_SLOPE = f"""
-    CASE WHEN min(if({{signal}} IS NULL, NULL, time)) = {_LATEST_READING}.time THEN NULL
-        WHEN min(start_time) = max(start_time) THEN regr_slope({{signal}}, _job_micros) * 1e6
-        ELSE regr_slope({{signal}}, _calendar_micros) * 1e6
-    END"""
-
-_AGGREGATES = {
-    "mean": "avg({signal})",
-    "max": "max({signal})",
-    "min": "min({signal})",
-    "std": "stddev_samp({signal})",
-    "last": f"{_LATEST_READING}.value",
-    "slope": _SLOPE,
-}
+# Lengths in microseconds, about a millisecond and three hours. They are prime, so cycles do not end on full minutes.
+_SHORT_CYCLE, _LONG_CYCLE = 1_009, 10_000_000_019
 
 
 def time_axes() -> dict[str, Column]:
-    """The columns that slopes are measured along. Add them to the readings before aggregating."""
-    time = F.col("time")
+    """The columns that the aggregates measure time by. Add them to the readings first."""
+    micros = micros_between(midnight(_ORIGIN), F.col("time"))
     return {
-        "_job_micros": micros_between(F.col("start_time"), time),
-        "_calendar_micros": micros_between(midnight(_CALENDAR_ORIGIN), time),
+        "_micros": micros,
+        "_in_short_cycle": F.pmod(micros, F.lit(_SHORT_CYCLE)).cast("double"),
+        "_in_long_cycle": F.pmod(micros, F.lit(_LONG_CYCLE)).cast("double"),
     }
 
 
@@ -52,5 +36,41 @@ def signal_statistics(rules: Rules) -> list[Column]:
 
 
 def _statistic(signal: str, statistic: str) -> Column:
-    result = _AGGREGATES[statistic].format(signal=f"`{signal}`")
+    result = _AGGREGATES[statistic](f"`{signal}`")
     return F.expr(f"if(abs({result}) < double('inf'), {result}, NULL) AS `{signal}_{statistic}`")
+
+
+def _latest_reading(value: str) -> str:
+    """Hosts report at the same instant, so the largest value settles ties; ``max_by`` would pick any of them."""
+    return f"max(if({value} IS NULL, NULL, struct(_micros, {value} AS value)))"
+
+
+def _slope(value: str) -> str:
+    """The least-squares trend per second, null without two distinct times.
+
+    A double cannot hold the mean of calendar times as finely as close readings need. Time is therefore measured within
+    the shortest cycle that holds all the readings, which moves the origin without a second pass; in the short cycle,
+    times are small enough for plain sums. Distinct times are tested directly, because merging partial aggregates can
+    leave a tiny variance where there is none.
+    """
+    first, last = f"min(if({value} IS NULL, NULL, _micros))", f"{_latest_reading(value)}._micros"
+    x = f"if({value} IS NULL, NULL, _in_short_cycle)"
+    from_sums = f"""try_divide(
+        count({value}) * sum({x} * {value}) - sum({x}) * sum({value}),
+        count({value}) * sum({x} * {x}) - sum({x}) * sum({x}))"""
+    return f"""1e6 * CASE
+        WHEN {first} = {last} THEN NULL
+        WHEN pmod({first}, {_SHORT_CYCLE}) + {last} - {first} < {_SHORT_CYCLE} THEN {from_sums}
+        WHEN pmod({first}, {_LONG_CYCLE}) + {last} - {first} < {_LONG_CYCLE} THEN regr_slope({value}, _in_long_cycle)
+        ELSE regr_slope({value}, _micros)
+    END"""
+
+
+_AGGREGATES: dict[str, Callable[[str], str]] = {
+    "mean": "avg({})".format,
+    "max": "max({})".format,
+    "min": "min({})".format,
+    "std": "stddev_samp({})".format,
+    "last": lambda value: f"{_latest_reading(value)}.value",
+    "slope": _slope,
+}

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobaugur.concurrency import concurrently
-from jobaugur.functions.numbers import whole_quotient
+from jobaugur.functions.numbers import denoised, whole_quotient
 from jobaugur.models.training import LabelCounts, count_labels, spread_for_training
 from jobaugur.operators.encoding import (
     CATEGORICAL,
@@ -53,7 +53,8 @@ class SegmentModel:
     def predict(self, rows: DataFrame, inputs: Column) -> DataFrame:
         """Add ``failure_probability`` for an array of prepared inputs."""
         classified = self.trees.transform(rows.withColumn("features", array_to_vector(inputs)))
-        return classified.select(*rows.columns, vector_to_array("probability")[1].alias("failure_probability"))
+        probability = denoised(vector_to_array("probability")[1])
+        return classified.select(*rows.columns, probability.alias("failure_probability"))
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobaugur.functions.numbers import denoised
 from jobaugur.functions.timestamps import month_of
 from jobaugur.operators.ordered import accumulate, group_sum, numbered, running_sum
 from jobaugur.operators.scores import MODEL_AND_SEGMENT
@@ -57,7 +58,7 @@ def precision_summary() -> list[Column]:
     """The aggregates that turn the :func:`thresholds` of a group into its :func:`average_precision`."""
     n_jobs, n_positive = F.sum("n"), F.sum("positives")
     weighted = F.sum(F.col("positives") * (F.col("n_true") / F.col("n_flagged")))
-    average = F.when(n_positive < n_jobs, F.try_divide(weighted, n_positive))
+    average = F.when(n_positive < n_jobs, denoised(F.try_divide(weighted, n_positive)))
     return [n_jobs.alias("n_jobs"), n_positive.alias("n_positive"), average.alias("average_precision")]
 
 

@@ -52,18 +52,20 @@ def _signal_statistics(signal: str) -> str:
         CASE WHEN {all_finite} THEN stddev_samp({finite(signal)}) END AS {signal}_std,
         {finite(f"last({signal} ORDER BY time, {signal}) {present}")} AS {signal}_last,
         CASE WHEN {all_finite} AND count(DISTINCT time) {present} > 1
-            THEN regr_slope({finite(signal)}, elapsed) END AS {signal}_slope"""
+            THEN 1e6 * regr_slope({finite(signal)}, {signal}_micros) END AS {signal}_slope"""
 
 
 def _job_summary(kept: str, state: str, extra: str) -> str:
+    since_first_value = ", ".join(
+        f"epoch_us(time) - min(epoch_us(time)) FILTER ({signal} IS NOT NULL) OVER job AS {signal}_micros"
+        for signal in SIGNALS
+    )
     return f"""
     SELECT segment, jid, {state} min(start_time) AS start_time, min(submit_time) AS submit_time,
         min(timelimit) AS timelimit_min, min(nhosts) AS nhosts, min(ncores) AS ncores, min(account) AS account,
         min(queue) AS queue, count(*) AS n_rows_in_window, count(DISTINCT host) AS n_hosts_in_window,
         {",".join(map(_signal_statistics, SIGNALS))}, {extra}
-    FROM (
-        SELECT *, (epoch_us(time) - min(epoch_us(time)) OVER (PARTITION BY segment, jid)) / 1e6 AS elapsed FROM {kept}
-    )
+    FROM (SELECT *, {since_first_value} FROM {kept} WINDOW job AS (PARTITION BY segment, jid))
     GROUP BY segment, jid"""
 
 

@@ -105,6 +105,11 @@ class Rules:
         """Names of the per-signal feature columns, in table order."""
         return [f"{signal}_{statistic}" for signal in self.signals for statistic in self.statistics]
 
+    def segment_of(self, file_name: str) -> str:
+        """The segment that a file name stands for."""
+        matches = (name for name, suffix in self.segment_suffixes.items() if file_name.endswith(suffix))
+        return next(matches, self.default_segment)
+
     def chosen_segments(self, segment: str | None) -> tuple[str, ...]:
         """The one requested segment, or all of them for None. Unknown names are rejected."""
         if segment is None:

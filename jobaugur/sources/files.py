@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -57,17 +57,16 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def any_parquet_file(self) -> str | None:
-        """One Parquet file at or below this path that Spark would read, found without listing the whole tree."""
-        if not self.exists():
-            return None
-        root = self._fs.makeQualified(self._path).toString()
-        files = self._fs.listFiles(self._path, True)
-        while files.hasNext():
-            path = files.next().getPath().toString()
-            hidden = any(part.startswith(("_", ".")) for part in path.removeprefix(root).split("/"))
-            if path.endswith(".parquet") and not hidden:
-                return path
+    def any_parquet_file(self, wanted: Callable[[str], bool] = bool) -> str | None:
+        """One Parquet file with a ``wanted`` name at or below this path, found without listing the whole tree."""
+        pending = [self._fs.getFileStatus(self._path)] if self.exists() else []
+        while pending:
+            path = (status := pending.pop()).getPath()
+            if status.isDirectory():
+                entries = self._fs.listStatus(path)
+                pending += [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+            elif path.getName().endswith(".parquet") and wanted(path.getName()):
+                return path.toString()
         return None
 
     def signature(self) -> list[Any]:

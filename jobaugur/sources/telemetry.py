@@ -9,6 +9,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobaugur.functions.identity import segment_of_file
 from jobaugur.settings import DEFAULT_RULES, Rules
@@ -21,50 +22,38 @@ PARQUET_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parq
 def read_telemetry(
     spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, labeled: bool = True, segment: str | None = None
 ) -> DataFrame:
-    """Read one file or a nested folder of readings; one footer tells whether rows name their own source file."""
-    if not is_consolidated(spark, path):
+    """Read one file or a nested folder of readings, which may be hourly files or name their own source file."""
+    if segment is not None and _has_hourly_files(spark, path, rules, segment):
         return read_tree(spark, path, rules, labeled=labeled, segment=segment)
     rows = spark.read.schema(consolidated_schema(rules, labeled=labeled)).options(**PARQUET_AT_ANY_DEPTH).parquet(path)
-    return only_segment(with_segment(rows, rules), segment, rules)
+    return only_segment(_with_origin(rows, path, rules), segment, rules)
 
 
 def read_tree(
     spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, *, labeled: bool = True, segment: str | None = None
 ) -> DataFrame:
     """Read hourly files at any depth. Asking for one segment leaves the files of the others unopened."""
-    files = spark.read.schema(telemetry_schema(rules, labeled=labeled)).options(**PARQUET_AT_ANY_DEPTH).parquet(root)
-    return only_segment(_with_file_identity(files, root, rules), segment, rules)
+    rows = spark.read.schema(telemetry_schema(rules, labeled=labeled)).options(**PARQUET_AT_ANY_DEPTH).parquet(root)
+    return only_segment(_with_origin(rows, root, rules), segment, rules)
 
 
 def stream_telemetry(
-    spark: SparkSession,
-    path: str,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    labeled: bool = True,
-    files_per_batch: int,
+    spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, labeled: bool = True, files_per_batch: int
 ) -> DataFrame:
-    """The streaming form of :func:`read_telemetry`: every file that appears under ``path`` is read once."""
-    files = spark.readStream.options(**PARQUET_AT_ANY_DEPTH, maxFilesPerTrigger=files_per_batch)
-    rows = files.schema(consolidated_schema(rules, labeled=labeled)).parquet(watchable(spark, path))
-    # The folder may still be empty, so each row decides: hourly files have no source_file column of their own.
-    named = rows.withColumn("source_file", F.coalesce("source_file", path_below(spark, path)))
-    return with_segment(named, rules)
+    """The streaming form of :func:`read_telemetry`."""
+    rows = stream_files(spark, path, consolidated_schema(rules, labeled=labeled), files_per_batch)
+    return _with_origin(rows, path, rules)
 
 
-def watchable(spark: SparkSession, path: str) -> str:
-    """``path`` as a file stream accepts it: a folder as it is, and a single file as a pattern that matches only it."""
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    """A stream that reads each Parquet file at or below ``path`` once, even one restored with an old change time."""
     location = StoragePath(spark, path)
-    if not location.is_file():
-        return path
-    escaped_name = re.sub(r"([\\*?\[\]{},])", r"\\\1", location.name)
-    return f"{location.parent}/{{{escaped_name}}}"
-
-
-def is_consolidated(spark: SparkSession, path: str) -> bool:
-    """Whether the files under ``path`` have a ``source_file`` column."""
-    sample = StoragePath(spark, path).any_parquet_file()
-    return sample is not None and "source_file" in spark.read.parquet(sample).columns
+    if location.is_file():
+        # A stream accepts a single file only as a pattern.
+        escaped_name = re.sub(r"([\\*?\[\]{},])", r"\\\1", location.name)
+        path = f"{location.parent}/{{{escaped_name}}}"
+    options = {**PARQUET_AT_ANY_DEPTH, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "100000d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def with_segment(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -85,11 +74,18 @@ def path_below(spark: SparkSession, root: str) -> Column:
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
-def _with_file_identity(files: DataFrame, root: str, rules: Rules) -> DataFrame:
-    """The segment comes straight from the file metadata, where Spark can test it before opening the file."""
-    return files.withColumns(
+def _with_origin(rows: DataFrame, root: str, rules: Rules) -> DataFrame:
+    """Add ``source_file`` and ``segment``. Where they rest on file metadata alone, Spark can skip whole files."""
+    own = ["source_file"] if "source_file" in rows.columns else []
+    return rows.withColumns(
         {
-            "source_file": path_below(files.sparkSession, root),
-            "segment": segment_of_file(F.col("_metadata.file_name"), rules),
+            "source_file": F.coalesce(*own, path_below(rows.sparkSession, root)),
+            "segment": segment_of_file(F.coalesce(*own, "_metadata.file_name"), rules),
         }
     )
+
+
+def _has_hourly_files(spark: SparkSession, path: str, rules: Rules, segment: str) -> bool:
+    """Whether a file that is named for ``segment`` leaves its source file unstated."""
+    sample = StoragePath(spark, path).any_parquet_file(lambda name: rules.segment_of(name) == segment)
+    return sample is not None and "source_file" not in spark.read.parquet(sample).columns

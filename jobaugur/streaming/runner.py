@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobaugur.settings import DEFAULT_RULES, Rules
 from jobaugur.sources.schemas import SCORES
-from jobaugur.sources.telemetry import PARQUET_AT_ANY_DEPTH, stream_telemetry, watchable
+from jobaugur.sources.telemetry import stream_files, stream_telemetry
 
 # Changing either of these moves keys between buckets, so existing tables would have to be rebuilt.
 ID_BUCKETS = 1_024
@@ -40,8 +40,7 @@ class Feed:
 
     def scores(self, path: str) -> DataFrame:
         """The handed-in scores under ``path`` as a stream."""
-        files = self.spark.readStream.options(**PARQUET_AT_ANY_DEPTH, maxFilesPerTrigger=self.files_per_batch)
-        return files.schema(SCORES).parquet(watchable(self.spark, path))
+        return stream_files(self.spark, path, SCORES, self.files_per_batch)
 
     def path(self, name: str) -> str:
         """The location of one of the job's tables."""

@@ -41,6 +41,7 @@ def ridge_logistic(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np
 
 def is_near_quantile(ordered: np.ndarray, value: float, share: float, rank_error: float = 0.001) -> bool:
     """Whether ``value`` is one of the sorted values and lies within the rank error of a quantile."""
-    smaller, not_larger = np.searchsorted(ordered, value - 1e-9), np.searchsorted(ordered, value + 1e-9, "right")
-    n = len(ordered)
-    return smaller < not_larger and smaller <= (share + rank_error) * n + 1 and not_larger >= (share - rank_error) * n - 1
+    noise = 1e-9 * max(abs(value), 1)
+    smaller, not_larger = np.searchsorted(ordered, value - noise), np.searchsorted(ordered, value + noise, "right")
+    lowest, highest = (share - rank_error) * len(ordered) - 1, (share + rank_error) * len(ordered) + 1
+    return smaller < not_larger and smaller <= highest and not_larger >= lowest

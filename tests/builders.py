@@ -192,10 +192,7 @@ def _hostile_scores(draw: random.Random, row_ids: list[str]) -> list[dict]:
 
 
 def _row_ids(rows: list[dict]) -> list[str]:
-    def segment(row: dict) -> str:
-        return next(name for name, suffix in SUFFIXES.items() if row["source_file"].endswith(suffix))
-
-    return sorted({f"{segment(row)}_{row['jid']}" for row in rows if row["jid"] is not None})
+    return sorted({f"{Rules().segment_of(row['source_file'])}_{row['jid']}" for row in rows if row["jid"] is not None})
 
 
 def _arrow(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
