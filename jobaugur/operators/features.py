@@ -19,6 +19,9 @@ from jobaugur.functions.timestamps import seconds_between
 from jobaugur.settings import DEFAULT_RULES, Rules
 from jobaugur.sources.schemas import feature_schema
 
+# Columns that describe the job, not the reading, and should therefore never change within a job.
+STATIC_ATTRIBUTES = ("exitcode", "start_time", "submit_time", "timelimit", "nhosts", "ncores", "account", "queue")
+
 # The window sizes, in percent of the time limit, that are compared unless others are asked for.
 SWEEP_PERCENTS = (5, 10, 15, 20)
 
@@ -82,6 +85,12 @@ def fixed_horizon_features(readings: DataFrame, rules: Rules = DEFAULT_RULES, mi
     return labeled_features(readings, rules, window=within_minutes(minutes), extra={"last_seen_sec": last_seen})
 
 
+def feature_inputs(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Only the rows and columns that labeled features can use, for readings that must pass through a join first."""
+    columns = ["segment", "jid", "host", "time", *STATIC_ATTRIBUTES, *rules.signals]
+    return readings.where(has_kept_state(rules)).select(*columns)
+
+
 def job_attributes() -> list[Column]:
     """Aggregates for what a job asked for and how long it waited.
 

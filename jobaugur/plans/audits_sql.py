@@ -4,6 +4,7 @@ from jobaugur.plans.dataset_sql import (
     EARLY,
     FAILURES,
     FILE_HOUR,
+    KEY_USES,
     MICROS_SINCE_START,
     READINGS,
     REQUIRED,
@@ -25,18 +26,9 @@ SELECT segment, count(*) AS total_jobs, count(*) FILTER (suspicious) AS suspicio
 FROM ({JOB_KEY_SPANS}) GROUP BY segment"""
 
 REUSED_KEY_RESOLUTION = f"""
-WITH starts AS (
-    SELECT segment, jid, start_time, count(*) AS n FROM {READINGS}
-    WHERE jid IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL),
-pauses AS (
-    SELECT *, start_time::DATE - lag(start_time::DATE) OVER (PARTITION BY segment, jid ORDER BY start_time) AS pause
-    FROM starts),
-uses AS (
-    SELECT *, 1 + count(*) FILTER (pause > 2) OVER (PARTITION BY segment, jid ORDER BY start_time) AS number
-    FROM pauses)
-SELECT segment, jid, number::INTEGER AS use_no, min(start_time) AS first_start, max(start_time) AS last_start,
-    count(*) AS n_starts, sum(n)::BIGINT AS n_readings
-FROM uses GROUP BY ALL"""
+SELECT segment, jid, use_no, min(start_time) AS first_start, max(start_time) AS last_start, count(*) AS n_starts,
+    sum(n)::BIGINT AS n_readings
+FROM {KEY_USES} GROUP BY ALL"""
 
 STATIC_ATTRIBUTE_CONFLICTS = " UNION ALL ".join(
     f"""SELECT segment, jid, '{name}' AS attribute, count(DISTINCT {name}) AS n_values,

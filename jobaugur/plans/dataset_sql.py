@@ -55,32 +55,37 @@ def _signal_statistics(signal: str) -> str:
             THEN 1e6 * regr_slope({finite(signal)}, {signal}_micros) END AS {signal}_slope"""
 
 
-def _job_summary(kept: str, state: str, extra: str) -> str:
+def _job_summary(kept: str, state: str, extra: str, job: str = "segment, jid") -> str:
     since_first_value = ", ".join(
         f"epoch_us(time) - min(epoch_us(time)) FILTER ({signal} IS NOT NULL) OVER job AS {signal}_micros"
         for signal in SIGNALS
     )
     return f"""
-    SELECT segment, jid, {state} min(start_time) AS start_time, min(submit_time) AS submit_time,
+    SELECT {job}, {state} min(start_time) AS start_time, min(submit_time) AS submit_time,
         min(timelimit) AS timelimit_min, min(nhosts) AS nhosts, min(ncores) AS ncores, min(account) AS account,
         min(queue) AS queue, count(*) AS n_rows_in_window, count(DISTINCT host) AS n_hosts_in_window,
         {",".join(map(_signal_statistics, SIGNALS))}, {extra}
-    FROM (SELECT *, {since_first_value} FROM {kept} WINDOW job AS (PARTITION BY segment, jid))
-    GROUP BY segment, jid"""
+    FROM (SELECT *, {since_first_value} FROM {kept} WINDOW job AS (PARTITION BY {job}))
+    GROUP BY {job}"""
 
 
 _WAIT = "(epoch_us(min(start_time)) - epoch_us(min(submit_time))) / 1e6 AS wait_time_sec"
 
 
 def labeled_features(
-    readings: str = READINGS, window: str = EARLY, *, keep_cancelled: bool = False, extra: str = ""
+    readings: str = READINGS,
+    window: str = EARLY,
+    *,
+    keep_cancelled: bool = False,
+    extra: str = "",
+    job: str = "segment, jid",
 ) -> str:
     """One labeled row per job, from the ``readings`` that pass ``window``."""
     state = "exitcode IS NOT NULL" if keep_cancelled else "exitcode <> 'CANCELLED'"
     label = f"""CASE WHEN min(exitcode) IN {FAILURES} THEN 1
         WHEN min(exitcode) IN ('COMPLETED', 'CANCELLED') THEN 0 END AS label"""
     kept = f"{readings} WHERE {window} AND {state}"
-    jobs = _job_summary(kept, "min(exitcode) AS exitcode,", f"{label}, {_WAIT}, {extra}")
+    jobs = _job_summary(kept, "min(exitcode) AS exitcode,", f"{label}, {_WAIT}, {extra}", job)
     return f"SELECT * FROM ({jobs}) WHERE label IS NOT NULL"
 
 
@@ -130,4 +135,10 @@ RUNS = f"""(
     SELECT segment, jid, start_time, min(end_time) AS end_time, min(exitcode) AS exitcode, min(account) AS account,
         min(queue) AS queue, min(ncores) AS ncores
     FROM {READINGS} WHERE jid IS NOT NULL AND start_time IS NOT NULL GROUP BY ALL)"""
+KEY_USES = f"""(
+    SELECT *, (1 + count(*) FILTER (pause > 2) OVER (PARTITION BY segment, jid ORDER BY start_time))::INTEGER AS use_no
+    FROM (
+        SELECT segment, jid, start_time, count(*) AS n,
+            start_time::DATE - lag(start_time::DATE) OVER (PARTITION BY segment, jid ORDER BY start_time) AS pause
+        FROM {READINGS} WHERE jid IS NOT NULL AND start_time IS NOT NULL GROUP BY segment, jid, start_time))"""
 RUN_ENDS = f"(SELECT segment, jid, start_time, end_time FROM {RUNS})"

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobaugur.operators import assembly, scores, splits
+from jobaugur.functions.identity import segment_of_row_id
+from jobaugur.operators import assembly, calibration, fallbacks, scores, splits
 from jobaugur.operators.joins import Lookup
 from jobaugur.plans.dataset import Dataset
 from jobaugur.reporting import log, report
@@ -24,8 +25,8 @@ def top_risk_jobs(spark: SparkSession, data_dir: str, *, per_day: int = 5, rules
 def fallback_predictions(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find the required ids that have no early features, say why, and give each its segment's base rate."""
     data = Dataset(spark, data_dir, rules)
-    unscorable = assembly.unscorable_jobs(data.scoring_telemetry, data.required_ids, rules)
-    return assembly.flat_fallbacks(unscorable, splits.base_rates(data.train(signals=False)))
+    unscorable = fallbacks.unscorable_jobs(data.scoring_telemetry, data.required_ids, rules)
+    return fallbacks.flat_fallbacks(unscorable, splits.base_rates(data.train(signals=False)))
 
 
 def profile_fallback_predictions(
@@ -33,8 +34,35 @@ def profile_fallback_predictions(
 ) -> DataFrame:
     """Give ids without early features the failure rate of their account and queue, where training supports that."""
     data = Dataset(spark, data_dir, rules)
-    unscorable = assembly.unscorable_jobs(data.scoring_telemetry, data.required_ids, rules)
-    return assembly.profile_fallbacks(checkpoint(unscorable), data.train(signals=False), min_support)
+    unscorable = fallbacks.unscorable_jobs(data.scoring_telemetry, data.required_ids, rules)
+    return fallbacks.profile_fallbacks(checkpoint(unscorable), data.train(signals=False), min_support)
+
+
+def fallback_backtest(
+    spark: SparkSession, data_dir: str, *, min_support: int = 30, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Compare flat and profile fallbacks on finished validation-period jobs that had no early reading."""
+    data = Dataset(spark, data_dir, rules)
+    columns = ["segment", "start_time", "label", "account", "queue"]
+    jobs = checkpoint(data.labeled_jobs(signals=False).select(*columns))
+    plan = splits.plan_split(jobs, data.ranges, rules)
+    train = splits.subset(plan.assign(jobs), "train")
+    return fallbacks.fallback_quality(data.telemetry, train, plan, rules, min_support)
+
+
+def calibrated_predictions(
+    spark: SparkSession, data_dir: str, *, maps: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Put each model's latest draft scores on the scale of failure rates, by stored ``maps`` or newly fitted ones."""
+    data = Dataset(spark, data_dir, rules)
+    fitted = spark.read.parquet(maps) if maps else checkpoint(calibration.fit_isotonic(data.backtest()))
+    drafts = scores.latest_scores(data.draft_scores).withColumn("segment", segment_of_row_id(rules))
+    return calibration.calibrate(drafts, fitted).select("model_name", "row_id", "failure_probability", "calibrated")
+
+
+def prediction_source_counts(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Count per model and segment how many required ids would get a score, and how many only a base rate."""
+    return assembly.source_counts(_assembled(Dataset(spark, data_dir, rules)), rules, by=["model_name"])
 
 
 def prediction_assembly(
@@ -45,8 +73,7 @@ def prediction_assembly(
     Models that then cover every id are written to ``model_predictions`` as CSV, with one folder per model.
     """
     data = Dataset(spark, data_dir, rules, workdir)
-    rates = splits.base_rates(data.train(signals=False))
-    predictions = checkpoint(assembly.assemble_per_model(data.draft_scores, data.required_ids, rates, rules))
+    predictions = checkpoint(_assembled(data))
     report("predictions", assembly.source_counts(predictions, rules, by=["model_name"]))
 
     verdicts = assembly.coverage(predictions, data.required_ids)
@@ -75,3 +102,8 @@ def prediction_coverage_gate(
     if strict:
         assembly.require_coverage(verdicts)
     return verdicts
+
+
+def _assembled(data: Dataset) -> DataFrame:
+    rates = splits.base_rates(data.train(signals=False))
+    return assembly.assemble_per_model(data.draft_scores, data.required_ids, rates, data.rules)

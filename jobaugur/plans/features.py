@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobaugur.operators import features, history, signals
+from jobaugur.operators import features, history, keys, signals
 from jobaugur.plans import stages
 from jobaugur.plans.dataset import Dataset
 from jobaugur.settings import DEFAULT_RULES, Rules
@@ -62,6 +62,11 @@ def cancelled_as_negative_features(spark: SparkSession, data_dir: str, *, rules:
     return Dataset(spark, data_dir, rules.keeping_dropped_as_negative()).labeled_jobs(signals=True)
 
 
+def resolved_key_features(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Build labeled features per use of a job id, for data in which the key audit finds reused ids."""
+    return keys.features_per_use(Dataset(spark, data_dir, rules).telemetry, rules)
+
+
 def typical_runtime_profiles(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Learn how long successful jobs run for each account, queue and core count."""
     return history.runtime_profiles(Dataset(spark, data_dir, rules).telemetry, rules)

@@ -4,6 +4,7 @@ from jobaugur.plans.dataset_sql import (
     EARLY,
     FAILURES,
     JOBS,
+    KEY_USES,
     MICROS_SINCE_START,
     READINGS,
     RUNS,
@@ -35,6 +36,12 @@ FIXED_HORIZON_FEATURES = labeled_features(
 
 CANCELLED_AS_NEGATIVE_FEATURES = labeled_features(keep_cancelled=True)
 
+RESOLVED_KEY_FEATURES = labeled_features(
+    f"""(SELECT * REPLACE (coalesce(use_no, 1) AS use_no)
+    FROM {READINGS} LEFT JOIN {KEY_USES} USING (segment, jid, start_time))""",
+    job="use_no, segment, jid",
+)
+
 _COMPLETED_RUNS = f"""(
     SELECT *, (epoch_us(end_time) - epoch_us(start_time)) // 1000000 AS runtime FROM {RUNS}
     WHERE exitcode = 'COMPLETED' AND end_time > start_time

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from jobaugur.operators import binned_precision, calibration, precision
-from jobaugur.plans import dataset_sql, evaluation
+from jobaugur.plans import dataset_sql, delivery, evaluation
 from tests import brute_force
 from tests.builders import START, frame
 from tests.compare import assert_same_rows, query
@@ -114,9 +114,25 @@ def test_a_fitted_map_calibrates_new_scores(spark):
     assert sorted(found) == [(0.1, 0), (0.4, 0.5), (0.4, 0.5), (0.5, None), (0.7, 0.5), (0.9, 1)]
 
 
+def test_draft_scores_take_the_step_of_their_own_model_and_segment(spark, hostile_tables, tmp_path):
+    fitted = evaluation.isotonic_calibration(spark, hostile_tables, workdir=str(tmp_path)).toPandas()
+    drafts = f"SELECT model_name, row_id, failure_probability, {dataset_sql.ID_SEGMENT}"
+    expected = []
+    for *row, segment in query(hostile_tables, f"{drafts} FROM {dataset_sql.latest_scores('draft_scores')}").fetchall():
+        steps = fitted[(fitted.model_name == row[0]) & (fitted.segment == segment)]
+        expected.append((*row, max(steps.calibrated[steps.score <= row[2]], default=min(steps.calibrated, default=None))))
+    for maps in (None, str(tmp_path / "calibration")):
+        assert_same_rows(delivery.calibrated_predictions(spark, hostile_tables, maps=maps).collect(), expected)
+
+
 @pytest.mark.parametrize(
     "job",
-    [evaluation.approx_running_average_precision, evaluation.average_precision_interval, evaluation.isotonic_calibration],
+    [
+        evaluation.approx_running_average_precision,
+        evaluation.average_precision_interval,
+        evaluation.isotonic_calibration,
+        delivery.calibrated_predictions,
+    ],
 )
 def test_no_scores_give_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
