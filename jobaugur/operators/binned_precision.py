@@ -106,7 +106,7 @@ def _bin_size(positives: Column, resolution: int) -> Column:
 
 
 def _bin(positives_through: Column, positives_at: Column, size: Column) -> Column:
-    """A bin number that rises as scores fall. A score that completes another ``size`` positives has a bin of its own."""
+    """A bin number that rises as scores fall. A score that completes another ``size`` positives has its own bin."""
     return whole_quotient(positives_through - positives_at, size) + whole_quotient(positives_through, size)
 
 

@@ -1,4 +1,4 @@
-"""Jobs that judge handed-in scores against the true outcomes. Each model's latest usable score for a job counts."""
+"""Jobs that hold handed-in scores against the true outcomes. Each model's latest usable score for a job counts."""
 
 from __future__ import annotations
 

@@ -129,23 +129,24 @@ def write_hostile_folder(folder: Path) -> str:
     )
 
 
-def learnable_readings(n_jobs: int, segment: str = "S", seed: int = 0, first_start: datetime | None = None) -> list[dict]:
+def learnable_readings(n_jobs: int) -> list[dict]:
     """Jobs spread over the training range, of which those with an idle CPU fail."""
-    draw, rows = random.Random(seed), []
+    draw, rows = random.Random(0), []
     for job in range(n_jobs):
-        start = (first_start or datetime(2016, 1, 2)) + timedelta(days=360 * job / n_jobs)
+        start = datetime(2016, 1, 2) + timedelta(days=360 * job / n_jobs)
         fails = draw.random() < 0.3
         attributes = {"account": draw.choice("abc"), "exitcode": "FAILED" if fails else "COMPLETED", "jid": f"{job:03}"}
         for seconds in (0, 60, 120):
             cpu = draw.gauss(15 if fails else 80, 5)
-            rows.append(reading(seconds, segment=segment, start=start, value_cpuuser=cpu, **attributes))
+            rows.append(reading(seconds, start=start, value_cpuuser=cpu, **attributes))
     return rows
 
 
 def _hostile_readings(draw: random.Random, n_runs: int, first_id: int) -> list[dict]:
     days = [datetime(2016, 3, 13), datetime(2016, 4, 12), datetime(2016, 11, 1), datetime(2016, 12, 31)]
     states = ["COMPLETED"] * 9 + ["FAILED", "TIMEOUT", "NODE_FAIL"] * 2 + ["CANCELLED", "completed", "FAILED ", ""]
-    texts = ["a"] * 8 + ["007", "7", "1e3", "NA", "", " a ", "A", 'x,"y"', "l1\nl2", "c\r\nd", "\\N", "é", "\U0001f600", "￮"]
+    texts = ["a"] * 8 + ["007", "7", "1e3", "NA", "", " a ", "A", 'x,"y"']
+    texts += ["l1\nl2", "c\r\nd", "\\N", "é", "\U0001f600", "￮"]
     oddities = [None, math.nan, math.inf, -math.inf, -1.0, 0.0]
     rows = []
     for run in range(n_runs):
@@ -164,7 +165,9 @@ def _hostile_readings(draw: random.Random, n_runs: int, first_id: int) -> list[d
             "exitcode": draw.choice(states),
         }
         for _ in range(n_runs * 2 if run == 0 else draw.choice([1, 2, 4, 8])):
-            signals = {name: draw.choice(oddities) if draw.random() < 0.1 else draw.randrange(400) / 4 for name in SIGNALS}
+            signals = {
+                name: draw.choice(oddities) if draw.random() < 0.1 else draw.randrange(400) / 4 for name in SIGNALS
+            }
             seconds = draw.choice([-60, 0, 0, 42, 59.999999, 60, 60, 300, 600, 600.000001, 900, 1200, 4000])
             row = reading(seconds, host=draw.choice(["h1", "h1", "h2", "H1", ""]), **job, **signals)
             if draw.random() < 0.15:
@@ -172,8 +175,8 @@ def _hostile_readings(draw: random.Random, n_runs: int, first_id: int) -> list[d
             if draw.random() < 0.05:
                 row |= draw.choice([{"exitcode": "CANCELLED"}, {"timelimit": 50}, {"queue": "other"}])
             if draw.random() < 0.03:
-                names = ["NODES.parquet", "2016-13-01-00_S.parquet", "2016-04-12-24_C.parquet", "2017-02-01-05_S.parquet"]
-                row["source_file"] = "late/deeper/" + draw.choice(names)
+                stem = draw.choice(["NODES", "2016-13-01-00_S", "2016-04-12-24_C", "2017-02-01-05_S"])
+                row["source_file"] = f"late/deeper/{stem}.parquet"
             rows += [row] * draw.choice([1] * 9 + [2])
     return rows
 

@@ -120,7 +120,8 @@ def test_draft_scores_take_the_step_of_their_own_model_and_segment(spark, hostil
     expected = []
     for *row, segment in query(hostile_tables, f"{drafts} FROM {dataset_sql.latest_scores('draft_scores')}").fetchall():
         steps = fitted[(fitted.model_name == row[0]) & (fitted.segment == segment)]
-        expected.append((*row, max(steps.calibrated[steps.score <= row[2]], default=min(steps.calibrated, default=None))))
+        lowest = min(steps.calibrated, default=None)
+        expected.append((*row, max(steps.calibrated[steps.score <= row[2]], default=lowest)))
     for maps in (None, str(tmp_path / "calibration")):
         assert_same_rows(delivery.calibrated_predictions(spark, hostile_tables, maps=maps).collect(), expected)
 

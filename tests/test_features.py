@@ -56,7 +56,8 @@ def test_degenerate_and_broken_signals(spark):
 
 def test_slope_of_a_requeued_job_follows_the_clock(spark):
     rows = [cpu(0, 0), cpu(0, 36, start=START + timedelta(hours=1))]
-    assert features.labeled_features(telemetry(spark, rows), CPU_ONLY).first().value_cpuuser_slope == pytest.approx(0.01)
+    job = features.labeled_features(telemetry(spark, rows), CPU_ONLY).first()
+    assert job.value_cpuuser_slope == pytest.approx(0.01)
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from jobaugur.settings import SIGNALS
 from tests.brute_force import is_near_quantile
 from tests.compare import query
 
-DISTINCT_COUNTS = "count(*), count(DISTINCT jid), count(DISTINCT host), count(DISTINCT account), count(DISTINCT username)"
+DISTINCT_COUNTS = "count(*), " + ", ".join(f"count(DISTINCT {name})" for name in ("jid", "host", "account", "username"))
 
 
 @pytest.fixture(params=["tables", "hostile_tables"])

@@ -63,6 +63,7 @@ def test_the_stage_stores_both_sets_and_warns(spark, empty_tables, tmp_path, cap
     assert stored.columns == [*feature_schema().names, "split"]
     expected = [("C", "0", "train"), ("S", "0", "train"), ("S", "1", "val")]
     assert sorted(stored.select("segment", "jid", "split").collect()) == expected
-    for warning in ("1 jobs without a start", "S: the validation set is single_class", "C: the validation set is empty"):
-        assert warning in caplog.text
+    assert caplog.messages[0] == "dropping 1 jobs without a start time"
+    assert "S: the validation set is single_class" in caplog.text
+    assert "C: the validation set is empty" in caplog.text
     assert "S: 1 jobs start outside" in caplog.text

@@ -81,5 +81,5 @@ def test_rejected_scores_are_quarantined_with_a_reason(spark, tmp_path):
 def test_an_outcome_that_loses_its_label_leaves_the_counts(spark, tmp_path):
     folder = write_folder(tmp_path / "data", telemetry=[reading()], backtest_scores=[score("S_1", 0.9)])
     assert live.stream_score_outcomes(spark, folder, workdir=str(tmp_path)).first().n_hits == 1
-    write_file(Path(folder) / "telemetry.parquet" / "late.parquet", [reading(exitcode="")], schemas.consolidated_schema())
+    write_file(Path(folder) / "telemetry.parquet/late.parquet", [reading(exitcode="")], schemas.consolidated_schema())
     assert live.stream_score_outcomes(spark, folder, workdir=str(tmp_path)).collect() == []
