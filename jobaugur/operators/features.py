@@ -85,9 +85,9 @@ def fixed_horizon_features(readings: DataFrame, rules: Rules = DEFAULT_RULES, mi
     return labeled_features(readings, rules, window=within_minutes(minutes), extra={"last_seen_sec": last_seen})
 
 
-def feature_inputs(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Only the rows and columns that labeled features can use, for readings that must pass through a join first."""
-    columns = ["segment", "jid", "host", "time", *STATIC_ATTRIBUTES, *rules.signals]
+def feature_inputs(readings: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows and columns that labeled features can use, and ``keep``, for readings that must be joined first."""
+    columns = ["segment", "jid", "host", "time", *STATIC_ATTRIBUTES, *rules.signals, *keep]
     return readings.where(has_kept_state(rules)).select(*columns)
 
 

@@ -22,24 +22,23 @@ class Lookup:
     The table is stored and measured once. If it is small it is broadcast and the input is not shuffled at all.
     Otherwise both sides are shuffled, and the rows of each heavy key are salted over as many tasks as they fill.
     Null equals null, so leave null keys out of the table if they should match nothing.
+
+    Attributes:
+        table: The stored table.
+        is_broadcast: Whether it was found to be small.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
-        self._table = checkpoint(table)
-        self._fits_broadcast = _size_in_bytes(self._table) <= MAX_BROADCAST_BYTES
-
-    @property
-    def table(self) -> DataFrame:
-        """The stored table."""
-        return self._table
+        self.table = checkpoint(table)
+        self.is_broadcast = _size_in_bytes(self.table) <= MAX_BROADCAST_BYTES
 
     def attach(self, rows: DataFrame, on: Sequence[Column | str] | None = None, prefix: str = "") -> DataFrame:
         """Add the table's other columns to ``rows``, null where there is no match.
 
         ``on`` gives the values to look up, in key order; by default they are the columns named like the keys.
         """
-        values = [F.col(name).alias(prefix + name) for name in self._table.columns if name not in self._keys]
+        values = [F.col(name).alias(prefix + name) for name in self.table.columns if name not in self._keys]
         return self._join(rows, on or self._keys, values, "left")
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -52,8 +51,8 @@ class Lookup:
 
     def _join(self, rows: DataFrame, on: Sequence[Column | str], values: list[Column], how: str) -> DataFrame:
         left = rows.withColumn("_key", self._key(on))
-        right = self._table.select(self._key(self._keys).alias("_key"), *values)
-        if self._fits_broadcast:
+        right = self.table.select(self._key(self._keys).alias("_key"), *values)
+        if self.is_broadcast:
             return left.join(F.broadcast(right), "_key", how).drop("_key")
 
         salts = F.broadcast(_salts_of_heavy_keys(left))

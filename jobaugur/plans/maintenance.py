@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobaugur.errors import IncompleteOutputError
+from jobaugur.functions.early import within_limit_share
 from jobaugur.operators import inventory
-from jobaugur.operators.features import labeled_features
+from jobaugur.operators.features import feature_inputs, labeled_features
 from jobaugur.operators.joins import Lookup
 from jobaugur.operators.releases import JOB, Release, file_sizes
 from jobaugur.settings import DEFAULT_RULES, Rules
@@ -84,7 +85,8 @@ def refresh_features(
     """
     earlier, reissue = read_telemetry(spark, telemetry, rules), Release(read_telemetry(spark, release, rules))
     touched = Lookup(reissue.affected(earlier, JOB).withColumn("touched", F.lit(True)), JOB)
-    recomputed = labeled_features(reissue.applied_to(touched.matching(earlier)), rules)
+    usable = feature_inputs(earlier, rules, keep=["source_file"]).where(within_limit_share(rules.window_pct))
+    recomputed = labeled_features(checkpoint(reissue.applied_to(touched.matching(usable))), rules)
     table = PartitionedTable(spark, feature_table, feature_schema(rules), ("segment",))
     table.upsert(recomputed, JOB, replacing=touched.table)
     return touched.attach(table.read()).fillna(False, ["touched"])

@@ -27,7 +27,7 @@ def write_table(
         _writer(rows, partition_by, "static").parquet(path)
     else:
         own_rows = rows.where(F.col("segment") == segment).drop("segment")
-        _writer(own_rows, partition_by[1:], "static").parquet(f"{path}/segment={segment}")
+        write_table(own_rows, f"{path}/segment={segment}", partition_by[1:])
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +19,15 @@ from jobaugur.sources.telemetry import stream_files, stream_telemetry
 ID_BUCKETS = 1_024
 ID_CHARACTERS_PER_BLOCK = 4
 
+# State is never dropped, so it is kept on disk instead of on the heap, unless the session says otherwise.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,7 +59,8 @@ class Feed:
     def run(self, writer: DataStreamWriter) -> None:
         """Run a stream until it has caught up or, with an interval, until it is stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
+        with _defaults(self.spark, STATE_STORE_DEFAULTS):
+            query = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
@@ -90,6 +101,19 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     return narrow.mapInArrow(_distinct_per_batch, narrow.schema).dropDuplicates()
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a moment. A stream copies the session's settings when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])

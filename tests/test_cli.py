@@ -14,8 +14,8 @@ from tests.builders import reading, write_folder
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "open_session", lambda: spark)
+def shared_session(spark):
+    """Commands join the running session, and must not leave their log level behind."""
     level = log.level
     yield
     log.setLevel(level)

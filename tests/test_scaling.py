@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from types import SimpleNamespace
@@ -11,13 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobaugur.errors import SettingsError
+from jobaugur.operators import joins
 from jobaugur.operators.joins import Lookup
 from jobaugur.operators.ordered import accumulate, group_sum, in_blocks, running_max, running_sum
-from jobaugur.plans import delivery, evaluation, studies
+from jobaugur.plans import delivery, evaluation, features, features_sql, studies
 from jobaugur.plans.dataset import Dataset
 from jobaugur.workspace import scratch_folder, shared_folder
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture
@@ -84,6 +86,12 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, skewed):
     assert largest_partition(lookup.attach(skewed)) < 600
 
 
+def test_dropping_late_readings_before_the_runtime_join_changes_nothing(spark, hostile_tables, monkeypatch):
+    monkeypatch.setattr(joins, "_size_in_bytes", lambda table: math.inf if "start_time" in table.columns else 0)
+    jobs = features.typical_runtime_window_features(spark, hostile_tables)
+    assert_matches_sql(jobs, hostile_tables, features_sql.TYPICAL_RUNTIME_WINDOW_FEATURES)
+
+
 def test_features_take_three_shuffles_and_only_the_columns_they_need(spark, tables, plan_of):
     plan = plan_of(Dataset(spark, tables).labeled_jobs(signals=True))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3

@@ -9,7 +9,6 @@ from pathlib import Path
 import pytest
 
 from jobaugur.plans import live
-from jobaugur.session import STREAMING_DEFAULTS
 from jobaugur.sources import schemas
 from jobaugur.streaming.runner import Feed
 from tests.builders import reading, score, write_file, write_folder
@@ -33,11 +32,7 @@ def deliver(files: list[Path], folder: Path) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_a_replayed_batch_and_later_files_give_the_batch_result(
-    spark, hostile_tables, tmp_path, monkeypatch, configure, job
-):
-    for key, value in STREAMING_DEFAULTS.items():
-        configure(key, value)
+def test_a_replayed_batch_and_later_files_give_the_batch_result(spark, hostile_tables, tmp_path, monkeypatch, job):
     files = list(Path(hostile_tables).glob("*/*.parquet"))
     late = [file for file in files if file.parent.stem in STREAMED_TABLES[job] and file.stem != "1"]
     arrived, workdir, run_batches = tmp_path / "arrived", str(tmp_path / "state"), Feed.run_batches
