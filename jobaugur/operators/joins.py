@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from jobaugur.workspace import checkpoint
 
@@ -77,6 +78,7 @@ def _salts_of_heavy_keys(rows: DataFrame) -> DataFrame:
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """The measured size of a table of flat columns."""
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    return table.agg(F.sum(sum(text, F.lit(_BYTES_PER_FIELD * len(table.columns))))).first()[0] or 0
+    """A fixed amount per field, and the length as text of every field that is not a number."""
+    variable = [column.name for column in table.schema if not isinstance(column.dataType, NumericType)]
+    lengths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in variable]
+    return table.agg(F.sum(sum(lengths, F.lit(_BYTES_PER_FIELD * len(table.columns))))).first()[0] or 0
