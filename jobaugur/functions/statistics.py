@@ -1,6 +1,6 @@
 """The aggregates that summarize a job's signals. All of them combine map-side and ignore row order.
 
-They are written as Spark SQL, because building dozens of them from ``Column`` calls takes thousands of JVM calls.
+They are written as Spark SQL, because building dozens of them as ``Column`` objects takes thousands of JVM calls.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobaugur.functions.timestamps import midnight, micros_between
+from jobaugur.functions.timestamps import micros_between, midnight
 from jobaugur.settings import Rules
 
 _ORIGIN = date(2020, 1, 1)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,9 @@ from jobaugur.sources.files import StoragePath
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+# What a finished or interrupted write leaves in its folder.
+_OUTPUT_ENTRY = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|_staged|\.spark-staging-.*|\..*\.crc")
+
 
 def write_table(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, segment: str | None = None
@@ -32,9 +36,9 @@ def write_table(
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output folder that holds anything but earlier Spark output, so that a mistyped path costs nothing."""
+    """Refuse an output folder that holds anything but earlier Spark output, as a mistyped path might."""
     names = StoragePath(spark, path).children()
-    if foreign := [name for name in names if not name.startswith(("part-", "_", ".")) and "=" not in name]:
+    if foreign := [name for name in names if not _OUTPUT_ENTRY.fullmatch(name)]:
         raise SettingsError(f"{path} is not an earlier output and will not be replaced: it holds {foreign[0]}")
 
 

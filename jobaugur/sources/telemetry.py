@@ -22,7 +22,7 @@ PARQUET_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parq
 def read_telemetry(
     spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, labeled: bool = True, segment: str | None = None
 ) -> DataFrame:
-    """Read one file or a nested folder of readings, which may be hourly files or name their own source file."""
+    """Read one file or a nested folder. Its files are either all hourly ones or all consolidated ones."""
     if segment is not None and _has_hourly_files(spark, path, rules, segment):
         return read_tree(spark, path, rules, labeled=labeled, segment=segment)
     rows = spark.read.schema(consolidated_schema(rules, labeled=labeled)).options(**PARQUET_AT_ANY_DEPTH).parquet(path)
@@ -86,6 +86,7 @@ def _with_origin(rows: DataFrame, root: str, rules: Rules) -> DataFrame:
 
 
 def _has_hourly_files(spark: SparkSession, path: str, rules: Rules, segment: str) -> bool:
-    """Whether a file that is named for ``segment`` leaves its source file unstated."""
-    sample = StoragePath(spark, path).any_parquet_file(lambda name: rules.segment_of(name) == segment)
+    """Whether the files leave their source unstated, told from one that is named for ``segment`` or by Spark."""
+    root = StoragePath(spark, path)
+    sample = root.any_parquet_file(lambda name: name.startswith("part-") or rules.segment_of(name) == segment)
     return sample is not None and "source_file" not in spark.read.parquet(sample).columns

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobaugur.functions.numbers import finite
 from jobaugur.functions.timestamps import hour_of, month_of
 from jobaugur.operators.keys import start_ranges, with_span
+from jobaugur.reporting import log
 from jobaugur.settings import DEFAULT_RULES, Rules
 from jobaugur.sources.tables import PartitionedTable, write_table
 from jobaugur.streaming.runner import Feed, first_sightings, id_bucket
@@ -74,8 +75,9 @@ def alert_on_key_reuse(feed: Feed, readings: DataFrame, history: DataFrame, rule
     known_keys = PartitionedTable(feed.spark, feed.path("history"), stored.schema, ("bucket",))
     alerts = PartitionedTable(feed.spark, feed.path("alerts"), alerts_among(stored, stored).schema, ("bucket",))
 
-    def raise_alerts(changed: DataFrame, _: int) -> None:
-        alerts.upsert(alerts_among(changed, known_keys.read(known_keys.partitions_of(changed))), key)
+    def raise_alerts(changed: DataFrame, number: int) -> None:
+        if alerts.upsert(alerts_among(changed, known_keys.read(known_keys.partitions_of(changed))), key):
+            log.warning("batch %d holds job ids that look reused; see %s", number, alerts.path)
 
     feed.run_batches(ranges(readings), raise_alerts)
     return alerts.read().drop("bucket")

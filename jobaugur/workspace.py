@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="jobaugur-")
+        folder = _temporary_subfolder(spark, Path(tempfile.gettempdir()).as_uri())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -37,6 +38,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in shared storage that is removed when the application ends."""
-    folder = StoragePath(spark, shared_folder(spark)) / f"jobaugur-{uuid.uuid4().hex}"
+    return _temporary_subfolder(spark, shared_folder(spark))
+
+
+def _temporary_subfolder(spark: SparkSession, parent: str) -> str:
+    folder = StoragePath(spark, parent) / f"jobaugur-{uuid.uuid4().hex}"
     folder.create_temporary_folder()
     return str(folder)

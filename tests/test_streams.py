@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from queue import Queue
 
 import pytest
 
 from jobaugur.plans import live
 from jobaugur.sources import schemas
-from jobaugur.streaming.runner import Feed
+from jobaugur.streaming.runner import STATE_STORE_DEFAULTS, Feed
 from tests.builders import reading, score, write_file, write_folder
 from tests.compare import assert_matches_sql
 from tests.test_jobs_match_sql import STATEMENTS
@@ -65,6 +67,30 @@ def test_hourly_files_are_ingested_once_however_old_they_are(spark, tmp_path):
     assert ingested() == ingested() == {names[0]: 0, names[1]: 1}
 
 
+def test_with_an_interval_a_stream_follows_new_files_until_it_is_stopped(spark, tmp_path):
+    feed, batches = Feed(spark, str(tmp_path / "state"), "100 milliseconds", files_per_batch=1), Queue()
+
+    def arrive(name: str) -> None:
+        draft = write_file(tmp_path / "scores" / f".{name}", [score(name, 0.5)], schemas.SCORES)
+        os.rename(draft, tmp_path / "scores" / f"{name}.parquet")
+
+    arrive("a")
+    arrive("b")
+    with ThreadPoolExecutor(1) as pool:
+        scores = feed.scores(str(tmp_path / "scores"))
+        running = pool.submit(feed.run_batches, scores, lambda batch, _: batches.put(batch.count()))
+        try:
+            assert [batches.get(timeout=60), batches.get(timeout=60)] == [1, 1]
+            arrive("c")
+            assert batches.get(timeout=60) == 1
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    running.result()
+    assert all(spark.conf.get(key, None) is None for key in STATE_STORE_DEFAULTS)
+
+
 def test_rejected_scores_are_quarantined_with_a_reason(spark, tmp_path):
     scores = [score("S_1", 0.5), score("S_1", 7.0, day=2), score(None, 0.5), score("S_9", 0.5)]
     folder = write_folder(tmp_path / "data", required_ids=[("S_1",)], draft_scores=scores)
