@@ -17,7 +17,7 @@ from jobaugur.sources.inputs import read_features
 from jobaugur.sources.layouts import read_mixed_telemetry
 from jobaugur.sources.schemas import consolidated_schema, feature_schema
 from jobaugur.sources.tables import PartitionedTable, write_table
-from jobaugur.sources.telemetry import read_telemetry, read_tree
+from jobaugur.sources.telemetry import only_segment, read_telemetry, read_tree
 from jobaugur.workspace import checkpoint
 
 # A job's readings lie together, which compresses its repeated attributes and lets aggregation finish map-side.
@@ -29,6 +29,20 @@ def scan_tree(spark: SparkSession, root: str, *, segment: str | None = None, rul
     return inventory.monthly_inventory(read_tree(spark, root, rules, segment=segment))
 
 
+def estimate_distinct(
+    spark: SparkSession,
+    monthly_sketches: str,
+    first_month: str,
+    last_month: str,
+    *,
+    segment: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Estimate the distinct jobs, hosts, accounts and users in a range of ``yyyy-MM`` months from stored sketches."""
+    sketches = only_segment(spark.read.parquet(monthly_sketches), segment, rules)
+    return inventory.estimate_months(sketches, first_month, last_month)
+
+
 def ingest_mixed_layouts(spark: SparkSession, root: str, output: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Store files that differ in column order, presence and types as one table in the declared schema.
 

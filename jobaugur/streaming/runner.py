@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Settings belong to the session, so streams start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -59,7 +63,7 @@ class Feed:
     def run(self, writer: DataStreamWriter) -> None:
         """Run a stream until it has caught up or, with an interval, until it is stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _STARTING, _defaults(self.spark, STATE_STORE_DEFAULTS):
             query = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
         try:
             query.awaitTermination()

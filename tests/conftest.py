@@ -8,18 +8,31 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from jobaugur.operators import joins
 from tests import builders
+from tests.large import plans_of_large_inputs
+
+# Tests run thousands of tiny Spark jobs, whose time goes into compiling code and keeping records.
+LOW_OVERHEAD = {
+    "spark.broadcast.blockSize": "256k",
+    "spark.broadcast.compress": "false",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms3g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.compress": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving, where any dependence on the time zone would show."""
     settings = {
+        **LOW_OVERHEAD,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.log.level": "FATAL",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
@@ -29,13 +42,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: groups span several blocks, and lookups are salted."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Run one test with the plans of large inputs."""
+    with plans_of_large_inputs(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from jobaugur.operators.inventory import estimate_months
-from jobaugur.plans import audits, studies
+from jobaugur.plans import audits, maintenance, studies
 from jobaugur.plans.dataset_sql import EARLY, NUMERIC_FEATURES, READINGS, TRAIN, long_form
 from jobaugur.settings import SIGNALS
 from tests.brute_force import is_near_quantile
@@ -60,7 +59,7 @@ def test_distinct_counts_by_month_overall_and_for_any_range(spark, folder, tmp_p
     )
     in_range = f"{READINGS} WHERE {month} BETWEEN '2016-03' AND '2016-11'"
     assert_close_counts(
-        estimate_months(spark.read.parquet(str(tmp_path / "monthly_sketches")), "2016-03", "2016-11").collect(),
+        maintenance.estimate_distinct(spark, str(tmp_path / "monthly_sketches"), "2016-03", "2016-11").collect(),
         query(folder, f"SELECT segment, {DISTINCT_COUNTS} FROM {in_range} GROUP BY ALL").fetchall(),
         n_keys=1,
     )
