@@ -10,17 +10,21 @@ import os
 import string
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from jobaugur.errors import SettingsError
-from jobaugur.llm.batches import strings_between, utf8_bytes
+from jobaugur.llm.batches import bounds_of, strings_between, utf8_bytes
 
 CACHED_PIECES = 650_000
 MAX_CACHED_PIECE_BYTES = 48
 
 _PIECES_AT_ONCE = 4_096
+_WORDS_PER_CALL = 256
 # The first UTF-8 bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Every kind of cut, in the surroundings that tokenizers treat differently.
@@ -88,6 +92,39 @@ class PieceEncoder:
         return encoded
 
 
+def library_encoder(definition: str) -> PieceEncoder:
+    """An encoder that gets its ids from the tokenizers library, without added special tokens, truncation or padding."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    special_tokens = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def one_by_one(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    splitter = tokenizer.pre_tokenizer
+    if tokenizer.normalizer or not (isinstance(splitter, ByteLevel) and splitter.use_regex):
+        return PieceEncoder(one_by_one, special_tokens)
+    n_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())])
+
+    def in_runs(texts: list[str]) -> list[list[int]]:
+        """A call costs as much as a word, so plain words go in end to end and their ids are told apart by length."""
+        is_word = [text[:1] == " " and text[1:].isalpha() for text in texts]
+        words = list(compress(texts, is_word))
+        runs = ["".join(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL)]
+        ids = list(chain.from_iterable(one_by_one(runs)))
+        token_bounds, word_bounds = bounds_of(n_bytes[ids]), bounds_of([len(word.encode()) for word in words])
+        if token_bounds[-1] != word_bounds[-1]:
+            return one_by_one(texts)
+        of_words = (ids[start:end] for start, end in pairwise(np.searchsorted(token_bounds, word_bounds).tolist()))
+        of_others = iter(one_by_one([text for text, plain in zip(texts, is_word, strict=True) if not plain]))
+        return [next(of_words if plain else of_others) for plain in is_word]
+
+    return PieceEncoder(in_runs, special_tokens)
+
+
 def _byte_classes(special_tokens: Sequence[str]) -> bytes:
     """For each byte, the flags that the cutting rule looks at."""
     special_marks = set("".join(special_tokens).encode()) - set(string.ascii_letters.encode())

@@ -13,7 +13,6 @@ therefore costs an unlisted file and nothing else.
 
 from __future__ import annotations
 
-import os
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -24,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from jobaugur.errors import IncompleteOutputError, SettingsError
 from jobaugur.llm.batches import (
@@ -38,7 +36,7 @@ from jobaugur.llm.batches import (
 )
 from jobaugur.llm.id_ranges import IdRanges
 from jobaugur.llm.pfor import BLOCK_VALUES, decode_blocks, encode_blocks
-from jobaugur.llm.pieces import PieceEncoder
+from jobaugur.llm.pieces import PieceEncoder, library_encoder
 from jobaugur.llm.storage import open_for_reading, open_for_writing, qualified, require_unused
 from jobaugur.operators.ordered import accumulate, running_sum
 from jobaugur.sources.files import StoragePath
@@ -208,16 +206,4 @@ def _id_column(ids: np.ndarray, bounds: np.ndarray, as_bytes: bool) -> pa.Array:
 
 def _library_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], PieceEncoder]:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-
-    def build() -> PieceEncoder:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return PieceEncoder(
-            lambda texts: [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-            [token.content for token in tokenizer.get_added_tokens_decoder().values()],
-        )
-
-    return per_worker(spark, build)
+    return per_worker(spark, lambda: library_encoder(definition))
