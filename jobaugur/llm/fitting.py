@@ -52,12 +52,11 @@ def logistic(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_calibration(inputs: np.ndarray, is_positive: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    """Platt scaling: coefficients such that ``logistic(inputs @ coefficients)`` is the probability of a positive.
+    """Logistic calibration: coefficients such that ``logistic(inputs @ coefficients)`` is the chance of a positive.
 
-    The targets lie slightly inside 0 and 1, which keeps the fit finite when the classes are separable.
+    A slight ridge penalty keeps the fit finite when the classes are separable.
     """
-    n_positive = is_positive.sum()
-    targets = np.where(is_positive, (n_positive + 1) / (n_positive + 2), 1 / (len(is_positive) - n_positive + 2))
+    targets = is_positive.astype(float)
 
     def loss(candidate: np.ndarray) -> float:
         margins = inputs @ candidate

@@ -8,7 +8,7 @@ calibration on texts that the dictionaries have not seen, gives the probability
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from jobaugur.operators.joins import Lookup
 THRESHOLD = 0.7
 
 _BAD, _GOOD = 0, 1
+_FOLDS = 4
+_TEXT_PER_DICTIONARY_BYTE = 8
 # Every text is judged as if this many typical bytes were added, so that a few bytes cannot give an extreme score.
 _PRIOR_BYTES = 128
 # In one piece, a long text would soon be its own best dictionary and tell nothing about ours.
@@ -37,7 +39,7 @@ class QualityModel:
 
     Attributes:
         dictionaries: For bad and for good text.
-        typical_ratios: The median compressed bytes per byte under each dictionary.
+        typical_ratios: A good text's median compressed bytes per byte under each dictionary.
         coefficients: The weights of the two ratios, and the intercept.
     """
 
@@ -46,18 +48,10 @@ class QualityModel:
     typical_ratios: tuple[float, float] = (0.0, 0.0)
     coefficients: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
-    def inputs(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Per text: its compressed bytes per byte under the bad and under the good dictionary, and 1."""
-        lengths = np.array([len(text) for text in texts]) + _PRIOR_BYTES
-        ratios = [
-            (_compressed_sizes(texts, dictionary, self.level) + _PRIOR_BYTES * typical) / lengths
-            for dictionary, typical in zip(self.dictionaries, self.typical_ratios, strict=True)
-        ]
-        return np.column_stack([*ratios, np.ones(len(texts))])
-
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each text is good."""
-        return logistic(self.inputs(texts) @ np.array(self.coefficients))
+        inputs = _inputs(_sizes(texts, self.dictionaries, self.level), np.array(self.typical_ratios))
+        return logistic(inputs @ np.array(self.coefficients))
 
 
 def fit_quality_model(
@@ -71,8 +65,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit on the ``docs`` (``doc_id``, ``text``) for which ``labels`` (``doc_id``, ``quality``) says 1, good, or 0, bad.
 
-    The fit uses a bounded sample: ``texts_per_class`` texts of at most ``max_chars`` characters. Half of them build
-    the dictionaries and half calibrate, weighted back to the class shares among all labelled rows.
+    The fit uses a bounded sample: ``texts_per_class`` texts of at most ``max_chars`` characters. To calibrate, each
+    is compressed with dictionaries built without it, and weighted back to its class's share of all labelled rows.
 
     Null ids, texts and labels teach nothing, nor do ids with contradicting labels; repeated labels count once. If a
     class has fewer than two distinct texts there is nothing to compare: every text then scores the share of good rows,
@@ -89,11 +83,20 @@ def fit_quality_model(
         odds = counts.get(_GOOD, 0) / counts[_BAD] if _BAD in counts else np.inf
         return QualityModel((b"", b""), level, coefficients=(0.0, 0.0, np.log(odds) if odds else -np.inf))
 
-    model = QualityModel(tuple(_dictionary(texts[::2], dictionary_bytes, level) for texts in (bad, good)), level)
-    unseen = bad[1::2] + good[1::2]
-    is_good = np.arange(len(unseen)) >= len(bad) // 2
-    weights = np.where(is_good, counts[_GOOD] / is_good.sum(), counts[_BAD] / (~is_good).sum())
-    return _calibrated(model, unseen, is_good, weights / weights.mean())
+    # Both dictionaries get the same size, or the class with more text would compress everything better.
+    size = min(dictionary_bytes, *(sum(map(len, texts)) // _TEXT_PER_DICTIONARY_BYTE for texts in (bad, good)))
+
+    def dictionaries(left_out: int | None) -> tuple[bytes, ...]:
+        kept = ([text for number, text in enumerate(texts) if number % _FOLDS != left_out] for texts in (bad, good))
+        return tuple(_dictionary(texts, size, level) for texts in kept)
+
+    folds = [(bad[fold::_FOLDS], good[fold::_FOLDS], dictionaries(fold)) for fold in range(_FOLDS)]
+    sizes = np.vstack([_sizes(some_bad + some_good, unaware, level) for some_bad, some_good, unaware in folds])
+    is_good = np.concatenate([np.repeat([False, True], [len(fold[0]), len(fold[1])]) for fold in folds])
+    typical = np.median(sizes[is_good, :2] / np.maximum(sizes[is_good, 2:], 1), axis=0)
+    weights = np.where(is_good, counts[_GOOD] / len(good), counts[_BAD] / len(bad))
+    coefficients = fit_calibration(_inputs(sizes, typical), is_good, weights / weights.mean())
+    return QualityModel(dictionaries(None), level, tuple(typical), tuple(coefficients))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -> DataFrame:
@@ -114,14 +117,15 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
     return score_quality(docs, model, score).where(F.col(score) >= threshold).drop(score)
 
 
-def _calibrated(model: QualityModel, texts: list[bytes], is_good: np.ndarray, weights: np.ndarray) -> QualityModel:
-    good = [text for text, wanted in zip(texts, is_good, strict=True) if wanted]
-    lengths = np.maximum([len(text) for text in good], 1)
-    typical = [np.median(_compressed_sizes(good, each, model.level) / lengths) for each in model.dictionaries]
-    model = replace(model, typical_ratios=tuple(typical))
-    # Ratios differ by hundredths, so they are fitted in percent.
-    scale = np.array([100, 100, 1])
-    return replace(model, coefficients=tuple(fit_calibration(model.inputs(texts) * scale, is_good, weights) * scale))
+def _sizes(texts: Sequence[bytes], dictionaries: Sequence[bytes], level: int) -> np.ndarray:
+    """Per text: its bytes under the bad dictionary, under the good one, and uncompressed."""
+    return np.column_stack([*(_compressed_sizes(texts, each, level) for each in dictionaries), list(map(len, texts))])
+
+
+def _inputs(sizes: np.ndarray, typical_ratios: np.ndarray) -> np.ndarray:
+    """Per text: how far both compressed sizes exceed the typical ones, in percent of its length, and 1."""
+    percent = 100 * (sizes[:, :2] - sizes[:, 2:] * typical_ratios) / (sizes[:, 2:] + _PRIOR_BYTES)
+    return np.column_stack([percent, np.ones(len(sizes))])
 
 
 def _dictionary(texts: list[bytes], size: int, level: int) -> bytes:
