@@ -11,8 +11,8 @@ from pyspark.sql.types import NumericType
 from jobaugur.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_SALT_BROADCAST_BYTES = 256 * 1024 * 1024
 ROWS_PER_SALT = 500_000
-MAX_SALTED_KEYS = 50_000
 
 _BYTES_PER_FIELD = 16
 
@@ -56,7 +56,7 @@ class Lookup:
         if self.is_broadcast:
             return left.join(F.broadcast(right), "_key", how).drop("_key")
 
-        salts = F.broadcast(_salts_of_heavy_keys(left))
+        salts = _salts_of_heavy_keys(left)
         n_salts = F.coalesce("_n_salts", F.lit(1))
         # A retried task salts its rows as before, and the partition id spreads even identical rows.
         salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), n_salts)
@@ -71,10 +71,10 @@ class Lookup:
 
 
 def _salts_of_heavy_keys(rows: DataFrame) -> DataFrame:
-    """The heaviest keys with the number of tasks that each fills. All other keys are joined without salt."""
+    """Every heavy key with the number of tasks that it fills, marked for broadcast if measured to be small."""
     heavy = rows.groupBy("_key").count().where(F.col("count") > ROWS_PER_SALT)
-    heaviest = heavy.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return checkpoint(heaviest.select("_key", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_n_salts")))
+    salts = checkpoint(heavy.select("_key", F.ceil(F.col("count") / ROWS_PER_SALT).alias("_n_salts")))
+    return F.broadcast(salts) if _size_in_bytes(salts) <= MAX_SALT_BROADCAST_BYTES else salts
 
 
 def _size_in_bytes(table: DataFrame) -> int:

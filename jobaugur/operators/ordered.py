@@ -68,14 +68,14 @@ def accumulate(
     pieces = blocks.groupBy("_group", "_block").agg(
         *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
     )
-    along = Window.partitionBy("_group").orderBy("_block")
-    before, after = along.rowsBetween(Window.unboundedPreceding, -1), along.rowsBetween(1, Window.unboundedFollowing)
-    elsewhere = {}
-    for name, spec in columns.items():
-        earlier, later = spec.aggregate(name).over(before), spec.aggregate(name).over(after)
-        elsewhere[f"_other_{name}"] = spec.combine(earlier, later) if spec.whole_group else earlier
+    group = Window.partitionBy("_group")
+    before = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    elsewhere = {
+        f"_carried_{name}": spec.aggregate(name).over(group if spec.whole_group else before)
+        for name, spec in columns.items()
+    }
     carried = (
-        pieces.withColumns({**elsewhere, "_pieces": F.count("*").over(Window.partitionBy("_group"))})
+        pieces.withColumns({**elsewhere, "_pieces": F.count("*").over(group)})
         .where(F.col("_pieces") > 1)
         .select("_group", "_block", *elsewhere)
     )
@@ -83,12 +83,13 @@ def accumulate(
     piece = Window.partitionBy("_block", *keys)
     frame = piece.orderBy(*order).rangeBetween if with_ties else piece.orderBy(*order).rowsBetween
     so_far = frame(Window.unboundedPreceding, Window.currentRow)
-    results = [
-        spec.combine(
-            spec.aggregate(spec.value).over(piece if spec.whole_group else so_far), F.col(f"_other_{name}")
-        ).alias(name)
-        for name, spec in columns.items()
-    ]
+
+    def result(name: str, spec: Accumulation) -> Column:
+        if spec.whole_group:
+            return spec.combine(F.coalesce(f"_carried_{name}", spec.aggregate(spec.value).over(piece)), F.lit(None))
+        return spec.combine(spec.aggregate(spec.value).over(so_far), F.col(f"_carried_{name}"))
+
+    results = [result(name, spec).alias(name) for name, spec in columns.items()]
     kept = [name for name in rows.columns if name not in columns]
     return blocks.join(F.broadcast(carried), ["_group", "_block"], "left").select(*kept, *results)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from pathlib import Path
@@ -13,11 +14,14 @@ from jobaugur.sources.files import StoragePath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDER = re.compile(r"/jobaugur-[0-9a-f]{32}/")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder. Checkpoints go into a new
+    subfolder, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -25,8 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise SettingsError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = _temporary_subfolder(spark, Path(tempfile.gettempdir()).as_uri())
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    if not _OWN_FOLDER.search(context.getCheckpointDir() or ""):
+        context.setCheckpointDir(_temporary_subfolder(spark, folder))
     return folder
 
 
