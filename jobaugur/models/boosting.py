@@ -1,11 +1,12 @@
 """Gradient-boosted trees per segment, fitted and applied by MLlib.
 
-MLlib accepts no missing values and only a limited number of categories, so inputs are prepared as follows.
+MLlib accepts no missing values and has one bin count for all inputs, so inputs are prepared as follows.
 
 * A missing number becomes a value below all real ones, which a tree can split off. No job is dropped.
-* Accounts and queues are nominal. Category 0 holds null and unseen levels, and category 1 those with too few training
-  jobs to learn from. Every other level has its own category; if there are more than fit, levels with neighbouring
-  failure rates share one, which are the levels that a tree would keep together anyway.
+* Accounts and queues are nominal. Every level of the training jobs is a category of its own, however rare it is, and
+  category 0 holds null and unseen levels. The bin count follows from the number of levels.
+* For the fit, each number moves to the nearest of a few quantiles, so that many accounts do not widen the histogram of
+  every other input. Trees cut halfway between two such values, so they treat the original numbers just the same.
 """
 
 from __future__ import annotations
@@ -14,31 +15,36 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from jobaugur.concurrency import concurrently
-from jobaugur.functions.numbers import denoised, whole_quotient
+from jobaugur.errors import SchemaError
+from jobaugur.functions.numbers import denoised
 from jobaugur.models.training import LabelCounts, count_labels, spread_for_training
 from jobaugur.operators.encoding import (
     CATEGORICAL,
     LEVEL_KEY,
     attach_levels,
-    level_counts,
+    category_levels,
     model_inputs,
     require_safe_inputs,
 )
 from jobaugur.operators.joins import Lookup
-from jobaugur.operators.ordered import accumulate, group_sum, running_sum
 from jobaugur.reporting import log
 from jobaugur.settings import DEFAULT_RULES, Boosting, Rules
 from jobaugur.workspace import checkpoint
 
 MISSING_NUMBER = -1e300
-MISSING_CATEGORY, RARE_CATEGORY, FIRST_OWN_CATEGORY = 0, 1, 2
+MISSING_CATEGORY = 0
+
+# MLlib takes a categorical input only if it has at least this many categories.
+_FEWEST_CATEGORIES = 2
 
 
 @dataclass(frozen=True)
@@ -59,11 +65,12 @@ class SegmentModel:
 
 @dataclass(frozen=True)
 class ModelSet:
-    """Everything that scoring needs: the models, the category of each known level, and the training label counts."""
+    """The models, the category of each known level, the training label counts and the keys of the training jobs."""
 
     models: Mapping[str, SegmentModel]
     levels: Lookup
     label_counts: Mapping[str, LabelCounts]
+    training_jobs: DataFrame
 
     @property
     def base_rates(self) -> dict[str, float]:
@@ -90,6 +97,11 @@ class ModelSet:
             prepared[segment] = categorized.where(F.col("segment") == segment).select(*keep, inputs)
         return prepared
 
+    def n_categories(self, column: str) -> dict[str, int]:
+        """For each model, how many levels of a categorical input it tells apart."""
+        counts = dict(self.levels.table.where(F.col("column_name") == column).groupBy("segment").count().collect())
+        return {segment: counts.get(segment, 0) for segment in self.models}
+
     def with_validation(self, val_auprc: Mapping[str, float | None]) -> ModelSet:
         """The same models, each carrying its validation score."""
         models = {segment: replace(model, val_auprc=val_auprc.get(segment)) for segment, model in self.models.items()}
@@ -101,10 +113,15 @@ class TrainingSet:
 
     def __init__(self, train: DataFrame, settings: Boosting, rules: Rules = DEFAULT_RULES) -> None:
         self.inputs = tuple(model_inputs(train.columns, rules))
+        numbers = [column.name for column in train.schema if isinstance(column.dataType, NumericType | BooleanType)]
+        if unusable := [name for name in self.inputs if name not in (*numbers, *CATEGORICAL)]:
+            raise SchemaError(f"the model inputs {unusable} are neither numbers nor one of {list(CATEGORICAL)}")
         self.label_counts = count_labels(train)
+        self._keys = train.select("segment", "jid")
         self._settings = settings
         self._rules = rules
-        self._levels = Lookup(_categories(train, settings), LEVEL_KEY)
+        category = (F.col("code") + MISSING_CATEGORY + 1).alias("category")
+        self._levels = Lookup(category_levels(train).select(*LEVEL_KEY, category), LEVEL_KEY)
         self._jobs = attach_levels(train, self._levels)
         highest = self._levels.table.groupBy("segment", "column_name").agg(F.max("category")).collect()
         self._arities = {(segment, column): category + 1 for segment, column, category in highest}
@@ -124,50 +141,68 @@ class TrainingSet:
         models = concurrently(
             self._jobs.sparkSession, lambda segment: self._fit_segment(segment, inputs, settings, balanced), segments
         )
-        return ModelSet(dict(zip(segments, models, strict=True)), self._levels, self.label_counts)
+        return ModelSet(dict(zip(segments, models, strict=True)), self._levels, self.label_counts, self._keys)
 
     def _fit_segment(self, segment: str, inputs: tuple[str, ...], settings: Boosting, balanced: bool) -> SegmentModel:
         counts = self.label_counts[segment]
-        vector = array_to_vector(_input_array(inputs, inputs)).alias("features", metadata=self._slots(segment, inputs))
+        arities = {name: self._arities.get((segment, name), _FEWEST_CATEGORIES) for name in CATEGORICAL if name in inputs}
         weight = F.when(F.col("label") == 1, counts.balancing_weight if balanced else 1.0).otherwise(1.0)
-        jobs = spread_for_training(self._jobs.where(F.col("segment") == segment), counts.n_jobs)
+        spread = spread_for_training(self._jobs.where(F.col("segment") == segment), counts.n_jobs)
+        jobs = checkpoint(spread.select(_input_array(inputs, inputs).alias("inputs"), "label", weight.alias("weight")))
+        vector = array_to_vector(_binned(jobs, inputs, settings.max_bins))
+        if max(arities.values(), default=0) > counts.n_jobs:
+            # MLlib wants a row for each category. A copy without weight makes up for the missing one.
+            jobs = jobs.union(jobs.limit(1).withColumn("weight", F.lit(0.0)))
         learner = GBTClassifier(
             maxIter=settings.trees,
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
             seed=settings.seed,
             minInstancesPerNode=settings.min_leaf_jobs,
-            maxBins=settings.max_bins,
+            maxBins=max([settings.max_bins + 1, *arities.values()]),
             weightCol="weight",
         )
-        trees = learner.fit(checkpoint(jobs.select(vector, "label", weight.alias("weight"))))
-        return SegmentModel(trees, inputs, settings)
-
-    def _slots(self, segment: str, inputs: Sequence[str]) -> dict:
-        """The vector metadata from which MLlib learns which slots are categories."""
-        slots = defaultdict(list)
-        for index, name in enumerate(inputs):
-            if name in CATEGORICAL:
-                arity = self._arities.get((segment, name), FIRST_OWN_CATEGORY)
-                slots["nominal"].append({"idx": index, "name": name, "num_vals": arity})
-            else:
-                slots["numeric"].append({"idx": index, "name": name})
-        return {"ml_attr": {"attrs": slots, "num_attrs": len(inputs)}}
-
-
-def _categories(train: DataFrame, settings: Boosting) -> DataFrame:
-    """Every training level with its ``category``."""
-    common = F.col("n_jobs") >= settings.min_level_jobs
-    ranked = accumulate(
-        level_counts(train),
-        ["segment", "column_name"],
-        [F.col("n_failed") / F.col("n_jobs"), "level"],
-        position=running_sum(common.cast("int")),
-        n_common=group_sum(common.cast("int")),
-    )
-    room = settings.max_bins - FIRST_OWN_CATEGORY
-    own = FIRST_OWN_CATEGORY + whole_quotient((F.col("position") - 1) * room, F.greatest("n_common", F.lit(room)))
-    return ranked.select(*LEVEL_KEY, F.when(common, own).otherwise(RARE_CATEGORY).cast("int").alias("category"))
+        examples = jobs.select(vector.alias("features", metadata=_slots(inputs, arities)), "label", "weight")
+        return SegmentModel(learner.fit(checkpoint(examples)), inputs, settings)
+
+
+def _slots(inputs: Sequence[str], arities: Mapping[str, int]) -> dict:
+    """The vector metadata from which MLlib learns which slots are categories."""
+    slots = defaultdict(list)
+    for index, name in enumerate(inputs):
+        if name in arities:
+            slots["nominal"].append({"idx": index, "name": name, "num_vals": arities[name]})
+        else:
+            slots["numeric"].append({"idx": index, "name": name})
+    return {"ml_attr": {"attrs": slots, "num_attrs": len(inputs)}}
+
+
+def _binned(jobs: DataFrame, inputs: Sequence[str], max_bins: int) -> Column:
+    """The array ``inputs`` with each number moved to the nearest point of its slot's grid.
+
+    Half of a grid are quantiles of the jobs. The other half are quantiles of the distinct values, which keep an input
+    with one dominant value from losing all the others.
+    """
+    n_points = max_bins // 2
+    shares = F.lit([point / (n_points - 1) for point in range(n_points)])
+    numeric = [slot for slot, name in enumerate(inputs) if name not in CATEGORICAL]
+    values = jobs.select(F.posexplode("inputs").alias("slot", "value"))
+    present = values.where(F.col("slot").isin(*numeric) & (F.col("value") > MISSING_NUMBER))
+    grids = [{MISSING_NUMBER} if slot in numeric else set() for slot in range(len(inputs))]
+    for source in (present, present.distinct().sortWithinPartitions("value")):
+        for slot, points in source.groupBy("slot").agg(F.percentile_approx("value", shares)).collect():
+            grids[slot].update(points)
+
+    def table(rows: list[list[float]]) -> Column:
+        listed = ", ".join("array(" + ", ".join(f"{value!r}D" for value in row) + ")" for row in rows)
+        return F.expr(f"array({listed})").cast("array<array<double>>")
+
+    def nearest(value: Column, slot: Column) -> Column:
+        return F.coalesce(F.get(points[slot], F.size(F.filter(cuts[slot], lambda cut: cut < value))), value)
+
+    points = table([sorted(grid) for grid in grids])
+    cuts = table([[(low + high) / 2 for low, high in pairwise(sorted(grid))] for grid in grids])
+    return F.transform("inputs", nearest)
 
 
 def _input_array(inputs: Sequence[str], available: Sequence[str]) -> Column:
@@ -178,6 +213,6 @@ def _input_array(inputs: Sequence[str], available: Sequence[str]) -> Column:
             return f"coalesce({name}_category, {MISSING_CATEGORY})"
         if name not in available:
             return f"{MISSING_NUMBER}D"
-        return f"if(abs(double(`{name}`)) < 1e290, rint(`{name}` * 1e9) / 1e9, {MISSING_NUMBER}D)"
+        return f"if(abs(double(`{name}`)) < 1e290, rint(double(`{name}`) * 1e9) / 1e9, {MISSING_NUMBER}D)"
 
     return F.expr(f"array({', '.join(map(prepared, inputs))})").cast("array<double>")

@@ -27,8 +27,7 @@ class Boosting:
 
     Attributes:
         min_leaf_jobs: Fewest training jobs in a leaf.
-        max_bins: Most candidate cuts of a numeric input, and most categories of a categorical one.
-        min_level_jobs: Accounts and queues with fewer training jobs share one category.
+        max_bins: Histogram bins of a numeric input. Accounts and queues get a bin each, however many there are.
     """
 
     trees: int = 300
@@ -36,12 +35,11 @@ class Boosting:
     learning_rate: float = 0.05
     seed: int = 42
     min_leaf_jobs: int = 10
-    max_bins: int = 32
-    min_level_jobs: int = 30
+    max_bins: int = 64
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.max_depth, self.min_leaf_jobs, self.min_level_jobs) < 1 or self.max_bins < 3:
-            raise SettingsError(f"tree settings must be positive, with at least 3 bins: {self}")
+        if min(self.trees, self.max_depth, self.min_leaf_jobs) < 1 or self.max_bins < 4:
+            raise SettingsError(f"tree settings must be positive, with at least 4 bins: {self}")
         if not 0 < self.learning_rate <= 1:
             raise SettingsError(f"learning_rate must lie in (0, 1], not {self.learning_rate}")
 

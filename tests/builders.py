@@ -27,7 +27,7 @@ RANGE_DATES = {
     "val_start": date(2017, 1, 1),
     "val_end": date(2017, 3, 31),
 }
-TINY_TREES = Boosting(trees=3, max_depth=2, min_leaf_jobs=1, min_level_jobs=2)
+TINY_TREES = Boosting(trees=3, max_depth=2, min_leaf_jobs=1)
 QUICK_RULES = Rules(boosting=TINY_TREES, screening=TINY_TREES)
 
 TABLE_SCHEMAS = {

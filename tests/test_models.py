@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from jobaugur.errors import IncompleteOutputError, LeakageError
 from jobaugur.models import inspection, sequence
-from jobaugur.models.boosting import RARE_CATEGORY, TrainingSet
+from jobaugur.models.boosting import MISSING_CATEGORY, TrainingSet
 from jobaugur.models.store import load_models, save_models
 from jobaugur.operators.splits import subset
 from jobaugur.plans import training
@@ -24,8 +24,9 @@ from tests.builders import frame
 from tests.compare import query
 
 JOBS = "segment string, jid string, split string, label int, account string, queue string, load double, gpu double"
-SETTINGS = Boosting(trees=4, max_depth=3, learning_rate=0.3, min_leaf_jobs=2, min_level_jobs=5, max_bins=16)
+SETTINGS = Boosting(trees=4, max_depth=3, learning_rate=0.3, min_leaf_jobs=2, max_bins=16)
 KEY = ["segment", "jid"]
+ONE_SIGNAL = Rules(signals=("value_nfs",))
 
 
 @pytest.fixture(scope="module")
@@ -58,10 +59,28 @@ def test_each_segment_learns_its_own_signal(split, models):
     assert models.base_rates["A"] == 0
 
 
-def test_every_level_gets_a_category_within_the_limit(models):
+def test_every_level_has_a_category_of_its_own(models):
     categories = dict(models.levels.table.where("segment = 'C'").select("level", "category").collect())
-    assert categories.pop("seldom") == RARE_CATEGORY
-    assert (len(categories), set(categories.values())) == (40, set(range(2, SETTINGS.max_bins)))
+    assert "seldom" in categories
+    assert sorted([MISSING_CATEGORY, *categories.values()]) == list(range(42))
+
+
+def test_hundreds_of_accounts_are_told_apart_after_saving_even_the_rare_ones(spark, tmp_path):
+    draw = random.Random(3)
+    fails = {f"account {number}": draw.randrange(2) for number in range(300)}
+    accounts = [*fails, *draw.choices(list(fails)[:100], k=900)]
+    jobs = frame(spark, [("S", str(job), "train", fails[name], name, "q", 1.0, None) for job, name in enumerate(accounts)], JOBS)
+    save_models(TrainingSet(subset(jobs, "train"), SETTINGS).fit(), str(tmp_path), ["S"])
+    loaded = load_models(spark, str(tmp_path))
+    assert loaded.n_categories("account") == {"S": 300}
+    assert loaded.levels.table.where("column_name = 'account'").select("category").distinct().count() == 300
+    assert {name: int(score > 0.5) for name, score in loaded.score(jobs, ["account"]).collect()} == fails
+
+
+def test_a_segment_in_which_no_account_repeats_can_be_fitted(spark):
+    jobs = frame(spark, [("S", str(job), "train", job % 2, str(job), None, None, None) for job in range(6)], JOBS)
+    scores = TrainingSet(subset(jobs, "train"), SETTINGS).fit().score(jobs, ["label"]).collect()
+    assert [score > 0.5 for _, score in scores] == [label == 1 for label, _ in scores]
 
 
 def test_other_segments_and_row_order_do_not_change_a_model(split, models):
@@ -158,14 +177,34 @@ def test_backpropagation_agrees_with_finite_differences():
     assert sequence.loss_gradient(weights, hidden, inputs, labels)[1] == pytest.approx(numeric, abs=1e-7)
 
 
-def test_the_network_learns_an_order_that_pooled_statistics_cannot_see(spark, monkeypatch):
-    monkeypatch.setattr("jobaugur.models.training.MAX_JOBS_PER_TASK", 300)
-    draw, rows = random.Random(4), []
-    for job in range(1_200):
-        steps = draw.sample([10.0, 90.0, 50.0, 50.0], 4)
+def ordered_steps(spark, jobs: range):
+    """Jobs that fail if their low reading comes before their high one."""
+    rows = []
+    for job in jobs:
+        steps = random.Random(job).sample([10.0, 90.0, 50.0, 50.0], 4)
         rows.append(("S", str(job), int(steps.index(10.0) < steps.index(90.0)), [None, *steps]))
-    columns = "segment string, jid string, label int, value_nfs_seq array<double>"
-    settings = sequence.Recurrent(epochs=8, batch_size=16)
-    networks = sequence.fit_sequence_models(frame(spark, rows[:900], columns), settings, Rules(signals=("value_nfs",)))
-    held_out = networks.score(frame(spark, rows[900:], columns), ["label"]).toPandas()
+    return frame(spark, rows, "segment string, jid string, label int, value_nfs_seq array<double>")
+
+
+def test_the_network_learns_an_order_that_pooled_statistics_cannot_see(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "MIN_JOBS_PER_TASK", 300)
+    networks = sequence.fit_sequence_models(ordered_steps(spark, range(900)), sequence.Recurrent(epochs=8), ONE_SIGNAL)
+    held_out = networks.score(ordered_steps(spark, range(900, 1_200)), ["label"]).toPandas()
     assert brute_force.average_precision(held_out.label, held_out.failure_probability) > 0.95
+
+
+def test_the_network_has_the_same_weights_in_any_number_of_tasks(spark, monkeypatch):
+    summed_gradient, tasks = sequence._summed_gradient, set()
+
+    def counting_tasks(examples, *arguments):
+        tasks.add(examples.rdd.getNumPartitions())
+        return summed_gradient(examples, *arguments)
+
+    def weights_with(jobs_per_task: int) -> np.ndarray:
+        monkeypatch.setattr("jobaugur.models.training.MAX_JOBS_PER_TASK", jobs_per_task)
+        jobs = ordered_steps(spark, range(200))
+        return sequence.fit_sequence_models(jobs, sequence.Recurrent(epochs=1), ONE_SIGNAL).models["S"].weights
+
+    monkeypatch.setattr(sequence, "_summed_gradient", counting_tasks)
+    assert weights_with(200) == pytest.approx(weights_with(40), abs=1e-9)
+    assert min(tasks) == 1 < max(tasks)
