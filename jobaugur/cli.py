@@ -21,6 +21,7 @@ from jobaugur.plans import (
     live,
     maintenance,
     preparation,
+    renewal,
     run,
     stages,
     storage,
@@ -41,6 +42,7 @@ _JOB_MODULES = (
     studies,
     preparation,
     training,
+    renewal,
     experiments,
     evaluation,
     delivery,
@@ -109,6 +111,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     described = {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
     if parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name)
+    elif parameter.name == "strict":
+        # A script sees only the exit status, so a failed check fails the command unless --no-strict is given.
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=True, help="default: strict")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif get_origin(kind) is tuple:

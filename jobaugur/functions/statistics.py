@@ -1,4 +1,6 @@
-"""The aggregates that summarize a job's signals. All of them combine map-side and ignore row order.
+"""A job's signal statistics as one level of aggregates, which is all that a stream's state allows.
+
+They ignore row order. Batch jobs get the same values faster from :mod:`jobaugur.operators.summaries`.
 
 They are written as Spark SQL, because building dozens of them as ``Column`` objects takes thousands of JVM calls.
 """
@@ -20,9 +22,14 @@ _ORIGIN = date(2020, 1, 1)
 _SHORT_CYCLE, _LONG_CYCLE = 1_009, 10_000_000_019
 
 
+def clock_micros() -> Column:
+    """A reading's time in whole microseconds from a fixed origin."""
+    return micros_between(midnight(_ORIGIN), F.col("time"))
+
+
 def time_axes() -> dict[str, Column]:
     """The columns that the aggregates measure time by. Add them to the readings first."""
-    micros = micros_between(midnight(_ORIGIN), F.col("time"))
+    micros = clock_micros()
     return {
         "_micros": micros,
         "_in_short_cycle": F.pmod(micros, F.lit(_SHORT_CYCLE)).cast("double"),

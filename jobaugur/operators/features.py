@@ -14,13 +14,14 @@ from pyspark.sql.types import NumericType
 from jobaugur.errors import LeakageError, SettingsError
 from jobaugur.functions.early import within_limit_share, within_minutes
 from jobaugur.functions.labels import has_kept_state, label
-from jobaugur.functions.statistics import signal_statistics, time_axes
 from jobaugur.functions.timestamps import seconds_between
+from jobaugur.operators.summaries import summarize_readings
 from jobaugur.settings import DEFAULT_RULES, Rules
 from jobaugur.sources.schemas import feature_schema
 
 # Columns that describe the job, not the reading, and should therefore never change within a job.
-STATIC_ATTRIBUTES = ("exitcode", "start_time", "submit_time", "timelimit", "nhosts", "ncores", "account", "queue")
+REQUEST_ATTRIBUTES = ("start_time", "submit_time", "timelimit", "nhosts", "ncores", "account", "queue")
+STATIC_ATTRIBUTES = ("exitcode", *REQUEST_ATTRIBUTES)
 
 # The window sizes, in percent of the time limit, that are compared unless others are asked for.
 SWEEP_PERCENTS = (5, 10, 15, 20)
@@ -40,7 +41,7 @@ def early_readings(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def scoring_features(readings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per job that has an early reading, whatever becomes of the job."""
-    jobs = _summarize_jobs(readings.where(within_limit_share(rules.window_pct)), rules, (), {})
+    jobs = _summarize_jobs(readings.where(within_limit_share(rules.window_pct)), rules, (), ())
     return _guarded(jobs.select(*feature_schema(rules, labeled=False).names), rules)
 
 
@@ -50,38 +51,43 @@ def labeled_features(
     *,
     window: Column | None = None,
     by: Sequence[str] = (),
+    smallest: Sequence[str] = (),
     extra: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per finished job that has an early reading and whose final state gives a label.
 
     Args:
         window: The test that a reading must pass, in place of the share of the time limit.
-        by: Further columns of the readings that tell rows apart; they lead the result.
-        extra: Further named aggregates over the kept readings; they end the result.
+        by: Further columns of the readings that tell rows apart; they lead the result. A reading counts once for each
+            element of an array among them.
+        smallest: Further columns of the readings whose smallest value is added to the row.
+        extra: Further named columns, computed from the row and ``last_time``, the time of its latest reading.
     """
     extra = extra or {}
     window = within_limit_share(rules.window_pct) if window is None else window
-    jobs = _summarize_jobs(
-        readings.where(has_kept_state(rules) & window), rules, by, {"exitcode": F.min("exitcode"), **extra}
-    )
-    labeled = jobs.withColumn("label", label(rules)).where(F.col("label").isNotNull())
-    return _guarded(labeled.select(*by, *feature_schema(rules).names, *extra), rules)
+    jobs = _summarize_jobs(readings.where(has_kept_state(rules) & window), rules, by, ["exitcode", *smallest])
+    labeled = jobs.withColumns({"label": label(rules), **extra}).where(F.col("label").isNotNull())
+    return _guarded(labeled.select(*by, *feature_schema(rules).names, *smallest, *extra), rules)
 
 
 def window_sweep_features(
     readings: DataFrame, rules: Rules = DEFAULT_RULES, percents: Sequence[int] = SWEEP_PERCENTS
 ) -> DataFrame:
-    """Labeled features for several window sizes at once, told apart by ``window_pct``."""
+    """Labeled features for several window sizes at once, told apart by ``window_pct``.
+
+    A reading is aggregated once, with the others that lie in the same windows. Only the partial results are copied.
+    """
     if not percents:
         raise SettingsError("a window sweep needs at least one percentage")
     windows = F.array(*[F.when(within_limit_share(pct), pct) for pct in sorted(set(percents))])
-    copies = readings.withColumn("window_pct", F.explode(windows))
-    return labeled_features(copies, rules, window=F.col("window_pct").isNotNull(), by=["window_pct"])
+    # With a negative limit, the smallest percentage gives the widest window.
+    in_any = within_limit_share(max(percents)) | within_limit_share(min(percents))
+    return labeled_features(readings.withColumn("window_pct", windows), rules, window=in_any, by=["window_pct"])
 
 
 def fixed_horizon_features(readings: DataFrame, rules: Rules = DEFAULT_RULES, minutes: float = 15) -> DataFrame:
     """Labeled features at the same decision time for every job, with the age of its latest kept reading."""
-    last_seen = seconds_between(F.min("start_time"), F.max("time"))
+    last_seen = seconds_between(F.col("start_time"), F.col("last_time"))
     return labeled_features(readings, rules, window=within_minutes(minutes), extra={"last_seen_sec": last_seen})
 
 
@@ -91,17 +97,13 @@ def feature_inputs(readings: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequ
     return readings.where(has_kept_state(rules)).select(*columns)
 
 
-def job_attributes() -> list[Column]:
-    """Aggregates for what a job asked for and how long it waited.
+def with_requests(jobs: DataFrame) -> DataFrame:
+    """Give jobs that hold the smallest of each of their :data:`REQUEST_ATTRIBUTES` the features derived from those.
 
     Attributes repeat on every reading. Taking the smallest gives a repeatable answer where they disagree.
     """
-    return [
-        *[F.min(name).alias(name) for name in ("start_time", "submit_time", "nhosts", "ncores", "account", "queue")],
-        F.min("timelimit").alias("timelimit_min"),
-        F.count("time").alias("n_rows_in_window"),
-        seconds_between(F.min("submit_time"), F.min("start_time")).alias("wait_time_sec"),
-    ]
+    wait = seconds_between(F.col("submit_time"), F.col("start_time"))
+    return jobs.withColumns({"timelimit_min": F.col("timelimit"), "wait_time_sec": wait})
 
 
 def numeric_features(features: DataFrame) -> list[str]:
@@ -130,20 +132,14 @@ def _guarded(features: DataFrame, rules: Rules) -> DataFrame:
     return features
 
 
-def _summarize_jobs(kept: DataFrame, rules: Rules, by: Sequence[str], extra: Mapping[str, Column]) -> DataFrame:
-    """Aggregate windowed readings per job.
+def _summarize_jobs(kept: DataFrame, rules: Rules, by: Sequence[str], further: Sequence[str]) -> DataFrame:
+    """Aggregate windowed readings per job, in one scan.
 
-    Counting distinct hosts shuffles one row per job and host, so it is done apart from the wide signal statistics,
-    which shuffle one row per job and task. Both sides group on null-free keys, which lets the join reuse their
-    partitioning, and Spark skips the signals altogether when a query uses none of them.
+    Without signals a plain aggregate does, from which Spark drops the host count if a query does not use it.
     """
-    keyed = kept.withColumns({"_jid": F.coalesce("jid", F.lit("")), "_has_jid": F.col("jid").isNotNull()})
-    keys = ["_jid", "_has_jid", "segment", *by]
-    jobs = keyed.groupBy(*keys).agg(
-        *job_attributes(),
-        F.count_distinct("host").alias("n_hosts_in_window"),
-        *[aggregate.alias(name) for name, aggregate in extra.items()],
-    )
-    if statistics := signal_statistics(rules):
-        jobs = jobs.join(keyed.withColumns(time_axes()).groupBy(*keys).agg(*statistics).hint("merge"), keys, "left")
-    return jobs.withColumn("jid", F.when(F.col("_has_jid"), F.col("_jid")))
+    keys, attributes = ["jid", "segment", *by], [*REQUEST_ATTRIBUTES, *further]
+    if rules.statistic_columns or by:
+        return with_requests(summarize_readings(kept, keys, attributes, rules))
+    counts = F.count("*").alias("n_rows_in_window"), F.count_distinct("host").alias("n_hosts_in_window")
+    smallest = [F.min(name).alias(name) for name in attributes]
+    return with_requests(kept.groupBy(*keys).agg(*smallest, *counts, F.max("time").alias("last_time")))

@@ -9,7 +9,7 @@ from jobaugur.functions.identity import segment_of_row_id
 from jobaugur.operators import assembly, calibration, fallbacks, scores, splits
 from jobaugur.operators.joins import Lookup
 from jobaugur.plans.dataset import Dataset
-from jobaugur.reporting import log, report
+from jobaugur.reporting import log, report, report_beside
 from jobaugur.settings import DEFAULT_RULES, Rules
 from jobaugur.sources.csv import write_csv
 from jobaugur.sources.tables import write_table
@@ -62,7 +62,8 @@ def calibrated_predictions(
 
 def prediction_source_counts(spark: SparkSession, data_dir: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count per model and segment how many required ids would get a score, and how many only a base rate."""
-    return assembly.source_counts(_assembled(Dataset(spark, data_dir, rules)), rules, by=["model_name"])
+    data = Dataset(spark, data_dir, rules)
+    return assembly.source_counts_per_model(data.draft_scores, data.required_ids, _base_rates(data), rules)
 
 
 def prediction_assembly(
@@ -73,14 +74,15 @@ def prediction_assembly(
     Models that then cover every id are written to ``model_predictions`` as CSV, with one folder per model.
     """
     data = Dataset(spark, data_dir, rules, workdir)
-    predictions = checkpoint(_assembled(data))
-    report("predictions", assembly.source_counts(predictions, rules, by=["model_name"]))
+    predictions = checkpoint(assembly.assemble_per_model(data.draft_scores, data.required_ids, _base_rates(data), rules))
+    output = data.output("model_predictions")
+    report("predictions", assembly.source_counts(predictions, rules, by=["model_name"]), report_beside(output))
 
     verdicts = assembly.coverage(predictions, data.required_ids)
     blocked = Lookup(verdicts.where(~F.col("passes")).select("model_name"), ["model_name"])
     if n_blocked := blocked.table.count():
         log.error("%d models leave required ids without a probability and are not written", n_blocked)
-    write_csv(blocked.not_matching(predictions).drop("source"), data.output("model_predictions"), ["model_name"])
+    write_csv(blocked.not_matching(predictions).drop("source"), output, ["model_name"])
     return predictions
 
 
@@ -97,13 +99,12 @@ def prediction_coverage_gate(
     The missing and extra ids go to ``coverage_gaps``. With ``strict``, a model that does not pass fails the job.
     """
     data = Dataset(spark, data_dir, rules, workdir)
-    write_table(assembly.coverage_gaps(data.draft_scores, data.required_ids), data.output("coverage_gaps"))
-    verdicts = assembly.coverage(data.draft_scores, data.required_ids)
+    verdicts = checkpoint(assembly.coverage(data.draft_scores, data.required_ids))
+    write_table(assembly.coverage_gaps(data.draft_scores, data.required_ids, verdicts), data.output("coverage_gaps"))
     if strict:
         assembly.require_coverage(verdicts)
     return verdicts
 
 
-def _assembled(data: Dataset) -> DataFrame:
-    rates = splits.base_rates(data.train(signals=False))
-    return assembly.assemble_per_model(data.draft_scores, data.required_ids, rates, data.rules)
+def _base_rates(data: Dataset) -> dict[str, float]:
+    return splits.base_rates(data.train(signals=False))

@@ -12,6 +12,7 @@ from jobaugur.operators.features import feature_inputs, labeled_features
 from jobaugur.operators.joins import Lookup
 from jobaugur.operators.releases import JOB, Release, file_sizes
 from jobaugur.settings import DEFAULT_RULES, Rules
+from jobaugur.sources.changes import KeyedTable
 from jobaugur.sources.csv import read_csv, write_csv
 from jobaugur.sources.inputs import read_features
 from jobaugur.sources.layouts import read_mixed_telemetry
@@ -95,17 +96,25 @@ def refresh_features(
     """Bring a stored feature table up to date with a release, recomputing only the jobs that it touches.
 
     ``telemetry`` must be as it was before the release, because only the replaced files show which jobs were withdrawn.
+    Only the changed rows are written, as a pending update that all jobs of this package apply when they read the table.
     Returns the updated table, with ``touched`` marking the recomputed rows.
     """
     earlier, reissue = read_telemetry(spark, telemetry, rules), Release(read_telemetry(spark, release, rules))
     touched = Lookup(reissue.affected(earlier, JOB).withColumn("touched", F.lit(True)), JOB)
     usable = feature_inputs(earlier, rules, keep=["source_file"]).where(within_limit_share(rules.window_pct))
-    recomputed = labeled_features(checkpoint(reissue.applied_to(touched.matching(usable))), rules)
-    table = PartitionedTable(spark, feature_table, feature_schema(rules), ("segment",))
-    table.upsert(recomputed, JOB, replacing=touched.table)
+    recomputed = checkpoint(labeled_features(reissue.applied_to(touched.matching(usable)), rules))
+    table = KeyedTable(spark, feature_table, feature_schema(rules), JOB)
+    table.upsert(recomputed, replacing=touched.table)
     return touched.attach(table.read()).fillna(False, ["touched"])
 
 
+def compact_features(spark: SparkSession, feature_table: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Fold a feature table's pending updates into its files, for tools that read it as plain Parquet."""
+    table = KeyedTable(spark, feature_table, read_features(spark, feature_table, rules).schema, JOB)
+    table.compact()
+    return table.read()
+
+
 def export_features(spark: SparkSession, feature_table: str, output: str, *, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Write a stored feature table as CSV files with headers, and return the rows as they read back."""
     jobs = read_features(spark, feature_table, rules)

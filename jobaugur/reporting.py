@@ -1,4 +1,4 @@
-"""Short progress reports for whoever runs a job."""
+"""Short reports for whoever runs a job."""
 
 from __future__ import annotations
 
@@ -6,14 +6,20 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from jobaugur.sources.tables import write_table
+
 log = logging.getLogger("jobaugur")
 
-MAX_LOGGED_ROWS = 100
+
+def report_beside(output: str, name: str = "report") -> str:
+    """Where the report on an output goes: ``features_report`` for ``features``, and likewise for a CSV file."""
+    return f"{output.rstrip('/').removesuffix('.csv')}_{name}"
 
 
-def report(title: str, summary: DataFrame) -> None:
-    """Log the rows of a small summary at INFO level. Nothing is computed when that level is off."""
-    if not log.isEnabledFor(logging.INFO):
-        return
-    for row in summary.orderBy(*summary.columns).take(MAX_LOGGED_ROWS):
-        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+def report(title: str, summary: DataFrame, path: str) -> DataFrame:
+    """Store a summary whole as a Parquet table, in place of the earlier one, and return it. INFO level also logs it."""
+    stored = write_table(summary, path)
+    if log.isEnabledFor(logging.INFO):
+        for row in stored.orderBy(*stored.columns).toLocalIterator():
+            log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+    return stored

@@ -9,8 +9,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from jobaugur.errors import SchemaError
 from jobaugur.functions.casts import strict_cast
@@ -57,11 +58,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     With ``schema``, columns are matched by header name and others are ignored; a missing column or a value of the
     wrong type is an error. Without it, types are inferred, which suits a first look only: ``007`` becomes 7.
     """
-    # Spark reads "" as null unless the null marker is something else; no real field equals this one.
-    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, nullValue=uuid.uuid4().hex)
     if schema is None:
-        return reader.csv(path, inferSchema=True)
-    text = reader.csv(path, enforceSchema=False, mode="FAILFAST")
+        return _reader(spark).csv(path, inferSchema=True)
+    text = _reader(spark).csv(path, enforceSchema=False, mode="FAILFAST")
     if missing := [name for name in schema.names if name not in text.columns]:
         raise SchemaError(f"the header of {path} lacks {missing}")
     return text.select(*[strict_cast(StringType(), column) for column in schema])
+
+
+def csv_schema(spark: SparkSession, path: str, known: StructType) -> StructType:
+    """The columns of a CSV table in its own order: ``known`` ones with their declared type, others as inferred.
+
+    Inference reads all rows, and is skipped if every column is known. A column without any value counts as numeric.
+    """
+    text = _reader(spark).csv(path)
+    types = {column.name: column.dataType for column in known}
+    if others := [name for name in text.columns if name not in types]:
+        inferred = read_csv(spark, path).schema
+        counts = text.select(*[F.count(name) for name in others]).first()
+        types |= {name: inferred[name].dataType if n else DoubleType() for name, n in zip(others, counts, strict=True)}
+    return StructType([StructField(name, types[name]) for name in text.columns])
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    # Spark reads "" as null unless the null marker is something else; no real field equals this one.
+    return spark.read.options(**_DIALECT, header=True, multiLine=True, nullValue=uuid.uuid4().hex)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -57,23 +57,40 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def parquet_files(self, wanted: Callable[[str], bool] = bool) -> Iterator[str]:
+        """The Parquet files with a ``wanted`` name at or below this path. Folders are listed only as they are needed."""
+
+        def below(statuses: Iterable[Any]) -> Iterator[str]:
+            for status in statuses:
+                name = (path := status.getPath()).getName()
+                if name.startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    yield from below(self._fs.listStatus(path))
+                elif name.endswith(".parquet") and wanted(name):
+                    yield path.toString()
+
+        return below(self._fs.listStatus(self._path) if self.exists() else [])
+
     def any_parquet_file(self, wanted: Callable[[str], bool] = bool) -> str | None:
-        """One Parquet file with a ``wanted`` name at or below this path, found without listing the whole tree."""
-        pending = [self._fs.getFileStatus(self._path)] if self.exists() else []
-        while pending:
-            path = (status := pending.pop()).getPath()
-            if status.isDirectory():
-                entries = self._fs.listStatus(path)
-                pending += [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
-            elif path.getName().endswith(".parquet") and wanted(path.getName()):
-                return path.toString()
-        return None
+        """One of the :meth:`parquet_files`, if there is any."""
+        return next(self.parquet_files(wanted), None)
+
+    def parquet_columns(self) -> list[str]:
+        """The column names in this Parquet file's footer."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._fs.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return [column.getName() for column in reader.getFileMetaData().getSchema().getFields()]
+
+    def size(self) -> list[int]:
+        """The number of files at or below this path, and their bytes."""
+        content = self._fs.getContentSummary(self._path)
+        return [content.getFileCount(), content.getLength()]
 
     def signature(self) -> list[Any]:
-        """Location, change time, file count and size: enough to notice that an input was replaced or extended."""
-        content = self._fs.getContentSummary(self._path)
-        changed = self._fs.getFileStatus(self._path).getModificationTime()
-        return [str(self), changed, content.getFileCount(), content.getLength()]
+        """Location, change time and :meth:`size`: enough to notice that an input was replaced or extended."""
+        return [str(self), self._fs.getFileStatus(self._path).getModificationTime(), *self.size()]
 
     def read_json(self) -> Any:
         """The content of a small JSON file, or None if there is no such file."""

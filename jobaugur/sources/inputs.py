@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobaugur.errors import SettingsError
+from jobaugur.errors import SchemaError, SettingsError
 from jobaugur.settings import DEFAULT_RULES, Rules
 from jobaugur.sources import schemas
-from jobaugur.sources.csv import read_csv
+from jobaugur.sources.changes import KeyedTable, change_log
+from jobaugur.sources.csv import csv_schema, read_csv
 from jobaugur.sources.files import StoragePath
+from jobaugur.sources.footers import require_columns
 
 MAX_SEGMENTS = 1_000
 
@@ -30,10 +32,17 @@ class SplitRange:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a CSV or Parquet table."""
+    """The declared columns of a CSV table, or of Parquet files at any depth. A file that lacks one is an error.
+
+    A column may also be given by folder names, as in ``segment=S/``, if all files lie in such folders.
+    """
     if path.endswith(".csv"):
         return read_csv(spark, path, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    in_folders = _folder_columns(spark, path)
+    in_files = [name for name in schema.names if name not in in_folders]
+    require_columns(spark, path, in_files)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", in_files == schema.names)
+    return reader.parquet(path).select(*schema.names)
 
 
 def segment_rows(spark: SparkSession, segments: Iterable[str]) -> DataFrame:
@@ -55,20 +64,44 @@ def read_split_ranges(spark: SparkSession, path: str) -> dict[str, SplitRange]:
     return ranges
 
 
-def read_features(spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, labeled: bool = True) -> DataFrame:
-    """A stored feature table.
+def read_features(
+    spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, labeled: bool = True, complete: bool = False
+) -> DataFrame:
+    """A stored feature table, with any pending updates applied.
 
-    A Parquet table keeps the columns that it was stored with, so that added features reach the model and absent ones
-    are noticed. CSV and empty tables take their columns from the rules.
+    The table keeps the columns that it was stored with, so that added features are studied and trained on and absent
+    ones are noticed. It must identify its jobs and, if ``labeled``, give their labels. With ``complete`` it must have
+    every standard column. An empty table takes its columns from the rules.
     """
-    sample = None if path.endswith(".csv") else StoragePath(spark, path).any_parquet_file()
-    if sample is None:
-        return read_table(spark, path, schemas.feature_schema(rules, labeled=labeled))
-    stored = [column for column in spark.read.parquet(sample).schema if column.name != "segment"]
-    return read_table(spark, path, StructType([schemas.feature_schema(rules)["segment"], *stored]))
+    standard = schemas.feature_schema(rules, labeled=labeled)
+    stored = _stored_schema(spark, path, standard)
+    needed = standard.names if complete else ["segment", "jid", *["label"] * labeled]
+    if absent := [name for name in needed if name not in stored.names]:
+        raise SchemaError(f"{path} lacks the columns {absent}")
+    if not StoragePath(spark, path).is_file() and change_log(spark, path).exists():
+        return KeyedTable(spark, path, stored, ("segment", "jid")).read()
+    return read_table(spark, path, stored)
 
 
 def read_split(spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Stored training and validation sets: a feature table whose ``split`` column tells them apart."""
     features = read_features(spark, path, rules).drop("split").schema
     return read_table(spark, path, StructType(list(features)).add("split", "string"))
+
+
+def _folder_columns(spark: SparkSession, path: str) -> set[str]:
+    """The names before ``=`` in the folders between ``path`` and one of its files."""
+    root = StoragePath(spark, path)
+    if root.is_file() or not (sample := root.any_parquet_file()):
+        return set()
+    folders = sample.split("/")[root.depth - StoragePath(spark, sample).depth : -1]
+    return {folder.partition("=")[0] for folder in folders if "=" in folder}
+
+
+def _stored_schema(spark: SparkSession, path: str, standard: StructType) -> StructType:
+    if path.endswith(".csv"):
+        return csv_schema(spark, path, standard)
+    if (sample := StoragePath(spark, path).any_parquet_file()) is None:
+        return standard
+    stored = [column for column in spark.read.parquet(sample).schema if column.name != "segment"]
+    return StructType([standard["segment"], *stored])

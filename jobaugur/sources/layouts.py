@@ -2,33 +2,42 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 
-import pandas as pd
-from pyarrow.fs import FileSystem
-from pyarrow.parquet import read_schema
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from jobaugur.errors import SchemaError
 from jobaugur.functions.casts import strict_cast
+from jobaugur.functions.identity import segment_of_file
 from jobaugur.reporting import log
 from jobaugur.settings import DEFAULT_RULES, Rules
+from jobaugur.sources.footers import PARQUET_AT_ANY_DEPTH, footer_of, list_files, open_files
 from jobaugur.sources.schemas import telemetry_schema
-from jobaugur.sources.telemetry import PARQUET_AT_ANY_DEPTH, path_below, read_tree, with_segment
+from jobaugur.sources.telemetry import path_below, read_tree, with_segment
+from jobaugur.workspace import checkpoint
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The files that share one physical schema."""
+    """The files that are named for one segment and share one physical schema.
 
+    Attributes:
+        example: The path of one of them.
+        files: A row for each, with its ``path`` and its ``relative_path``. It is never collected.
+    """
+
+    segment: str
     schema: StructType
-    files: list[str]
+    n_files: int
+    example: str
+    files: DataFrame
 
     def differences(self, declared: StructType) -> dict[str, list[str]]:
         """The ``absent``, ``extra`` and ``retyped`` columns; kinds that do not occur are left out."""
@@ -41,17 +50,21 @@ class Layout:
         return {kind: names for kind, names in found.items() if names}
 
 
-def find_layouts(spark: SparkSession, root: str) -> list[Layout]:
-    """Group the Parquet files under ``root`` by schema.
-
-    Executors read the footers. Only the file names come back, which Spark lists for any scan anyway.
-    """
-    listing = spark.read.format("binaryFile").options(**PARQUET_AT_ANY_DEPTH).load(root)
-    files_by_schema = defaultdict(list)
-    for path, digest in listing.select("path", F.pandas_udf(_schema_digests, "string")("path")).collect():
-        files_by_schema[digest].append(path)
-    groups = sorted(sorted(files) for files in files_by_schema.values())
-    return [Layout(_zoneless(spark.read.parquet(files[0]).schema), files) for files in groups]
+def find_layouts(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> list[Layout]:
+    """Group the Parquet files under ``root``. Executors read the footers, and one row per group comes back."""
+    files = checkpoint(
+        list_files(spark, root).select(
+            "path",
+            path_below(spark, root).alias("relative_path"),
+            segment_of_file(F.col("path"), rules).alias("segment"),
+            F.sha2(F.to_json(footer_of(F.col("path"))), 256).alias("digest"),
+        )
+    )
+    layouts = []
+    for segment, digest, n_files, example in files.groupBy("segment", "digest").agg(F.count("*"), F.min("path")).collect():
+        own = files.where((F.col("segment") == segment) & (F.col("digest") == digest))
+        layouts.append(Layout(segment, _zoneless(spark.read.parquet(example).schema), n_files, example, own))
+    return sorted(layouts, key=lambda layout: layout.example)
 
 
 def require_declared_layout(spark: SparkSession, root: str, declared: StructType) -> None:
@@ -59,7 +72,7 @@ def require_declared_layout(spark: SparkSession, root: str, declared: StructType
     for layout in find_layouts(spark, root):
         problems = {kind: names for kind, names in layout.differences(declared).items() if kind != "extra"}
         if problems:
-            raise SchemaError(f"{len(layout.files)} files such as {layout.files[0]} break the schema: {problems}")
+            raise SchemaError(f"{layout.n_files} files such as {layout.example} break the schema: {problems}")
 
 
 def read_mixed_telemetry(
@@ -71,26 +84,49 @@ def read_mixed_telemetry(
     with a warning. A value that cannot be converted stops the job that reads it.
     """
     declared = telemetry_schema(rules, labeled=labeled)
-    parts = []
-    for layout in find_layouts(spark, root):
+    layouts, parts = find_layouts(spark, root, rules), []
+    n_layouts = Counter(layout.segment for layout in layouts)
+    for layout in layouts:
         if differences := layout.differences(declared):
-            log.warning("%d files such as %s have columns that are %s", len(layout.files), layout.files[0], differences)
-        parts.append(_conformed(spark, root, layout, declared))
+            log.warning("%d files such as %s have columns that are %s", layout.n_files, layout.example, differences)
+        rows = _scan_segment(spark, root, layout, rules) if n_layouts[layout.segment] == 1 else _scan_listed(layout)
+        parts.append(_conformed(rows, layout.schema, declared))
     if not parts:
         return read_tree(spark, root, rules, labeled=labeled)
     return with_segment(reduce(DataFrame.unionByName, parts), rules)
 
 
-def _conformed(spark: SparkSession, root: str, layout: Layout, declared: StructType) -> DataFrame:
-    stored = layout.schema
+def _scan_segment(spark: SparkSession, root: str, layout: Layout, rules: Rules) -> DataFrame:
+    """A layout that has its segment to itself: Spark picks its files by their names."""
+    rows = spark.read.schema(layout.schema).options(**PARQUET_AT_ANY_DEPTH).parquet(root)
+    own = rows.where(segment_of_file(F.col("_metadata.file_name"), rules) == layout.segment)
+    return own.withColumn("_relative_path", path_below(spark, root))
+
+
+def _scan_listed(layout: Layout) -> DataFrame:
+    """A layout whose files only their footers tell apart: each task reads the ones in its part of the list."""
+    schema = StructType(list(layout.schema)).add("_relative_path", "string")
+    arrow_schema = to_arrow_schema(schema)
+
+    def read(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listing in listings:
+            for name, file in zip(listing["relative_path"], open_files(listing["path"].to_pylist()), strict=True):
+                for batch in file.iter_batches(use_threads=False):
+                    named = batch.append_column("_relative_path", pa.repeat(name, len(batch)))
+                    yield named.cast(arrow_schema)
+
+    return layout.files.mapInArrow(read, schema)
+
+
+def _conformed(rows: DataFrame, stored: StructType, declared: StructType) -> DataFrame:
     columns = [
         strict_cast(stored[column.name].dataType, column)
         if column.name in stored.names
         else F.lit(None).cast(column.dataType).alias(column.name)
         for column in declared
     ]
-    source_file = F.col("source_file") if "source_file" in stored.names else path_below(spark, root)
-    return spark.read.schema(stored).parquet(*layout.files).select(*columns, source_file.alias("source_file"))
+    source_file = F.col("source_file" if "source_file" in stored.names else "_relative_path")
+    return rows.select(*columns, source_file.alias("source_file"))
 
 
 def _zoneless(schema: StructType) -> StructType:
@@ -101,16 +137,3 @@ def _zoneless(schema: StructType) -> StructType:
             for column in schema
         ]
     )
-
-
-def _schema_digests(paths: pd.Series) -> pd.Series:
-    """A digest of the column names and types in each file's footer."""
-    storage_at = cache(FileSystem.from_uri)
-
-    def digest(uri: str) -> str:
-        scheme, authority, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(/.*)", uri).groups("")
-        storage, prefix = storage_at(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-        schema = read_schema(prefix.rstrip("/") + path, filesystem=storage)
-        return hashlib.sha256(repr([(column.name, str(column.type)) for column in schema]).encode()).hexdigest()
-
-    return paths.map(digest)

@@ -16,7 +16,7 @@ from jobaugur.sources.files import StoragePath
 MAX_ROWS_PER_FILE = 5_000_000
 
 # What a finished or interrupted write leaves in its folder.
-_OUTPUT_ENTRY = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|_staged|\.spark-staging-.*|\..*\.crc")
+_OUTPUT_ENTRY = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|_staged|_changes|\.spark-staging-.*|\..*\.crc")
 
 
 def write_table(
@@ -95,21 +95,6 @@ class PartitionedTable:
             (stage / "pending.json").write_json(list(partitions))
             self._complete(stage)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None) -> list[str]:
-        """Insert ``rows`` after deleting the stored rows with their keys, or with the keys in ``replacing``.
-
-        Keys must be unique and determine the partition; null equals null. Both inputs are read more than once.
-        Returns the partitions that were rewritten.
-        """
-        outdated = rows if replacing is None else replacing
-        outdated_keys = outdated.select(F.struct(*keys).alias("_key"))
-        partitions = self.partitions_of(outdated)
-        self.update(
-            partitions,
-            lambda stored: stored.join(outdated_keys, F.struct(*keys) == F.col("_key"), "left_anti").unionByName(rows),
-        )
-        return partitions
-
     def recover(self) -> None:
         """Complete an update that was interrupted after its rows had been staged."""
         staging = self._staging()

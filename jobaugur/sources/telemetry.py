@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobaugur.functions.identity import segment_of_file
-from jobaugur.settings import DEFAULT_RULES, Rules
+from jobaugur.settings import DEFAULT_RULES, SIGNALS, Rules
 from jobaugur.sources.files import StoragePath
+from jobaugur.sources.footers import PARQUET_AT_ANY_DEPTH, require_columns
 from jobaugur.sources.schemas import consolidated_schema, telemetry_schema
 
-PARQUET_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+# No feature is built from these, so a file may leave them out. A file without any other declared column is refused.
+OPTIONAL_COLUMNS = ("host_list", "unit", "jobname", "username")
 
 
 def read_telemetry(
@@ -25,6 +27,7 @@ def read_telemetry(
     """Read one file or a nested folder. Its files are either all hourly ones or all consolidated ones."""
     if segment is not None and _has_hourly_files(spark, path, rules, segment):
         return read_tree(spark, path, rules, labeled=labeled, segment=segment)
+    require_columns(spark, path, _needed_columns(rules, labeled))
     rows = spark.read.schema(consolidated_schema(rules, labeled=labeled)).options(**PARQUET_AT_ANY_DEPTH).parquet(path)
     return only_segment(_with_origin(rows, path, rules), segment, rules)
 
@@ -33,6 +36,8 @@ def read_tree(
     spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, *, labeled: bool = True, segment: str | None = None
 ) -> DataFrame:
     """Read hourly files at any depth. Asking for one segment leaves the files of the others unopened."""
+    segments = rules.chosen_segments(segment)
+    require_columns(spark, root, _needed_columns(rules, labeled), lambda name: rules.segment_of(name) in segments)
     rows = spark.read.schema(telemetry_schema(rules, labeled=labeled)).options(**PARQUET_AT_ANY_DEPTH).parquet(root)
     return only_segment(_with_origin(rows, root, rules), segment, rules)
 
@@ -40,7 +45,8 @@ def read_tree(
 def stream_telemetry(
     spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES, *, labeled: bool = True, files_per_batch: int
 ) -> DataFrame:
-    """The streaming form of :func:`read_telemetry`."""
+    """The streaming form of :func:`read_telemetry`. Columns are checked in the files that exist when it starts."""
+    require_columns(spark, path, _needed_columns(rules, labeled))
     rows = stream_files(spark, path, consolidated_schema(rules, labeled=labeled), files_per_batch)
     return _with_origin(rows, path, rules)
 
@@ -74,6 +80,11 @@ def path_below(spark: SparkSession, root: str) -> Column:
     return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
+def _needed_columns(rules: Rules, labeled: bool) -> list[str]:
+    unused = {*OPTIONAL_COLUMNS, *SIGNALS} - set(rules.signals)
+    return [name for name in telemetry_schema(rules, labeled=labeled).names if name not in unused]
+
+
 def _with_origin(rows: DataFrame, root: str, rules: Rules) -> DataFrame:
     """Add ``source_file`` and ``segment``. Where they rest on file metadata alone, Spark can skip whole files."""
     own = ["source_file"] if "source_file" in rows.columns else []

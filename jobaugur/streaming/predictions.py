@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,35 +12,33 @@ from jobaugur.functions.labels import has_kept_state, label
 from jobaugur.operators.joins import Lookup
 from jobaugur.operators.scores import alert_outcomes, is_usable, latest_scores, newest_score
 from jobaugur.settings import DEFAULT_RULES, Rules
-from jobaugur.sources.tables import PartitionedTable, write_table
-from jobaugur.streaming.runner import Feed, id_bucket
+from jobaugur.sources.tables import write_table
+from jobaugur.streaming.runner import Feed
+from jobaugur.workspace import checkpoint
 
-_PREDICTIONS = "model_name string, row_id string, failure_probability double, scored_at timestamp_ntz, bucket int"
-_DAY = ("model_name", "segment", "start_date")
+_PREDICTIONS = "model_name string, row_id string, failure_probability double, scored_at timestamp_ntz, segment string"
+_DAY = ("segment", "start_date")
+_FACT = ("row_id", "is_score", "model_name")
 
 
-def track_predictions(feed: Feed, scores: DataFrame, required: DataFrame) -> DataFrame:
+def track_predictions(feed: Feed, scores: DataFrame, required: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep the table ``predictions`` current, with the latest usable score per model and required id.
 
     Other rows go to ``quarantine`` with a reason. Stored and arriving scores compete under the same rule, so the
     stream needs no state of its own, and order and replays do not matter.
     """
     wanted = Lookup(required.select("row_id", F.lit(True).alias("wanted")).distinct(), ["row_id"])
-    table = PartitionedTable(feed.spark, feed.path("predictions"), StructType.fromDDL(_PREDICTIONS), ("bucket",))
-    bucket = id_bucket(F.col("row_id"))
+    newest = ["scored_at", "failure_probability"]
+    table = feed.table("predictions", StructType.fromDDL(_PREDICTIONS), ["model_name", "row_id"], greatest_wins=newest)
 
     def merge(batch: DataFrame, number: int) -> None:
         reason = F.when(~is_usable(), "unusable").when(F.col("wanted").isNull(), "not_required")
         judged = wanted.attach(batch).withColumn("reason", reason).drop("wanted")
         write_table(judged.where(F.col("reason").isNotNull()), feed.path(f"quarantine/batch={number}"))
-        accepted = judged.where(F.col("reason").isNull()).drop("reason").withColumn("bucket", bucket)
-        table.update(
-            table.partitions_of(accepted),
-            lambda stored: latest_scores(stored.unionByName(accepted)).withColumn("bucket", bucket),
-        )
+        table.upsert(latest_scores(judged.where(F.col("reason").isNull())).withColumn("segment", _partition(rules)))
 
     feed.run_batches(scores, merge)
-    return table.read().drop("bucket")
+    return table.read().drop("segment")
 
 
 def track_outcomes(
@@ -49,19 +47,26 @@ def track_outcomes(
     """Keep the table ``daily`` current: each model's hits, false alarms, misses and quiet jobs per segment and day.
 
     Either side may arrive first and may be revised, which a stream-stream join cannot take back. Both therefore go
-    into one ``ledger`` of current facts. A batch recounts only the ledger buckets that it touches, and the daily
-    figures are the sum of the ``tallies`` of all buckets.
+    into one ``ledger`` of current facts. A batch counts again, and writes, only the days on which its jobs start or
+    used to start.
     """
     facts = _current_facts(scores, readings, rules)
-    ledger = PartitionedTable(feed.spark, feed.path("ledger"), facts.schema, ("bucket",))
-    tally_schema = _tally(ledger.read(), rules, threshold).schema
-    tallies = PartitionedTable(feed.spark, feed.path("tallies"), tally_schema, ("bucket",))
-    daily = PartitionedTable(feed.spark, feed.path("daily"), _daily_sums(tallies.read()).schema, ("segment",))
+    ledger = feed.table("ledger", facts.schema, _FACT)
+
+    def tally(current: DataFrame, outcomes: DataFrame) -> DataFrame:
+        matched = current.where("is_score").join(outcomes.where(F.col("label").isNotNull()), ["row_id", "segment"])
+        return alert_outcomes(matched, ["model_name", *_DAY], threshold)
+
+    daily = feed.table("daily", tally(ledger.read(), _outcomes(ledger.read(), rules)).schema, ["model_name", *_DAY])
 
     def recount(changed: DataFrame, _: int) -> None:
-        buckets = ledger.upsert(changed, ["row_id", "is_score", "model_name"])
-        tallies.update(buckets, lambda _: _tally(ledger.read(buckets), rules, threshold))
-        write_table(_daily_sums(tallies.read()), daily.path, daily.partition_by)
+        before = ledger.read()
+        after = Lookup(changed.select(*_FACT), _FACT).not_matching(before).unionByName(changed)
+        touched = before.join(changed, "row_id", "left_semi").unionByName(changed)
+        days = Lookup(_outcomes(touched, rules).select(*_DAY).distinct(), _DAY)
+        # The ledger changes last: a replayed batch must still find the days that its jobs are leaving.
+        daily.upsert(checkpoint(tally(after, days.matching(_outcomes(after, rules)))), days.matching(daily.read()))
+        ledger.upsert(changed)
 
     feed.run_batches(facts, recount)
     return daily.read()
@@ -81,20 +86,14 @@ def _current_facts(scores: DataFrame, readings: DataFrame, rules: Rules) -> Data
             F.min("exitcode").alias("exitcode"),
             F.min("start_time").alias("start_time"),
         )
-        .withColumn("bucket", id_bucket(F.col("row_id")))
+        .withColumn("segment", _partition(rules))
     )
 
 
-def _tally(ledger: DataFrame, rules: Rules, threshold: float) -> DataFrame:
-    outcomes = ledger.where(~F.col("is_score")).select(
-        "row_id",
-        segment_of_row_id(rules).alias("segment"),
-        F.col("start_time").cast("date").alias("start_date"),
-        label(rules).alias("label"),
-    )
-    matched = ledger.where("is_score").join(outcomes.where(F.col("label").isNotNull()), "row_id")
-    return alert_outcomes(matched, [*_DAY, "bucket"], threshold)
+def _outcomes(facts: DataFrame, rules: Rules) -> DataFrame:
+    start_date = F.col("start_time").cast("date").alias("start_date")
+    return facts.where(~F.col("is_score")).select("row_id", "segment", start_date, label(rules).alias("label"))
 
 
-def _daily_sums(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_DAY).agg(*[F.sum(name).alias(name) for name in tallies.columns if name.startswith("n_")])
+def _partition(rules: Rules) -> Column:
+    return F.coalesce(segment_of_row_id(rules), F.lit("unknown"))

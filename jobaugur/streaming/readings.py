@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobaugur.functions.numbers import finite
-from jobaugur.functions.timestamps import hour_of, month_of
+from jobaugur.functions.timestamps import hour_of
 from jobaugur.operators.keys import start_ranges, with_span
 from jobaugur.reporting import log
 from jobaugur.settings import DEFAULT_RULES, Rules
-from jobaugur.sources.tables import PartitionedTable, write_table
-from jobaugur.streaming.runner import Feed, first_sightings, id_bucket
+from jobaugur.streaming.runner import Feed, first_sightings
 
 
 def ingest(feed: Feed, readings: DataFrame) -> DataFrame:
@@ -44,40 +43,30 @@ def track_hours(feed: Feed, readings: DataFrame) -> DataFrame:
             (F.count("time") - F.count("cpu")).alias("n_cpu_missing"),
             F.avg("cpu").alias("mean_cpu"),
         )
-        .withColumn("month", month_of(F.col("hour_start")))
     )
-    table = PartitionedTable(feed.spark, feed.path("hours"), hours.schema, ("segment", "month"))
-    feed.run_batches(hours, lambda changed, _: table.upsert(changed, hour))
-    return table.read().drop("month")
+    table = feed.table("hours", hours.schema, hour)
+    feed.run_batches(hours, lambda changed, _: table.upsert(changed))
+    return table.read()
 
 
 def alert_on_key_reuse(feed: Feed, readings: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Keep the table ``alerts`` current: the streamed keys whose starts, with those in ``history``, lie too far apart.
+    """Keep the table ``alerts`` current: the keys of ``readings`` whose starts, with those in ``history``, lie far apart.
 
-    The history is reduced to one row per key when the job starts, and a batch reads only the buckets of its own keys.
+    The history is a stream too. It is read once into the state, so a later batch costs only what its own keys cost.
     """
-    key = ["segment", "jid"]
-
-    def ranges(rows: DataFrame) -> DataFrame:
-        return start_ranges(rows.dropna(subset=["jid", "start_time"])).withColumn("bucket", id_bucket(F.col("jid")))
-
-    def alerts_among(changed: DataFrame, known: DataFrame) -> DataFrame:
-        earlier = known.select(*key, F.col("min_start").alias("known_min"), F.col("max_start").alias("known_max"))
-        widened = changed.join(earlier, key, "left").select(
-            *key,
-            F.least("min_start", "known_min").alias("min_start"),
-            F.greatest("max_start", "known_max").alias("max_start"),
-            "bucket",
-        )
-        return with_span(widened, rules).where("suspicious").drop("suspicious")
+    columns = ["segment", "jid", "start_time"]
+    starts = readings.select(*columns, F.lit(True).alias("is_live")).union(history.select(*columns, F.lit(False)))
+    ranges = start_ranges(starts.dropna(), F.max("is_live").alias("is_live"))
+
+    def alerts_among(keys: DataFrame) -> DataFrame:
+        return with_span(keys, rules).where("suspicious AND is_live").drop("suspicious", "is_live")
 
-    stored = write_table(ranges(history).hint("rebalance", "bucket"), feed.path("history"), ["bucket"])
-    known_keys = PartitionedTable(feed.spark, feed.path("history"), stored.schema, ("bucket",))
-    alerts = PartitionedTable(feed.spark, feed.path("alerts"), alerts_among(stored, stored).schema, ("bucket",))
+    table = feed.table("alerts", alerts_among(ranges).schema, ["segment", "jid"])
 
     def raise_alerts(changed: DataFrame, number: int) -> None:
-        if alerts.upsert(alerts_among(changed, known_keys.read(known_keys.partitions_of(changed))), key):
-            log.warning("batch %d holds job ids that look reused; see %s", number, alerts.path)
+        if not (alerts := alerts_among(changed)).isEmpty():
+            table.upsert(alerts)
+            log.warning("batch %d holds job ids that look reused; see %s", number, table.path)
 
-    feed.run_batches(ranges(readings), raise_alerts)
-    return alerts.read().drop("bucket")
+    feed.run_batches(ranges, raise_alerts)
+    return table.read()

@@ -1,4 +1,4 @@
-"""What all streams share: where they keep their files, how they are triggered, and how their tables are divided."""
+"""What all streams share: where they keep their files, how they are triggered, and how their tables are updated."""
 
 from __future__ import annotations
 
@@ -8,18 +8,16 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from jobaugur.settings import DEFAULT_RULES, Rules
+from jobaugur.sources.changes import KeyedTable
+from jobaugur.sources.footers import require_columns
 from jobaugur.sources.schemas import SCORES
 from jobaugur.sources.telemetry import stream_files, stream_telemetry
 
-# Changing either of these moves keys between buckets, so existing tables would have to be rebuilt.
-ID_BUCKETS = 1_024
-ID_CHARACTERS_PER_BLOCK = 4
-
 # State is never dropped, so it is kept on disk instead of on the heap, unless the session says otherwise.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,12 +52,19 @@ class Feed:
 
     def scores(self, path: str) -> DataFrame:
         """The handed-in scores under ``path`` as a stream."""
+        require_columns(self.spark, path, SCORES.names)
         return stream_files(self.spark, path, SCORES, self.files_per_batch)
 
     def path(self, name: str) -> str:
         """The location of one of the job's tables."""
         return f"{self.folder}/{name}"
 
+    def table(self, name: str, schema: StructType, keys: Sequence[str], greatest_wins: Sequence[str] = ()) -> KeyedTable:
+        """One of the job's tables, divided by ``segment``. A batch writes only its own rows to it."""
+        table = KeyedTable(self.spark, self.path(name), schema, tuple(keys), greatest_wins=tuple(greatest_wins))
+        table.recover()
+        return table
+
     def run(self, writer: DataStreamWriter) -> None:
         """Run a stream until it has caught up or, with an interval, until it is stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -85,16 +90,6 @@ class Feed:
         self.run(changes.writeStream.outputMode("update").foreachBatch(apply_cached))
 
 
-def id_bucket(identifier: Column) -> Column:
-    """The table partition of a job.
-
-    Schedulers number jobs in sequence, so ids that differ only in their last characters run at about the same time.
-    Keeping those together means that a batch rewrites few partitions. Any other ids are simply hashed.
-    """
-    block = F.substring(identifier, 1, F.length(identifier) - ID_CHARACTERS_PER_BLOCK)
-    return F.pmod(F.hash(block), F.lit(ID_BUCKETS))
-
-
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each combination of ``columns`` once, when it first arrives. Counting these is an exact distinct count.
 

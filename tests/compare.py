@@ -8,6 +8,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 DUCKDB_TYPES = {
@@ -49,6 +50,16 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert not differences, f"row {found[:4]} differs (column, actual, expected): {differences}"
 
 
+def files_in(folder: str | Path) -> set[Path]:
+    """All Parquet files below a folder, hidden subfolders included."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    """The rows that these files hold together."""
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def _same(actual: Any, expected: Any) -> bool:
     if isinstance(actual, float) and isinstance(expected, float | int):
         both_nan = math.isnan(actual) and math.isnan(expected)

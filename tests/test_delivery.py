@@ -43,6 +43,31 @@ def test_assembly_writes_only_fully_covered_models(spark, two_models, tmp_path,
     assert "1 models leave required ids without a probability" in caplog.text
 
 
+def test_the_report_lists_every_model(spark, tmp_path):
+    scores = [score("S_1", 0.5, model=f"model {number}") for number in range(60)]
+    folder = write_folder(tmp_path / "data", required_ids=[("S_1",), ("C_1",)], draft_scores=scores)
+    delivery.prediction_assembly(spark, folder, workdir=str(tmp_path))
+    report = spark.read.parquet(str(tmp_path / "model_predictions_report")).collect()
+    assert len(report) == 120
+    assert sorted(report) == sorted(delivery.prediction_source_counts(spark, folder).collect())
+
+
+def test_only_incomplete_models_are_held_against_the_ids_that_one_of_them_lacks(spark, monkeypatch):
+    given = {"whole": range(100), "short": range(98), "other": range(1, 100)}
+    scores = frame(spark, [score(f"S_{job}", 0.5, model=name) for name in given for job in given[name]], schemas.SCORES)
+    required = frame(spark, [(f"S_{job}",) for job in range(100)], schemas.REQUIRED_IDS)
+    expected_rows, products = assembly._expected_rows, []
+
+    def recording(*inputs):
+        products.append(expected_rows(*inputs))
+        return products[-1]
+
+    monkeypatch.setattr(assembly, "_expected_rows", recording)
+    gaps = assembly.coverage_gaps(scores, required, assembly.coverage(scores, required))
+    assert sorted(row[:2] for row in gaps.collect()) == [("other", "S_0"), ("short", "S_98"), ("short", "S_99")]
+    assert [product.count() for product in products] == [6]
+
+
 def test_the_strict_gate_fails_after_listing_the_gaps(spark, two_models, tmp_path):
     with pytest.raises(CoverageError, match="partial"):
         delivery.prediction_coverage_gate(spark, two_models, strict=True, workdir=str(tmp_path))

@@ -8,7 +8,6 @@ from datetime import datetime, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from jobaugur.errors import LeakageError
 from jobaugur.operators import features, history, signals
@@ -80,7 +79,7 @@ def test_states_without_a_label_are_only_scored(spark):
 def test_a_banned_column_stops_the_build(spark):
     readings = telemetry(spark, [reading()])
     with pytest.raises(LeakageError, match="end_time"):
-        features.labeled_features(readings, extra={"end_time": F.min("end_time")})
+        features.labeled_features(readings, smallest=["end_time"])
     with pytest.raises(LeakageError, match="ncores"):
         features.scoring_features(readings, Rules(banned_columns=("NCORES",)))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobaugur.errors import SettingsError
 from jobaugur.operators import joins
+from jobaugur.operators.features import labeled_features, window_sweep_features
 from jobaugur.operators.joins import Lookup
 from jobaugur.operators.ordered import accumulate, group_sum, in_blocks, running_max, running_sum
 from jobaugur.plans import delivery, evaluation, features, features_sql, studies
@@ -92,9 +93,12 @@ def test_dropping_late_readings_before_the_runtime_join_changes_nothing(spark, h
     assert_matches_sql(jobs, hostile_tables, features_sql.TYPICAL_RUNTIME_WINDOW_FEATURES)
 
 
-def test_features_take_three_shuffles_and_only_the_columns_they_need(spark, tables, plan_of):
-    plan = plan_of(Dataset(spark, tables).labeled_jobs(signals=True))
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3
+@pytest.mark.parametrize("build", [labeled_features, window_sweep_features])
+def test_features_take_one_scan_three_shuffles_and_only_the_columns_they_need(spark, tables, plan_of, build):
+    plan = plan_of(build(Dataset(spark, tables).telemetry))
+    steps = [step for step in re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE) if step not in ("Filter", "Project")]
+    assert steps[:4] == ["Scan", "HashAggregate", "Exchange", "HashAggregate"]
+    assert (steps.count("Scan"), steps.count("Exchange"), steps.count("SortAggregate")) == (1, 3, 0)
     assert "Not(EqualTo(exitcode,CANCELLED))" in plan
     assert not re.search("Python|collect_|host_list|jobname|end_time", plan)
 
@@ -108,6 +112,12 @@ def test_daily_top_lists_are_cut_before_the_shuffle(spark, tables, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(delivery.top_risk_jobs(spark, tables)))
 
 
+def test_source_counts_never_pair_models_with_ids(spark, tables, plan_of):
+    plan = plan_of(delivery.prediction_source_counts(spark, tables))
+    assert re.findall(r"^Left keys \[\d+\]: \[(\w+)", plan, re.MULTILINE) == ["row_id"]
+    assert not re.search("Cartesian|NestedLoop", plan)
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from pathlib import Path
 from queue import Queue
 
@@ -13,8 +14,8 @@ import pytest
 from jobaugur.plans import live
 from jobaugur.sources import schemas
 from jobaugur.streaming.runner import STATE_STORE_DEFAULTS, Feed
-from tests.builders import reading, score, write_file, write_folder
-from tests.compare import assert_matches_sql
+from tests.builders import TABLE_SCHEMAS, reading, score, write_file, write_folder
+from tests.compare import assert_matches_sql, files_in, rows_in
 from tests.test_jobs_match_sql import STATEMENTS
 
 STREAMED_TABLES = {
@@ -55,6 +56,26 @@ def test_a_replayed_batch_and_later_files_give_the_batch_result(spark, hostile_t
     assert_matches_sql(job(spark, str(arrived), workdir=workdir), hostile_tables, STATEMENTS[job])
 
 
+@pytest.mark.parametrize("job", list(STREAMED_TABLES)[1:], ids=lambda job: job.__name__)
+def test_a_small_batch_writes_few_rows_however_large_the_table_is(spark, tmp_path, job):
+    def tables(jobs: range, shift: timedelta) -> dict[str, list[dict]]:
+        starts = {str(job): datetime(2014, 1, 1) + timedelta(days=job) + shift for job in jobs}
+        return {
+            "telemetry": [reading(jid=jid, start=start) for jid, start in starts.items()],
+            "scoring_telemetry": [reading(jid=jid, start=start + timedelta(days=9)) for jid, start in starts.items()],
+            **dict.fromkeys(["draft_scores", "backtest_scores"], [score(f"S_{jid}", 0.5, 2 - shift.days) for jid in starts]),
+        }
+
+    required = [(f"S_{job}",) for job in range(1_000)]
+    folder, state = write_folder(tmp_path / "data", required_ids=required, **tables(range(1_000), timedelta())), tmp_path / "state"
+    job(spark, folder, workdir=str(state))
+    earlier = files_in(state)
+    for name, rows in tables(range(3), timedelta(days=-1)).items():
+        write_file(Path(folder, f"{name}.parquet", "later", "0.parquet"), rows, TABLE_SCHEMAS[name])
+    assert_matches_sql(job(spark, folder, workdir=str(state)), folder, STATEMENTS[job])
+    assert earlier < files_in(state) and rows_in(files_in(state) - earlier) <= 12
+
+
 def test_hourly_files_are_ingested_once_however_old_they_are(spark, tmp_path):
     def ingested() -> dict[str, int]:
         files = live.stream_ingest(spark, str(tmp_path), workdir=str(tmp_path / "state"))
