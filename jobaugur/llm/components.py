@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from jobaugur.workspace import checkpoint
 
+_EDGES_PER_TASK = 2_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node that is not itself that smallest one.
@@ -17,8 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pointers = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
     pointers = checkpoint(pointers.where(F.col("node") != F.col("root")).distinct())
+    # A graph is far smaller than the corpus that the session's number of partitions is meant for.
+    n_tasks = max(edges.sparkSession.sparkContext.defaultParallelism, pointers.count() // _EDGES_PER_TASK)
+    pointers = pointers.coalesce(n_tasks)
     while True:
-        lowest = checkpoint(pointers.groupBy("node").agg(F.min("root").alias("lowest")))
+        lowest = checkpoint(pointers.groupBy("node").agg(F.min("root").alias("lowest")).coalesce(n_tasks))
         is_rival = F.col("root") != F.col("lowest")
         hooked = pointers.join(lowest, "node").select(
             F.when(is_rival, F.col("root")).otherwise(F.col("node")).alias("node"),
@@ -30,6 +35,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.coalesce("lowest", "root").alias("root"),
             (F.col("moved") | F.col("lowest").isNotNull()).alias("moved"),
         )
-        pointers = checkpoint(jumped.groupBy("node", "root").agg(F.max("moved").alias("moved")))
+        pointers = checkpoint(jumped.groupBy("node", "root").agg(F.max("moved").alias("moved")).coalesce(n_tasks))
         if pointers.where("moved").isEmpty():
             return pointers.drop("moved")

@@ -62,7 +62,7 @@ def sketch(texts: pa.Array, similarity: Similarity) -> tuple[list[int], list[byt
     multipliers = np.random.default_rng(similarity.seed).integers(0, 1 << 32, similarity.hashes, np.uint32) | 1
     minima = np.full((len(texts), similarity.hashes), 0xFFFFFFFF, np.uint32)
     sizes, digests = [], []
-    for smallest, shingles in zip(minima, _hashed_sets(texts, similarity.shingle_words), strict=True):
+    for smallest, shingles in zip(minima, hashed_sets(texts, similarity.shingle_words), strict=True):
         sizes.append(len(shingles))
         digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
         short = shingles.astype(np.uint32)
@@ -78,6 +78,18 @@ def sketch(texts: pa.Array, similarity: Similarity) -> tuple[list[int], list[byt
     return sizes, digests, [row.tobytes() for row in minima.astype(np.uint8)], bands
 
 
+def hashed_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """Each text's shingles as sorted, distinct 64-bit hashes."""
+    words = split_words(texts, WORD_BYTE)
+    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    columns, bounds = _shingle_columns(words, word_hashes[words.codes], shingle_words)
+    hashes = np.zeros(bounds[-1], np.uint64)
+    for column in columns:
+        hashes = _mixed(hashes ^ column)
+    return (_distinct(hashes[start:end]) for start, end in pairwise(bounds))
+
+
 def exact_sets(texts: pa.Array, shingle_words: int) -> tuple[list[np.ndarray], int]:
     """Each text's shingles as numbers that are equal only for equal words, and how many numbers are in use."""
     words = split_words(texts, WORD_BYTE)
@@ -124,18 +136,6 @@ def link_posterior(compared: int, percent: int) -> np.ndarray:
     return likelihood[:, similarity >= percent / 100].sum(axis=1) / likelihood.sum(axis=1)
 
 
-def _hashed_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
-    """Each text's shingles as sorted, distinct 64-bit hashes."""
-    words = split_words(texts, WORD_BYTE)
-    spellings = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    columns, bounds = _shingle_columns(words, word_hashes[words.codes], shingle_words)
-    hashes = np.zeros(bounds[-1], np.uint64)
-    for column in columns:
-        hashes = _mixed(hashes ^ column)
-    return (_distinct(hashes[start:end]) for start, end in pairwise(bounds))
-
-
 def _shingle_columns(words: Words, values: np.ndarray, width: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The values of the first, second, ... word of all shingles, 0 past a text's end, and each text's bounds."""
     n_words = np.diff(words.bounds)

@@ -6,8 +6,11 @@
 3. A cell is cut into *tiles* of bounded size. In a tile, candidates are pruned by the Bayesian test and the survivors
    are verified on their full sets. A tile emits only the links that join two groups: fewer than it has documents.
 4. In the first pass each document sits in one tile per cell, beside the cell's smallest member. That settles small
-   cells, and joins the bulk of a large one in linear time. The second pass holds the documents left outside that bulk
-   against the whole cell. So no candidate is skipped unless its two documents are already connected.
+   cells, and joins the bulk of a large one in linear time.
+5. In large cells, documents that share too few shingles with all other groups together can gain no further link. They
+   are ruled out by counting, which settles the cells that a common passage creates.
+6. The second pass holds the documents still left outside a cell's bulk against the rest of the cell. So a candidate is
+   skipped only if its two documents are already connected or provably too different.
 """
 
 from __future__ import annotations
@@ -19,10 +22,9 @@ from pyspark.sql import functions as F
 
 from jobaugur.llm.batches import annotate, bounds_of, unused_name, utf8_bytes, whole_text
 from jobaugur.llm.components import connected_components
-from jobaugur.llm.minhash import SequentialTest, Similarity, exact_sets, sketch
+from jobaugur.llm.minhash import SequentialTest, Similarity, exact_sets, hashed_sets, sketch
 from jobaugur.llm.storage import stored
 from jobaugur.operators.joins import Lookup
-from jobaugur.workspace import checkpoint
 
 DEFAULT_SIMILARITY = Similarity()
 SLICE_DOCUMENTS = 128
@@ -98,18 +100,19 @@ def _linked_roots(sketches: DataFrame, texts: DataFrame, similarity: Similarity,
     roots = Lookup(connected_components(_links(_first_tiles(members, large_cells), contents, similarity)), ["node"])
     if large_cells.table.isEmpty():
         return roots
-    tiles = _second_tiles(roots.attach(large_cells.matching(members), ["doc_id"]), slice_documents)
+    grouped = roots.attach(large_cells.matching(members), ["doc_id"]).withColumn("group", F.coalesce("root", "doc_id"))
+    tiles = _second_tiles(_able_to_link(stored(grouped), contents, similarity), slice_documents)
     return Lookup(connected_components(roots.table.unionByName(_links(tiles, contents, similarity))), ["node"])
 
 
 def _cell_members(sketches: DataFrame) -> DataFrame:
-    """``cell``, ``doc_id``, ``weight`` and ``bands``: a bit for each band that it shares with the cell's smallest id."""
+    """``cell``, ``doc_id``, ``weight`` and ``bands``: a bit per band shared with the cell's smallest id."""
     rows = sketches.select("doc_id", "weight", F.posexplode("bands").alias("band", "bucket"))
     buckets = rows.groupBy("bucket").agg(F.min("doc_id").alias("cell"), F.max("doc_id").alias("last"))
     shared = Lookup(buckets.where(F.col("cell") < F.col("last")).drop("last"), ["bucket"])
     bit = F.expr(f"shiftleft(1L, band % {_MASK_BITS})")
     in_cells = shared.attach(rows).dropna(subset="cell")
-    return checkpoint(in_cells.groupBy("cell", "doc_id", "weight").agg(F.bit_or(bit).alias("bands")))
+    return stored(in_cells.groupBy("cell", "doc_id", "weight").agg(F.bit_or(bit).alias("bands")))
 
 
 def _first_tiles(members: DataFrame, large_cells: Lookup) -> DataFrame:
@@ -120,9 +123,31 @@ def _first_tiles(members: DataFrame, large_cells: Lookup) -> DataFrame:
     return sliced.withColumns({"partner": F.col("slice"), "group": F.col("doc_id")})
 
 
-def _second_tiles(members: DataFrame, slice_documents: int) -> DataFrame:
+def _able_to_link(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that have enough shingles in common with other groups to be linked with one of them.
+
+    A link needs ``(100 + percent) * common >= percent * (size + other size)``. No document has more in common with one
+    partner than with all other groups together, and no partner is smaller than the cell's smallest.
+    """
+
+    def hashed(texts: pa.Array) -> list:
+        return [[own.view(np.int64) for own in hashed_sets(texts, similarity.shingle_words)]]
+
+    texts = members.select("doc_id", "group").distinct().join(contents, "doc_id")
+    sets = stored(annotate(texts, F.col("text"), hashed, "shingles array<long>").select("doc_id", "group", "shingles"))
+    shingles = sets.select("doc_id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
+    shared = Lookup(spread.where("is_shared").select("shingle"), ["shingle"]).matching(shingles)
+    overlaps = shared.groupBy("doc_id", F.col("size").cast("long").alias("size")).agg(F.count("*").alias("common"))
+
+    common, size, percent = F.col("common"), F.col("size"), similarity.percent
+    hopeful = stored(members.join(overlaps.where(100 * common >= percent * size), "doc_id"))
+    smallest = Lookup(hopeful.groupBy("cell").agg(F.min("size").alias("smallest")), ["cell"])
+    return smallest.attach(hopeful).where((100 + percent) * common >= percent * (size + F.col("smallest")))
+
+
+def _second_tiles(grouped: DataFrame, slice_documents: int) -> DataFrame:
     """Each slice of the documents outside a cell's largest group meets every slice of that cell."""
-    grouped = checkpoint(members.withColumn("group", F.coalesce("root", "doc_id")))
     totals = (
         grouped.groupBy("cell", "group")
         .agg(F.sum("weight").alias("weight"))
@@ -190,7 +215,7 @@ def _n_slices(weight: Column, slice_documents: int) -> Column:
 
 
 def _slice_among(n_slices: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), n_slices).cast("int")
+    return F.pmod(F.xxhash64("cell", "doc_id"), n_slices).cast("int")
 
 
 def _below(n: Column) -> Column:

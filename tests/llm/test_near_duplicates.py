@@ -112,6 +112,20 @@ def test_groups_equal_brute_force_and_tiles_stay_small(spark, monkeypatch, slice
     assert sorted(found) == [(doc, len(sets[doc]), root, doc == root, 1) for doc, root in enumerate(roots)]
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_pairwise(spark, monkeypatch):
+    texts = [f"{prose(100, 0)} {prose(20, seed)}" for seed in range(1, 601)]
+    links_of, placed = near_duplicates._links, []
+
+    def counting_rows(tiles, *others):
+        placed.append(tiles.count())
+        return links_of(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_rows)
+    found = near_duplicate_groups(documents(spark, texts), slice_documents=32)
+    assert found.where("kept").count() == len(texts)
+    assert placed[0] > len(texts) and placed[1] == 0
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long_text = prose(100_000, 4)
     kept = [(1, long_text), (3, "twice"), (5, None), (6, None), (7, ""), (8, long_text[:300_000]), (None, "twice")]
