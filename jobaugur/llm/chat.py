@@ -50,7 +50,8 @@ def format_conversations(
         results = []
         for conversation in batch.to_pylist():
             text, parsed = template.render([Turn(row["role"], row["text"]) for row in conversation])
-            results.append((len(parsed), text, [(start, end) for turn, start, end in parsed if turn.role in loss_roles]))
+            loss_spans = [(start, end) for turn, start, end in parsed if turn.role in loss_roles]
+            results.append((len(parsed), text, loss_spans))
         return list(zip(*results, strict=True))
 
     columns = "n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
@@ -66,9 +67,9 @@ def parse_conversations(formatted: DataFrame, template: ChatTemplate = DEFAULT_T
     def parse(batch: pa.Array) -> list:
         turns, loss_texts = [], []
         for row in batch.to_pylist():
-            text = row["text"]
+            text, spans = row["text"], row["loss_spans"] or []
             turns.append([each.turn for each in template.parse(text)])
-            loss_texts.append([template.unescape(text[span["start"] : span["end"]]) for span in row["loss_spans"] or []])
+            loss_texts.append([template.unescape(text[span["start"] : span["end"]]) for span in spans])
         return [turns, loss_texts]
 
     columns = "turns array<struct<role: string, text: string>>, loss_texts array<string>"

@@ -98,7 +98,7 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         F.col("node.first").alias("first"),
         F.posexplode("node.paragraphs").alias("offset", "leaf"),
     ).withColumns({"position": F.col("first") + F.col("offset"), "node": F.col("leaf")})
-    edits = _unpaired(paragraphs).select("doc_id", "change", "section", F.col("position").alias("paragraph"), "node.n_chars")
+    edits = _unpaired(paragraphs).selectExpr("doc_id", "change", "section", "position AS paragraph", "node.n_chars")
     return changed.select("doc_id").join(edits, "doc_id", "left").fillna({"change": "reordered"})
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -19,31 +20,48 @@ _NEWTON_STEPS = 50
 _RIDGE = 1e-2
 
 
+class Sample(NamedTuple):
+    """Sampled ``rows`` with their ``label`` and ``rank`` (from 1, in hash order), and each label's rows in all."""
+
+    rows: DataFrame
+    counts: dict[Any, int]
+
+
 def is_held_out(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text leaves the remainder ``fold``. A null id is in no fold."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def sample_per_label(labelled: DataFrame, size: int, max_chars: int) -> tuple[DataFrame, dict[Any, int]]:
-    """At most ``size`` distinct texts for each ``label``, and the number of rows that each label has in all.
+def excerpt(text: Column, max_chars: int) -> Column:
+    """For bounding the bytes of a training sample: ``max_chars`` characters from a place that the text's hash picks."""
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - max_chars + 1, F.lit(1))) + 1
+    return F.make_valid_utf8(F.substring(text, start.cast("int"), max_chars))
+
 
-    The sample has the columns ``label``, ``rank`` (from 1, in hash order) and ``text``. It depends on the texts alone,
-    not on their order or partitioning. To bound its bytes, a longer text gives an excerpt of ``max_chars`` characters
-    from a place that its hash chooses. Rows without a label or a text are left out.
+def sample_per_label(rows: DataFrame, size: int, shorten: Callable[[Column], Column] = lambda value: value) -> Sample:
+    """At most ``size`` distinct values of the column ``value`` for each ``label``, each passed through ``shorten``.
+
+    The sample depends on the values alone, not on their order or partitioning. Rows with a null are left out.
     """
-    rows = labelled.select("label", "text").dropna()
-    counts = dict(rows.groupBy("label").count().take(MAX_LABELS + 1))
-    if len(counts) > MAX_LABELS:
+    draw = F.pmod(F.xxhash64("value", "label"), F.lit(_HASH_RANGE))
+    drawn = rows.select("label", "value").dropna().withColumn("draw", draw)
+    totals = drawn.groupBy("label").agg(F.count("*"), F.approx_count_distinct("draw")).take(MAX_LABELS + 1)
+    if len(totals) > MAX_LABELS:
         raise SettingsError(f"a classifier takes at most {MAX_LABELS} labels")
-    limits = {label: min(_HASH_RANGE, _HASH_RANGE * _OVERSAMPLING * size // n) for label, n in counts.items()}
-    limit = F.create_map(*map(F.lit, chain(*limits.items())))[F.col("label")] if limits else F.lit(0)
-
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(_HASH_RANGE))).where(F.col("draw") < limit)
-    start = F.col("draw") % F.greatest(F.length("text") - max_chars + 1, F.lit(1)) + 1
-    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), max_chars))
-    distinct = drawn.withColumn("text", excerpt).distinct()
-    ranked = distinct.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw", "text")))
-    return ranked.where(F.col("rank") <= size).select("label", "rank", "text"), counts
+    limits = [(label, min(_HASH_RANGE, _HASH_RANGE * _OVERSAMPLING * size // n)) for label, _, n in totals]
+    limit = F.create_map(*map(F.lit, chain(*limits)))[F.col("label")] if limits else F.lit(0)
+
+    few = drawn.where(F.col("draw") < limit).withColumn("value", shorten(F.col("value"))).distinct()
+    ranked = few.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw", "value")))
+    chosen = ranked.where(F.col("rank") <= size).select("label", "rank", "value")
+    return Sample(chosen, {label: count for label, count, _ in totals})
+
+
+def sample_texts(labelled: DataFrame, size: int, max_chars: int) -> Sample:
+    """:func:`sample_per_label` for the column ``text``, with an :func:`excerpt` of each longer one."""
+    texts = labelled.select("label", F.col("text").alias("value"))
+    rows, counts = sample_per_label(texts, size, lambda text: excerpt(text, max_chars))
+    return Sample(rows.withColumnRenamed("value", "text"), counts)
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:

@@ -104,8 +104,8 @@ def audit_replicas(primary: FixityTrees, replica: FixityTrees) -> DataFrame:
 
     Records are paired by file and id, or by offset where they have no id. Those that share an id are paired in order.
     ``finding`` is ``altered``, ``missing`` from the replica, ``unexpected`` in it, or intact but ``moved`` by damage
-    before it. The other columns are ``file``, ``record_id``, ``uri``, and each side's ``offset``, ``length``, ``sha256``
-    and ``is_readable``, null on a side that lacks the record. An empty or absent file lacks all its records.
+    before it. The other columns are ``file``, ``record_id``, ``uri``, and each side's ``offset``, ``length``,
+    ``sha256`` and ``is_readable``, null on a side that lacks the record. An empty or absent file lacks all its records.
     """
     leaves = mismatching_nodes(primary, replica)[0]
     ours, theirs = (_below(leaves, trees.records(), primary.shape.node_at(0)) for trees in (primary, replica))
@@ -139,4 +139,5 @@ def _departures(records: DataFrame, others: DataFrame, side: str) -> DataFrame:
     identity = F.coalesce("record_id", F.col("offset").cast("string"))
     occurrence = F.row_number().over(Window.partitionBy("file", identity).orderBy("offset"))
     departing = records.join(others, ["file", "offset", "sha256"], "left_anti")
-    return departing.select("file", identity.alias("identity"), occurrence.alias("occurrence"), F.struct("*").alias(side))
+    keys = identity.alias("identity"), occurrence.alias("occurrence")
+    return departing.select("file", *keys, F.struct("*").alias(side))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobaugur.llm.batches import annotate, per_worker, utf8_bytes, whole_text
-from jobaugur.llm.fitting import fit_calibration, sample_per_label
+from jobaugur.llm.fitting import fit_calibration, sample_texts
 
 UNDETERMINED = "und"
 
@@ -43,6 +43,7 @@ _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 # Bytes of letters stand for themselves, and all other ASCII bytes for a gap between words.
 _LETTER_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0 for byte in range(256))
 _TEXTS_AT_ONCE = 128
+_BYTES_AT_ONCE = 1 << 19
 _SHORT_EXCERPT_WORDS = 12
 _EPOCHS = 15
 _CALIBRATION_FOLDS = 5
@@ -105,7 +106,7 @@ def fit_language_model(
     """
     spark = docs.sparkSession
     labelled = docs.where(F.col("text").rlike(r"\p{L}")).select(F.col("lang").alias("label"), "text")
-    sample, counts = sample_per_label(labelled, texts_per_side, max_chars)
+    sample, counts = sample_texts(labelled, texts_per_side, max_chars)
     family_of = {language: family for family, languages in families.items() for language in languages}
     members = defaultdict(list)
     for language in sorted(counts):
@@ -152,12 +153,15 @@ def ngram_features(texts: pa.Array) -> np.ndarray:
     padded = pc.utf8_replace_slice(pc.utf8_lower(texts), 0, 0, " " * (len(_MULTIPLIERS) - 1))
     data, bounds = utf8_bytes(padded)
     letters = np.frombuffer(data.tobytes().translate(_LETTER_BYTES) + bytes(len(_MULTIPLIERS)), np.uint8)
-    row_starts = np.repeat(np.arange(len(texts)) * _FEATURES, np.diff(bounds))
-    counts, ngrams = np.zeros(len(texts) * _FEATURES, np.int64), np.zeros(len(data), np.uint32)
-    for shift, multiplier in enumerate(_MULTIPLIERS):
-        ngrams = ngrams << 8 | letters[shift : shift + len(data)]
-        slots = ngrams * np.uint32(multiplier) >> (32 - _FEATURE_BITS)
-        counts += np.bincount(row_starts + slots, minlength=len(counts))
+    counts = np.zeros(len(texts) * _FEATURES, np.int64)
+    for start in range(0, len(data), _BYTES_AT_ONCE):
+        end = min(start + _BYTES_AT_ONCE, len(data))
+        row_starts = np.repeat(np.arange(len(texts)) * _FEATURES, np.diff(bounds.clip(start, end)))
+        ngrams = np.zeros(end - start, np.uint32)
+        for shift, multiplier in enumerate(_MULTIPLIERS):
+            ngrams = ngrams << 8 | letters[start + shift : end + shift]
+            slots = ngrams * np.uint32(multiplier) >> (32 - _FEATURE_BITS)
+            counts += np.bincount(row_starts + slots, minlength=len(counts))
 
     # N-grams of gaps alone hash to slot 0, and say nothing about the language.
     features = counts.reshape(-1, _FEATURES).astype(np.float32)

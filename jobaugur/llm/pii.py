@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobaugur.llm.batches import annotate, whole_text
-from jobaugur.llm.fitting import sample_per_label
+from jobaugur.llm.fitting import sample_texts
 from jobaugur.llm.pii_examples import plant_examples
 from jobaugur.llm.pii_rules import KINDS, Span, in_text_order, is_plausible, rule_spans
 from jobaugur.llm.tagger import OUTSIDE, PADDING, Weights, character_codes, tag_texts
@@ -31,7 +31,7 @@ def planted_spans(docs: DataFrame, n_texts: int = 2_000, max_chars: int = 600) -
 
     What the patterns find in each excerpt is labelled, and made-up values in many spellings are set into it.
     """
-    sample, _ = sample_per_label(docs.select(F.lit(0).alias("label"), "text"), n_texts, max_chars)
+    sample, _ = sample_texts(docs.select(F.lit(0).alias("label"), "text"), n_texts, max_chars)
 
     def plant(texts: pa.Array) -> list:
         planted = (plant_examples(text, xxhash.xxh3_64_intdigest(text.encode())) for text in texts.to_pylist())

@@ -87,7 +87,8 @@ def made_up_value(kind: str | None, rng: Random, names: list[str]) -> str:
         return _filled(rng.choice(_PHONE_LAYOUTS), rng)
     name, other = rng.choices(names, k=2)
     digest = "".join(rng.choices(string.hexdigits[:16], k=rng.choice((8, 32, 40))))
-    harmless = (f"@{name}", f"{name}.{rng.choice(_TOP_LEVEL_DOMAINS)}", f"{name}.{other}", f"[{name}]", f"({name})", digest)
+    site = f"{name}.{rng.choice(_TOP_LEVEL_DOMAINS)}"
+    harmless = (f"@{name}", site, f"{name}.{other}", f"[{name}]", f"({name})", digest)
     return rng.choice(harmless) if rng.random() < 0.4 else _filled(rng.choice(_LOOK_ALIKE_LAYOUTS), rng)
 
 

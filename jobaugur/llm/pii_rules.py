@@ -20,7 +20,9 @@ _DIGIT = re.compile(r"[0-9]")
 _SPELLED_EMAIL = re.compile(
     r"[\w.%+-]+(?: ?[\[(]at[\])] ?| AT | ?@ ?)[\w-]+(?:(?: ?[\[(]dot[\])] ?| DOT |\.)[\w-]+)+",
 )
-_GROUPED_PHONE = re.compile(r"\+[0-9 ().-]+|\([0-9]{2,5}\) ?[0-9 -]+|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9]+( [0-9]+)+")
+_GROUPED_PHONE = re.compile(
+    r"\+[0-9 ().-]+|\([0-9]{2,5}\) ?[0-9 -]+|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[0-9]+( [0-9]+)+",
+)
 
 
 class Span(NamedTuple):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobaugur.llm.batches import annotate, unused_name, whole_text
-from jobaugur.llm.fitting import fit_calibration, logistic, sample_per_label
+from jobaugur.llm.fitting import excerpt, fit_calibration, logistic, sample_per_label
 from jobaugur.operators.joins import Lookup
 
 THRESHOLD = 0.7
@@ -63,7 +63,7 @@ def fit_quality_model(
     dictionary_bytes: int = 112_640,
     level: int = 3,
 ) -> QualityModel:
-    """Fit on the ``docs`` (``doc_id``, ``text``) for which ``labels`` (``doc_id``, ``quality``) says 1, good, or 0, bad.
+    """Fit on ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``quality``: 1 is good and 0 bad).
 
     The fit uses a bounded sample: ``texts_per_class`` texts of at most ``max_chars`` characters. To calibrate, each
     is compressed with dictionaries built without it, and weighted back to its class's share of all labelled rows.
@@ -75,8 +75,12 @@ def fit_quality_model(
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(_BAD, _GOOD))
     votes = usable.groupBy("doc_id").agg(F.min("quality").alias("label"), F.max("quality").alias("highest"))
     agreed = Lookup(votes.where(F.col("label") == F.col("highest")).drop("highest"), ["doc_id"])
-    sample, counts = sample_per_label(agreed.attach(docs.select("doc_id", "text")), texts_per_class, max_chars)
-    rows = sorted(sample.collect())
+    # Ids are sampled before any text is read, so no text is shuffled but the sample's.
+    ids, counts = sample_per_label(agreed.attach(docs.select("doc_id")).toDF("value", "label"), texts_per_class)
+    sampled = Lookup(ids, ["value"]).attach(docs.select("doc_id", "text"), ["doc_id"]).dropna()
+    excerpts = sampled.withColumn("text", excerpt(F.col("text"), max_chars))
+    distinct = excerpts.groupBy("label", "text").agg(F.min("rank").alias("rank"))
+    rows = distinct.orderBy("rank", "label", "text").take(2 * texts_per_class)
     bad, good = ([row.text.encode() for row in rows if row.label == label] for label in (_BAD, _GOOD))
 
     if min(len(bad), len(good)) < 2:
@@ -106,9 +110,11 @@ def score_quality(docs: DataFrame, model: QualityModel, output: str = "score") -
     Each row is scored on its own, so repeated rows stay repeated and an empty table stays empty. A column named
     ``output`` is replaced and all others are kept.
     """
-    return annotate(
-        docs, whole_text(), lambda texts: [model.scores(texts.cast(pa.large_binary()).to_pylist())], f"`{output}` double"
-    )
+
+    def score(texts: pa.Array) -> list[np.ndarray]:
+        return [model.scores(texts.cast(pa.large_binary()).to_pylist())]
+
+    return annotate(docs, whole_text(), score, f"`{output}` double")
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

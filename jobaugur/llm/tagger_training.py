@@ -83,7 +83,7 @@ def _through_time(weights: Weights, history: Step, d_hidden: np.ndarray) -> np.n
 def _field_gradients(
     scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """The mean loss, and its gradients by scores and transitions: expected less observed counts, by forward-backward."""
+    """The mean loss and its gradients by scores and transitions, from the forward-backward algorithm."""
     potentials, moves = np.exp(scores.astype(np.float64)), np.exp(transitions.astype(np.float64))
     forward, backward, totals = np.empty_like(potentials), np.ones_like(potentials), np.empty(tags.shape)
     for position, potential in enumerate(potentials):

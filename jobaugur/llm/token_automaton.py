@@ -7,8 +7,8 @@ state that loops on every base symbol, and adds a gadget for each merge ``u v``
 2. The arcs labelled ``u`` are redirected to a fresh copy of their target, which lacks the arc ``v``.
 
 All arcs with the same label end in the same state, so two tables hold the automaton: the target of each label, and the
-labels that each state lacks. The arc ``uv`` leaves just those states that ``u`` left at the time of the merge. Labels are
-therefore numbered such that a token and its later extensions are neighbours, and a gadget removes one interval of them.
+labels that each state lacks. The arc ``uv`` leaves just those states that ``u`` left at the time of the merge. So
+labels are numbered such that a token and its later extensions are neighbours, and a gadget removes one interval.
 """
 
 from __future__ import annotations

@@ -162,7 +162,8 @@ def write_token_files(
     ranged = rows.withColumn("range", ranges.range_of(F.col("doc_id"))).repartitionById(len(ranges), "range")
     files = checkpoint(ranged.sortWithinPartitions("doc_id", "text").mapInArrow(write, _FILE_COLUMNS))
     counted = accumulate(files, [], ["file"], end=running_sum("n_tokens"))
-    counted.select(*files.columns, (F.col("end") - F.col("n_tokens")).alias("start")).write.parquet(f"{target}/manifest")
+    manifest = counted.select(*files.columns, (F.col("end") - F.col("n_tokens")).alias("start"))
+    manifest.write.parquet(f"{target}/manifest")
     return read_manifest(spark, folder)
 
 

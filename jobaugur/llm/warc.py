@@ -22,7 +22,9 @@ from jobaugur.llm.batches import arrow_schema, record_batch
 from jobaugur.llm.storage import open_for_reading
 from jobaugur.sources.telemetry import path_below
 
-RECORD_COLUMNS = "file string, offset long, length long, sha256 string, is_readable boolean, record_id string, uri string"
+RECORD_COLUMNS = (
+    "file string, offset long, length long, sha256 string, is_readable boolean, record_id string, uri string"
+)
 
 _BUFFER_BYTES = 4 << 20
 _STEP_BYTES = 16 << 10

@@ -42,7 +42,8 @@ def test_only_what_conflicts_is_escaped(said, rendered):
 
 
 @pytest.mark.parametrize(
-    "text", ["", "x<s>", "x<s>[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s> [INST]a[/INST]", "<s>[INST]a[/INST]b"]
+    "text",
+    ["", "x<s>", "x<s>[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s> [INST]a[/INST]", "<s>[INST]a[/INST]b"],
 )
 def test_other_texts_do_not_parse(text):
     with pytest.raises(ChatSyntaxError):
@@ -84,7 +85,8 @@ def test_a_long_conversation_continues_in_bounded_parts(spark):
     texts = [*ODD_TEXTS, prose(100_000, 1), *map(str, range(300))]
     rows = [(1, 1_000 * number, ("user", "assistant")[number % 2], text) for number, text in enumerate(texts)]
     turns = frame(spark, [*reversed(rows), (2, 0, "user", "short")], TURNS)
-    *parts, short = parse_conversations(format_conversations(turns, turns_per_part=50)).orderBy("conv_id", "part").collect()
+    formatted = format_conversations(turns, turns_per_part=50)
+    *parts, short = parse_conversations(formatted).orderBy("conv_id", "part").collect()
     assert [(part.part, part.n_turns) for part in parts] == [*enumerate([50] * 6), (6, len(texts) - 300)]
     assert [turn for part in parts for turn in part.turns] == [(role, text or "") for _, _, role, text in rows]
     assert [text for part in parts for text in part.loss_texts] == [text or "" for text in texts[1::2]]

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from jobaugur.llm import queries
-from jobaugur.llm.fitting import fit_calibration, logistic, sample_per_label
+from jobaugur.llm.fitting import fit_calibration, logistic, sample_texts
 from jobaugur.llm.language import fit_language_model, fit_svm, identify_language
 from jobaugur.llm.quality import fit_quality_model, keep_good, score_quality
 from tests.builders import frame
@@ -54,7 +54,7 @@ def test_the_support_vector_machine_finds_the_widest_margin():
 def test_the_sample_is_bounded_per_label_and_ignores_the_layout(spark):
     rows = [("many", prose(50, seed)) for seed in range(500)] + [("few", "a")] * 3 + [(None, "b"), ("few", None)]
     labelled = frame(spark, rows, "label string, text string")
-    (first, counts), (second, _) = (sample_per_label(labelled.repartition(n), 20, 100) for n in (1, 5))
+    (first, counts), (second, _) = (sample_texts(labelled.repartition(n), 20, 100) for n in (1, 5))
     sample = sorted(first.collect())
     assert counts == {"many": 500, "few": 3}
     assert sample == sorted(second.collect())
@@ -66,7 +66,8 @@ def test_quality_is_judged_on_the_whole_text(spark):
     labels = [(seed, int(seed % 3 > 0)) for seed in range(150)] * 2 + [(0, 1), (None, 0), (1, None), (200, 0), (999, 1)]
     model = fit_quality_model(with_clashing_columns(identified(spark, rows)), frame(spark, labels, TABLES["labels"]))
 
-    good, bad = [prose(40, 900), prose(100_000, 901), None, ""], [junk(40, 902), f"{prose(2_000, 903)} {junk(50_000, 904)}"]
+    good = [prose(40, 900), prose(100_000, 901), None, ""]
+    bad = [junk(40, 902), f"{prose(2_000, 903)} {junk(50_000, 904)}"]
     docs = with_clashing_columns(documents(spark, good + bad))
     assert keep_good(docs, model).select("text", "score").collect() == [(text, "own") for text in good]
     scores = [row.score for row in score_quality(documents(spark, ODD_TEXTS), model).collect()]
@@ -92,7 +93,8 @@ def test_held_out_quality_is_predicted_without_its_labels(spark, tables, tmp_pat
     labels = pd.read_parquet(Path(tables, "labels.parquet"))
     labels.loc[folds(labels.doc_id, 4) == 2, "quality"] = 0
     labels.to_parquet(tmp_path / "labels.parquet")
-    pd.read_parquet(Path(tables, "documents.parquet")).assign(lang="", source="").to_parquet(tmp_path / "documents.parquet")
+    docs = pd.read_parquet(Path(tables, "documents.parquet"))
+    docs.assign(lang="", source="").to_parquet(tmp_path / "documents.parquet")
     assert queries.quality_scores(spark, str(tmp_path)).toPandas().score.equals(scored.score)
 
 
@@ -110,12 +112,14 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     }
 
     unseen = [(text(language, 30, seed).upper(), language) for language in SYLLABLES for seed in range(100, 105)]
-    unseen += [(f"{text('da', 2_000, 1)} {text('pt', 100_000, 2)}", "pt"), (None, "und"), ("", "und"), ("1 + ½ …", "und")]
+    unseen += [(f"{text('da', 2_000, 1)} {text('pt', 100_000, 2)}", "pt")]
+    unseen += [(None, "und"), ("", "und"), ("1 + ½ …", "und")]
     docs = with_clashing_columns(documents(spark, [text for text, _ in unseen]))
     found = identify_language(docs, model).collect()
     assert [row.lang_pred for row in found] == [language for _, language in unseen]
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in found)
-    assert identify_language(documents(spark, ODD_TEXTS), model).where("score BETWEEN 0 AND 1").count() == len(ODD_TEXTS)
+    odd = identify_language(documents(spark, ODD_TEXTS), model)
+    assert odd.where("score BETWEEN 0 AND 1").count() == len(ODD_TEXTS)
     assert identify_language(docs.limit(0), model).collect() == []
 
 

@@ -78,7 +78,8 @@ def test_longest_matches_across_shards_equal_brute_force(spark):
                 for start in range(len(own))
             )
             if (length := -matches[0][0]) >= 2:
-                expected.append((item_id, suffix, length, sum(match[0] == -length for match in matches), *matches[0][1:]))
+                n_longest = sum(match[0] == -length for match in matches)
+                expected.append((item_id, suffix, length, n_longest, *matches[0][1:]))
     found = longest_matches(documents(spark, TEXTS).repartition(4), frame(spark, items, TABLES["benchmark"]), 2)
     assert sorted(found.collect()) == expected
 

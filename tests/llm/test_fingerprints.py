@@ -23,7 +23,8 @@ def plain_tree(text: str | None) -> tuple:
     paragraphs, sections, leaves = (text or "").split("\n"), [], []
     for number, paragraph in enumerate(paragraphs, 1):
         leaves.append((digest(f"paragraph:{paragraph}"), len(paragraph) + 1))
-        if not paragraph or number == len(paragraphs) or zlib.crc32(leaves[-1][0].encode()) % PARAGRAPHS_PER_SECTION == 0:
+        is_chosen = zlib.crc32(leaves[-1][0].encode()) % PARAGRAPHS_PER_SECTION == 0
+        if is_chosen or not paragraph or number == len(paragraphs):
             sections.append((digest("section:" + "".join(leaf for leaf, _ in leaves)), number - len(leaves), leaves))
             leaves = []
     return digest("document:" + "".join(section[0] for section in sections)), sections
@@ -40,8 +41,9 @@ def test_trees_equal_their_definition_and_need_no_python(spark, capsys):
     assert fingerprint_documents(documents(spark, [])).collect() == []
 
 
-def test_an_insertion_leaves_the_other_sections_as_they_were():
-    before, after = ({section[0] for section in plain_tree("\n".join(own))[1]} for own in (PARAGRAPHS, ["new", *PARAGRAPHS]))
+def test_an_insertion_leaves_the_other_sections_as_they_were(spark):
+    trees = fingerprint_documents(documents(spark, map("\n".join, [PARAGRAPHS, ["new", *PARAGRAPHS]])))
+    before, after = (set(hashes) for (hashes,) in trees.select("tree.sections.hash").collect())
     assert len(before) > 5 and len(before - after) <= 1
 
 

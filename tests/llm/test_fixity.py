@@ -48,7 +48,8 @@ def test_records_are_found_by_their_framing(gzipped):
     records = [record(0, b""), record(1, record("nested")), record(2, random.Random(0).randbytes(5_000_000)), record(2)]
     stored = packed(records) if gzipped else records
     found = regions_of(b"".join(stored), gzipped)
-    assert [(region.sha256, region.is_readable) for region in found] == [(sha256(each).hexdigest(), True) for each in stored]
+    assert [region.sha256 for region in found] == [sha256(each).hexdigest() for each in stored]
+    assert all(region.is_readable for region in found)
     assert [region.record_id for region in found] == ["<urn:0>", "<urn:1>", "<urn:2>", "<urn:2>"]
     assert found[0].uri == "http://example.com/0"
     assert regions_of(b"", gzipped) == []
@@ -60,7 +61,8 @@ def test_damage_to_any_byte_stays_within_its_record(gzipped):
     first, middle, last = packed(records) if gzipped else records
     for position in range(len(middle)):
         parts = [first, flipped(middle, position), last]
-        assert [region.sha256 for region in regions_of(b"".join(parts), gzipped)] == [sha256(each).hexdigest() for each in parts]
+        found = regions_of(b"".join(parts), gzipped)
+        assert [region.sha256 for region in found] == [sha256(each).hexdigest() for each in parts]
         assert sum(region.length for region in regions_of(first + middle[:position], gzipped)) == len(first) + position
 
 
@@ -74,18 +76,20 @@ def test_the_audit_descends_only_to_the_damage_and_names_it(spark, tmp_path):
         "cut.warc": [few[0], few[2]],
         "longer.warc": [*few, b"stray bytes"],
     }
-    primary, replica = trees_of(spark, tmp_path / "one copy", same | ours), trees_of(spark, tmp_path / "b", same | theirs)
+    primary = trees_of(spark, tmp_path / "one copy", same | ours)
+    replica = trees_of(spark, tmp_path / "another", same | theirs)
 
     offset = sum(map(len, members[:31]))
-    findings = audit_replicas(primary, replica).select("file", "finding", "record_id", "replica_offset", "replica_is_readable")
-    assert sorted(findings.collect()) == [
+    columns = "file", "finding", "record_id", "replica_offset", "replica_is_readable"
+    assert sorted(audit_replicas(primary, replica).select(*columns).collect()) == [
         ("cut.warc", "missing", "<urn:101>", None, None),
         ("cut.warc", "moved", "<urn:102>", len(few[0]), True),
         ("deeper/bit.warc.gz", "altered", "<urn:131>", offset, False),
         ("longer.warc", "unexpected", None, 3 * len(few[0]), False),
         ("lost.warc", "missing", "<urn:100>", None, None),
     ]
-    opened = [level.table.where("file LIKE '%bit%' OR file = 'same.warc'") for level in mismatching_nodes(primary, replica)]
+    levels = mismatching_nodes(primary, replica)
+    opened = [level.table.where("file LIKE '%bit%' OR file = 'same.warc'") for level in levels]
     leaf = offset // SHAPE.range_bytes
     assert [[row.node for row in level.collect()] for level in opened] == [[leaf], [leaf // 2], [leaf // 4], [0]]
     assert audit_replicas(primary, primary).collect() == []

@@ -27,7 +27,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"@.+-_ ()é0", "1", "a", "255.", "256.", "0007.", "x@y.z", "4111111111111111", "+1 555", "\U0001f600", "٣"]
+FRAGMENTS = [*"@.+-_ ()é01a", "255.", "256.", "0007.", "x@y.z", "4111111111111111", "+1 555", "\U0001f600", "٣"]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -42,11 +42,13 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         }[kind]
 
     matches = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def path_score(scores: np.ndarray, transitions: np.ndarray, tags: tuple[int, ...]) -> float:
-    return sum(scores[at, tag] for at, tag in enumerate(tags)) + sum(transitions[move] for move in pairwise((0, *tags, 0)))
+    moves = sum(transitions[move] for move in pairwise((0, *tags, 0)))
+    return moves + sum(scores[at, tag] for at, tag in enumerate(tags))
 
 
 @pytest.fixture(scope="module")
@@ -101,8 +103,9 @@ def test_skipping_uncontested_positions_gives_the_full_viterbi_path(seed):
     start = initial_weights(4, 4, draw)
     noisy = start._replace(output=start.output * 15, transitions=start.transitions / 2 + draw.normal(0, 0.3, (4, 4)))
     codes = np.zeros((tagger.WINDOW_CHARS, 1), np.uint8)
-    codes[tagger.CONTEXT_CHARS :][: len(text), 0] = tagger.character_codes(text)
-    scores = tagger.tag_scores(noisy, tagger.unroll(noisy, codes), codes.shape)[tagger.CONTEXT_CHARS :][: len(text), :, 0]
+    inside = slice(tagger.CONTEXT_CHARS, tagger.CONTEXT_CHARS + len(text))
+    codes[inside, 0] = tagger.character_codes(text)
+    scores = tagger.tag_scores(noisy, tagger.unroll(noisy, codes), codes.shape)[inside, :, 0]
     found = np.zeros(len(text), int)
     for first, end, tag in tagger.tag_texts(noisy, ["another text", text, ""])[1]:
         found[first:end] = tag
@@ -111,7 +114,8 @@ def test_skipping_uncontested_positions_gives_the_full_viterbi_path(seed):
 
 
 def test_a_span_is_found_whole_wherever_windows_meet(weights, corpus):
-    address, background = "anna.berg [at] mail [dot] example [dot] org", re.sub("[^a-z ]", "", " ".join(corpus.values()))
+    address = "anna.berg [at] mail [dot] example [dot] org"
+    background = re.sub("[^a-z ]", "", " ".join(corpus.values()))
     texts = [f"{background[:length]} {address} {background[:50]}" for length in range(380, 520, 7)]
     for text, spans in zip(texts, tagger.tag_texts(weights, texts), strict=True):
         assert [text[start:end] for start, end, _ in spans] == [address]
@@ -120,7 +124,7 @@ def test_a_span_is_found_whole_wherever_windows_meet(weights, corpus):
 def test_the_tagger_adds_held_out_spans_that_patterns_miss(spark, weights, corpus):
     planted = [plant_examples(text[-500:], seed) for seed, text in enumerate(list(corpus.values())[:200])]
     rows = find_pii(documents(spark, [text for text, _ in planted]), weights).collect()
-    missed = {(doc, *span) for doc, (text, spans) in enumerate(planted) for span in spans if span not in rule_spans(text)}
+    missed = {(doc, *span) for doc, (text, own) in enumerate(planted) for span in own if span not in rule_spans(text)}
     added = {(row.doc_id, *span[:3]) for row in rows for span in row.spans if not span.by_rule}
     assert len(added & missed) > 0.85 * len(missed) > 300
     assert len(added & missed) > 0.98 * len(added)
