@@ -145,7 +145,8 @@ class TrainingSet:
 
     def _fit_segment(self, segment: str, inputs: tuple[str, ...], settings: Boosting, balanced: bool) -> SegmentModel:
         counts = self.label_counts[segment]
-        arities = {name: self._arities.get((segment, name), _FEWEST_CATEGORIES) for name in CATEGORICAL if name in inputs}
+        categorical = [name for name in CATEGORICAL if name in inputs]
+        arities = {name: self._arities.get((segment, name), _FEWEST_CATEGORIES) for name in categorical}
         weight = F.when(F.col("label") == 1, counts.balancing_weight if balanced else 1.0).otherwise(1.0)
         spread = spread_for_training(self._jobs.where(F.col("segment") == segment), counts.n_jobs)
         jobs = checkpoint(spread.select(_input_array(inputs, inputs).alias("inputs"), "label", weight.alias("weight")))

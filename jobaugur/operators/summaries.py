@@ -1,6 +1,6 @@
 """Signal statistics and distinct hosts per job, from one scan in which every reading is aggregated once.
 
-1. Readings collapse map-side into *cells*: one host's readings at whole seconds from a common origin, for about an hour.
+1. Readings collapse map-side into *cells*: about an hour of one host's readings, whole seconds apart.
    With the text attributes in the key, every buffer is a number, so this step is a generated hash aggregate. Times
    within a cell are small integers, whose plain sums are exact.
 2. Cells are merged per job and *shard* of hosts, so that a machine-wide job is shared among many tasks.
@@ -30,8 +30,8 @@ _CELL_SECONDS = 1 << 12
 # Hosts repeat readings, and of two at the same time the larger is the last.
 _LATENESS = f"shiftleft(_second, 51) + bigint(least(greatest(sign({{v}}) * log1p(abs({{v}})), -750), 750) * {2**40})"
 
-# A summary of one signal. ``lag`` is the mean time in seconds from ``last_at``; ``yy``, ``tt`` and ``ty`` are the centred
-# sums of squares and products of value and time.
+# A summary of one signal. ``lag`` is the mean time in seconds from ``last_at``; ``yy``, ``tt`` and ``ty`` are the
+# centred sums of squares and products of value and time.
 _OF_READINGS = {
     "n": "count({v})",
     "mean": "try_divide(sum({v}), count({v}))",
@@ -69,9 +69,9 @@ _STATISTICS = {
 def summarize_readings(readings: DataFrame, keys: Sequence[str], attributes: Sequence[str], rules: Rules) -> DataFrame:
     """One row per group of ``keys``, from readings that have a ``time`` and a ``start_time``.
 
-    It holds the smallest value of each of the ``attributes``, ``last_time``, ``n_rows_in_window``, ``n_hosts_in_window``
-    and the statistics, which are null where they are not finite. If a key is an array, a reading belongs to the group
-    of each of its non-null elements.
+    It holds the smallest value of each of the ``attributes``, ``last_time``, ``n_rows_in_window``,
+    ``n_hosts_in_window`` and the statistics, which are null where they are not finite. If a key is an array, a reading
+    belongs to the group of each of its non-null elements.
     """
     texts = [name for name, kind in readings.dtypes if name in attributes and kind == "string"]
     totals = [*(f"min({name}) AS {name}" for name in attributes if name not in texts), "max(last_time) AS last_time"]
@@ -105,11 +105,15 @@ def summarize_readings(readings: DataFrame, keys: Sequence[str], attributes: Seq
     shards = merged(sharded, [*keys, "_shard"], "host NULLS LAST", distinct_hosts, host_number)
     jobs = merged(shards, keys, "_shard", "sum(n_hosts_in_window)")
 
-    results = [(signal, name, _STATISTICS[name].format(s=f"_{signal}_")) for signal in rules.signals for name in rules.statistics]
-    statistics = [f"if(abs({result}) < double('inf'), {result}, NULL) AS {signal}_{name}" for signal, name, result in results]
+    statistics = [_statistic(signal, name) for signal in rules.signals for name in rules.statistics]
     return jobs.selectExpr(*keys, *attributes, "last_time", "n_rows_in_window", "n_hosts_in_window", *statistics)
 
 
+def _statistic(signal: str, name: str) -> str:
+    result = _STATISTICS[name].format(s=f"_{signal}_")
+    return f"if(abs({result}) < double('inf'), {result}, NULL) AS {signal}_{name}"
+
+
 def _aggregated(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 

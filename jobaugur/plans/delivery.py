@@ -74,7 +74,8 @@ def prediction_assembly(
     Models that then cover every id are written to ``model_predictions`` as CSV, with one folder per model.
     """
     data = Dataset(spark, data_dir, rules, workdir)
-    predictions = checkpoint(assembly.assemble_per_model(data.draft_scores, data.required_ids, _base_rates(data), rules))
+    rates = _base_rates(data)
+    predictions = checkpoint(assembly.assemble_per_model(data.draft_scores, data.required_ids, rates, rules))
     output = data.output("model_predictions")
     report("predictions", assembly.source_counts(predictions, rules, by=["model_name"]), report_beside(output))
 

@@ -1,8 +1,8 @@
 """Keyed Parquet tables whose updates cost what the change costs.
 
-An update is written once, as a small table of changed and deleted rows under ``_changes``, and readers apply the pending
-changes to the base table. Small changes are merged as they pile up. Once they amount to half the base, they are folded
-into it, so over time a row is rewritten only a few times.
+An update is written once, as a small table of changed and deleted rows under ``_changes``, and readers apply the
+pending changes to the base table. Small changes are merged as they pile up. Once they amount to half the base, they are
+folded into it, so over time a row is rewritten only a few times.
 
 ``_changes/log.json`` lists the pending changes and is replaced last and at once. A change that it does not list does
 not exist, and its folder is used again.

@@ -58,7 +58,7 @@ class StoragePath:
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
     def parquet_files(self, wanted: Callable[[str], bool] = bool) -> Iterator[str]:
-        """The Parquet files with a ``wanted`` name at or below this path. Folders are listed only as they are needed."""
+        """The Parquet files with a ``wanted`` name at or below this path. Folders are listed as they are needed."""
 
         def below(statuses: Iterable[Any]) -> Iterator[str]:
             for status in statuses:

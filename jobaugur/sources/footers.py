@@ -66,7 +66,8 @@ def require_columns(
     if len(some) <= FEW_FILES:
         findings = [(path, absent(StoragePath(spark, path).parquet_columns())) for path in some]
     else:
-        findings = list_files(spark, root).mapInPandas(check, "path string, names array<string>").orderBy("path").take(1)
+        lacking = list_files(spark, root).mapInPandas(check, "path string, names array<string>")
+        findings = lacking.orderBy("path").take(1)
     for path, names in findings:
         if names:
             raise SchemaError(f"{path} lacks the columns {names}")
@@ -74,4 +75,5 @@ def require_columns(
 
 def _footers(paths: pd.Series) -> pd.DataFrame:
     schemas = [file.schema_arrow for file in open_files(paths)]
-    return pd.DataFrame([(schema.names, list(map(str, schema.types))) for schema in schemas], columns=["names", "types"])
+    rows = [(schema.names, list(map(str, schema.types))) for schema in schemas]
+    return pd.DataFrame(rows, columns=["names", "types"])

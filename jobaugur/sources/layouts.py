@@ -60,8 +60,8 @@ def find_layouts(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -
             F.sha2(F.to_json(footer_of(F.col("path"))), 256).alias("digest"),
         )
     )
-    layouts = []
-    for segment, digest, n_files, example in files.groupBy("segment", "digest").agg(F.count("*"), F.min("path")).collect():
+    groups, layouts = files.groupBy("segment", "digest").agg(F.count("*"), F.min("path")), []
+    for segment, digest, n_files, example in groups.collect():
         own = files.where((F.col("segment") == segment) & (F.col("digest") == digest))
         layouts.append(Layout(segment, _zoneless(spark.read.parquet(example).schema), n_files, example, own))
     return sorted(layouts, key=lambda layout: layout.example)

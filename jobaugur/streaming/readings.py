@@ -50,7 +50,7 @@ def track_hours(feed: Feed, readings: DataFrame) -> DataFrame:
 
 
 def alert_on_key_reuse(feed: Feed, readings: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Keep the table ``alerts`` current: the keys of ``readings`` whose starts, with those in ``history``, lie far apart.
+    """Keep the table ``alerts`` current: the live keys whose starts, with those in ``history``, lie too far apart.
 
     The history is a stream too. It is read once into the state, so a later batch costs only what its own keys cost.
     """

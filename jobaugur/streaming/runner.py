@@ -59,7 +59,9 @@ class Feed:
         """The location of one of the job's tables."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, schema: StructType, keys: Sequence[str], greatest_wins: Sequence[str] = ()) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType, keys: Sequence[str], greatest_wins: Sequence[str] = ()
+    ) -> KeyedTable:
         """One of the job's tables, divided by ``segment``. A batch writes only its own rows to it."""
         table = KeyedTable(self.spark, self.path(name), schema, tuple(keys), greatest_wins=tuple(greatest_wins))
         table.recover()

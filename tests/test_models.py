@@ -69,7 +69,8 @@ def test_hundreds_of_accounts_are_told_apart_after_saving_even_the_rare_ones(spa
     draw = random.Random(3)
     fails = {f"account {number}": draw.randrange(2) for number in range(300)}
     accounts = [*fails, *draw.choices(list(fails)[:100], k=900)]
-    jobs = frame(spark, [("S", str(job), "train", fails[name], name, "q", 1.0, None) for job, name in enumerate(accounts)], JOBS)
+    rows = [("S", str(job), "train", fails[name], name, "q", 1.0, None) for job, name in enumerate(accounts)]
+    jobs = frame(spark, rows, JOBS)
     save_models(TrainingSet(subset(jobs, "train"), SETTINGS).fit(), str(tmp_path), ["S"])
     loaded = load_models(spark, str(tmp_path))
     assert loaded.n_categories("account") == {"S": 300}

@@ -60,14 +60,16 @@ def test_a_replayed_batch_and_later_files_give_the_batch_result(spark, hostile_t
 def test_a_small_batch_writes_few_rows_however_large_the_table_is(spark, tmp_path, job):
     def tables(jobs: range, shift: timedelta) -> dict[str, list[dict]]:
         starts = {str(job): datetime(2014, 1, 1) + timedelta(days=job) + shift for job in jobs}
+        scores = [score(f"S_{jid}", 0.5, 2 - shift.days) for jid in starts]
         return {
             "telemetry": [reading(jid=jid, start=start) for jid, start in starts.items()],
             "scoring_telemetry": [reading(jid=jid, start=start + timedelta(days=9)) for jid, start in starts.items()],
-            **dict.fromkeys(["draft_scores", "backtest_scores"], [score(f"S_{jid}", 0.5, 2 - shift.days) for jid in starts]),
+            "draft_scores": scores,
+            "backtest_scores": scores,
         }
 
-    required = [(f"S_{job}",) for job in range(1_000)]
-    folder, state = write_folder(tmp_path / "data", required_ids=required, **tables(range(1_000), timedelta())), tmp_path / "state"
+    required, state = [(f"S_{job}",) for job in range(1_000)], tmp_path / "state"
+    folder = write_folder(tmp_path / "data", required_ids=required, **tables(range(1_000), timedelta()))
     job(spark, folder, workdir=str(state))
     earlier = files_in(state)
     for name, rows in tables(range(3), timedelta(days=-1)).items():
