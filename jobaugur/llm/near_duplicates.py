@@ -15,12 +15,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobaugur.llm.batches import annotate, bounds_of, unused_name, utf8_bytes, whole_text
+from jobaugur.llm.batches import (
+    annotate,
+    arrow_schema,
+    bounded_slices,
+    bounds_of,
+    record_batch,
+    utf8_bytes,
+    whole_text,
+)
 from jobaugur.llm.components import connected_components
 from jobaugur.llm.minhash import SequentialTest, Similarity, exact_sets, hashed_sets, sketch
 from jobaugur.llm.storage import stored
@@ -69,10 +80,9 @@ def deduplicate(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) ->
     rows = affected.attach(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row")))
     kept = rows.where(F.col("kept").isNull())
     if not affected.table.where("kept").isEmpty():
-        rank = unused_name()
         by_text = Window.partitionBy("doc_id").orderBy(F.xxhash64(whole_text("row.text")), F.col("row").cast("string"))
-        ranked = rows.where("kept").withColumn(rank, F.row_number().over(by_text))
-        kept = kept.unionByName(ranked.where(F.col(rank) == 1).drop(rank))
+        ranked = rows.where("kept").withColumn("rank", F.row_number().over(by_text))
+        kept = kept.unionByName(ranked.where("rank = 1").drop("rank"))
     return kept.select("row.*")
 
 
@@ -106,13 +116,13 @@ def _linked_roots(sketches: DataFrame, texts: DataFrame, similarity: Similarity,
 
 
 def _cell_members(sketches: DataFrame) -> DataFrame:
-    """``cell``, ``doc_id``, ``weight`` and ``bands``: a bit per band shared with the cell's smallest id."""
-    rows = sketches.select("doc_id", "weight", F.posexplode("bands").alias("band", "bucket"))
+    """The documents of each ``cell``, with ``bands``: a bit per band that they share with its smallest id."""
+    rows = sketches.select("doc_id", "n_shingles", "weight", F.posexplode("bands").alias("band", "bucket"))
     buckets = rows.groupBy("bucket").agg(F.min("doc_id").alias("cell"), F.max("doc_id").alias("last"))
     shared = Lookup(buckets.where(F.col("cell") < F.col("last")).drop("last"), ["bucket"])
     bit = F.expr(f"shiftleft(1L, band % {_MASK_BITS})")
     in_cells = shared.attach(rows).dropna(subset="cell")
-    return stored(in_cells.groupBy("cell", "doc_id", "weight").agg(F.bit_or(bit).alias("bands")))
+    return stored(in_cells.groupBy("cell", "doc_id", "n_shingles", "weight").agg(F.bit_or(bit).alias("bands")))
 
 
 def _first_tiles(members: DataFrame, large_cells: Lookup) -> DataFrame:
@@ -129,21 +139,42 @@ def _able_to_link(members: DataFrame, contents: DataFrame, similarity: Similarit
     A link needs ``(100 + percent) * common >= percent * (size + other size)``. No document has more in common with one
     partner than with all other groups together, and no partner is smaller than the cell's smallest.
     """
+    mixed = members.groupBy("cell").agg((F.min("group") < F.max("group")).alias("is_mixed")).where("is_mixed")
+    unsettled = Lookup(mixed, ["cell"]).matching(members)
+    texts = unsettled.select("doc_id", "group").distinct().join(contents, "doc_id")
+    counted = unsettled.join(_private_shingles(texts, similarity.shingle_words), "doc_id", "left")
+
+    size, percent = F.col("n_shingles"), similarity.percent
+    common = size - F.coalesce("n_private", F.lit(0))
+    hopeful = stored(counted.where(100 * common >= percent * size))
+    smallest = Lookup(hopeful.groupBy("cell").agg(F.min(size).alias("smallest")), ["cell"])
+    return smallest.attach(hopeful).where((100 + percent) * common >= percent * (size + F.col("smallest")))
 
-    def hashed(texts: pa.Array) -> list:
-        return [[own.view(np.int64) for own in hashed_sets(texts, similarity.shingle_words)]]
 
-    texts = members.select("doc_id", "group").distinct().join(contents, "doc_id")
-    sets = stored(annotate(texts, F.col("text"), hashed, "shingles array<long>").select("doc_id", "group", "shingles"))
-    shingles = sets.select("doc_id", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
-    shared = Lookup(spread.where("is_shared").select("shingle"), ["shingle"]).matching(shingles)
-    overlaps = shared.groupBy("doc_id", F.col("size").cast("long").alias("size")).agg(F.count("*").alias("common"))
+def _private_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Per ``doc_id`` that has any, ``n_private``: its shingles that occur in no other ``group``.
 
-    common, size, percent = F.col("common"), F.col("size"), similarity.percent
-    hopeful = stored(members.join(overlaps.where(100 * common >= percent * size), "doc_id"))
-    smallest = Lookup(hopeful.groupBy("cell").agg(F.min("size").alias("smallest")), ["cell"])
-    return smallest.attach(hopeful).where((100 + percent) * common >= percent * (size + F.col("smallest")))
+    A batch is first reduced to one row per distinct shingle. Near copies repeat most of theirs, so little is left.
+    """
+    columns = "shingle long, low long, high long, doc_ids array<long>"
+    schema = arrow_schema(columns)
+
+    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in chain.from_iterable(map(bounded_slices, batches)):
+            sets = list(hashed_sets(part["text"], shingle_words))
+            owners = part.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
+            table = pa.table(owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64))))
+            aggregates = [("group", "min"), ("group", "max"), ("doc_id", "list")]
+            for found in table.group_by("shingle", use_threads=False).aggregate(aggregates).to_batches():
+                yield record_batch(schema, found.columns)
+
+    in_one_group = F.col("low") == F.col("high")
+    found = texts.select("doc_id", "group", "text").mapInArrow(census, columns)
+    shingles = stored(found.withColumn("doc_ids", F.when(in_one_group, F.col("doc_ids"))))
+    spread = shingles.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    shared = Lookup(spread.where(~in_one_group).select("shingle"), ["shingle"])
+    owners = shared.not_matching(shingles.where(in_one_group)).select(F.explode("doc_ids").alias("doc_id"))
+    return owners.groupBy("doc_id").agg(F.count("*").alias("n_private"))
 
 
 def _second_tiles(grouped: DataFrame, slice_documents: int) -> DataFrame:
