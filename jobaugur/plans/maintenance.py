@@ -16,7 +16,7 @@ from jobaugur.sources.changes import KeyedTable
 from jobaugur.sources.csv import read_csv, write_csv
 from jobaugur.sources.inputs import read_features
 from jobaugur.sources.layouts import read_mixed_telemetry
-from jobaugur.sources.schemas import consolidated_schema, feature_schema
+from jobaugur.sources.schemas import consolidated_schema
 from jobaugur.sources.tables import PartitionedTable, write_table
 from jobaugur.sources.telemetry import only_segment, read_telemetry, read_tree
 from jobaugur.workspace import checkpoint
@@ -97,14 +97,15 @@ def refresh_features(
 
     ``telemetry`` must be as it was before the release, because only the replaced files show which jobs were withdrawn.
     Only the changed rows are written, as a pending update that all jobs of this package apply when they read the table.
-    Returns the updated table, with ``touched`` marking the recomputed rows.
+    Returns the updated table, with ``touched`` marking the recomputed rows. Added columns are null in those.
     """
     earlier, reissue = read_telemetry(spark, telemetry, rules), Release(read_telemetry(spark, release, rules))
     touched = Lookup(reissue.affected(earlier, JOB).withColumn("touched", F.lit(True)), JOB)
     usable = feature_inputs(earlier, rules, keep=["source_file"]).where(within_limit_share(rules.window_pct))
     recomputed = checkpoint(labeled_features(reissue.applied_to(touched.matching(usable)), rules))
-    table = KeyedTable(spark, feature_table, feature_schema(rules), JOB)
-    table.upsert(recomputed, replacing=touched.table)
+    stored = read_features(spark, feature_table, rules, complete=True)
+    table = KeyedTable(spark, feature_table, stored.schema, JOB)
+    table.upsert(stored.limit(0).unionByName(recomputed, allowMissingColumns=True), replacing=touched.table)
     return touched.attach(table.read()).fillna(False, ["touched"])
 
 
