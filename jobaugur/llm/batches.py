@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, TypeVar
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 BATCH_BYTES = 4 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Value = TypeVar("Value")
 
 
@@ -44,23 +47,19 @@ def record_batch(schema: pa.Schema, columns: Sequence[Any]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def annotate(
-    rows: DataFrame,
-    source: Column,
-    compute: Callable[[pa.Array], Sequence[Any]],
-    columns: str,
-    batch_bytes: int = BATCH_BYTES,
-) -> DataFrame:
+def annotate(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence[Any]], columns: str) -> DataFrame:
     """Add ``columns``, which ``compute`` derives from batches of ``source``, without a shuffle.
 
     Only ``source`` travels to Python. Input columns named like new ones are replaced, and all others are kept.
     """
     schema = arrow_schema(columns)
+    limit_arrow_batches(rows.sparkSession)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in bounded_slices(batch, batch_bytes):
+            for part in bounded_slices(batch):
                 yield record_batch(schema, compute(part)).to_struct_array()
+        release_memory()
 
     # Without this mark, a later filter on a new column would be pushed down and compute everything twice.
     function = F.arrow_udf(run, StructType.fromDDL(columns)).asNondeterministic()
@@ -69,6 +68,21 @@ def annotate(
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session send Python batches of about the size that it works on, unless it has a limit of its own.
+
+    Spark's default is 64 MB, and both sides hold several copies of a batch outside the executor's heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES * 3 // 4)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_slices(values: Value, max_bytes: int = BATCH_BYTES) -> Iterator[Value]:
     """Consecutive non-empty slices of an Arrow array or batch. A row larger than ``max_bytes`` stays whole."""
     if len(values) > 1 and values.nbytes > max_bytes:
@@ -86,7 +100,10 @@ def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[],
     def get() -> Value:
         slot = shared.value
         if "value" not in slot:
+            # What finished jobs built here makes room first.
+            gc.collect()
             slot["value"] = cloudpickle.loads(slot["build"])()
+            release_memory()
         return slot["value"]
 
     return get

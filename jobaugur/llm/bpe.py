@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -38,15 +39,11 @@ class AutomatonTokenizer:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.automaton = TokenAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
 
-        splitter = Tokenizer.from_str(json.dumps({**described, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
-        self._normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
-        self._split = splitter.pre_tokenizer.pre_tokenize_str
-        self._special_ids = {token["content"]: token["id"] for token in described["added_tokens"]}
-        longest_first = sorted(self._special_ids, key=len, reverse=True)
-        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._pieces = PieceEncoder(lambda texts: map(self._encode_text, texts), longest_first)
+        special_ids = {token["content"]: token["id"] for token in described["added_tokens"]}
+        encode_text = _text_encoder(described, self.automaton, special_ids)
+        self._pieces = PieceEncoder(partial(map, encode_text), list(special_ids))
 
-        labels = {token: text for text, token in (model["vocab"] | self._special_ids).items()}
+        labels = {token: text for text, token in (model["vocab"] | special_ids).items()}
         self._restores_bytes = described["decoder"] is not None
         emitted = _bytes_of_labels(labels) if self._restores_bytes else labels
         self._labels = pa.array([emitted.get(token) for token in range(max(labels) + 2)], pa.binary())
@@ -68,16 +65,6 @@ class AutomatonTokenizer:
             return pc.binary_join(paths, b" ").view(pa.string())
         return pa.array([text.decode(errors="replace") for text in pc.binary_join(paths, b"").to_pylist()], pa.string())
 
-    def _encode_text(self, text: str) -> list[int]:
-        ids = []
-        for part in self._around_special(text):
-            if part in self._special_ids:
-                ids.append(self._special_ids[part])
-            else:
-                for word, _ in self._split(self._normalize(part)):
-                    ids += self.automaton.encode(word)
-        return ids
-
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, *, with_decoded: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, and with ``with_decoded`` also ``decoded``, their decoding.
@@ -111,6 +98,27 @@ def _shared_tokenizer(spark: SparkSession, tokenizer_file: str) -> Callable[[],
     return per_worker(spark, lambda: AutomatonTokenizer(definition))
 
 
+def _text_encoder(described: dict, automaton: TokenAutomaton, special_ids: dict[str, int]) -> Callable[[str], list]:
+    """Special tokens are taken out first. What lies between them is normalized, split and encoded word by word."""
+    splitter = Tokenizer.from_str(json.dumps({**described, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
+    normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
+    split = splitter.pre_tokenizer.pre_tokenize_str
+    longest_first = sorted(special_ids, key=len, reverse=True)
+    around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+
+    def encode(text: str) -> list[int]:
+        ids = []
+        for part in around_special(text):
+            if part in special_ids:
+                ids.append(special_ids[part])
+            else:
+                for word, _ in split(normalize(part)):
+                    ids += automaton.encode(word)
+        return ids
+
+    return encode
+
+
 def _require_supported(described: dict) -> None:
     model, decoder = described["model"], described["decoder"] or {"type": "ByteLevel"}
     options = [name for name in _UNSUPPORTED_MODEL_OPTIONS if model.get(name)]

@@ -14,15 +14,20 @@ from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from jobaugur.errors import SettingsError
 from jobaugur.llm.batches import bounds_of, strings_between, utf8_bytes
 
-CACHED_PIECES = 650_000
-MAX_CACHED_PIECE_BYTES = 48
+CACHE_BYTES = 40 << 20
 
+# The cache is a pair of Arrow arrays, which takes a quarter of the memory of a dictionary. When it is full, it keeps
+# the share of its content that was used most often per byte.
+_CACHE = pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()})
+_ENTRY_BYTES = 16
+_KEPT_SHARE = 0.75
 _PIECES_AT_ONCE = 4_096
 _WORDS_PER_CALL = 256
 # The first UTF-8 bytes of all white space beyond ASCII.
@@ -50,9 +55,9 @@ class PieceEncoder:
     whole texts instead.
     """
 
-    def __init__(self, encode_texts: EncodeTexts, special_tokens: Sequence[str], capacity: int = CACHED_PIECES) -> None:
-        self._encode_texts, self._capacity = encode_texts, capacity
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_texts: EncodeTexts, special_tokens: Sequence[str], cache_bytes: int = CACHE_BYTES) -> None:
+        self._encode_texts, self._cache_bytes = encode_texts, cache_bytes
+        self._known, self._uses = pa.record_batch([[], []], schema=_CACHE), np.zeros(0, np.int32)
         self._classes = _byte_classes(special_tokens)
         probe = _PROBE.join(["", *special_tokens, ""])
         if self.encode(pa.array([probe]))[0].tolist() != list(*encode_texts([probe])):
@@ -62,9 +67,8 @@ class PieceEncoder:
         """The ids of all texts end to end, and the bounds of each text in them."""
         data, bounds = utf8_bytes(texts)
         cuts = self._cuts(data, bounds)
-        pieces = strings_between(data, cuts).cast(pa.large_binary()).dictionary_encode()
-        encoded = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, piece_bounds = utf8_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
+        pieces = strings_between(data, cuts).dictionary_encode()
+        id_bytes, piece_bounds = utf8_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         return id_bytes.view(np.int32), piece_bounds[np.searchsorted(cuts, bounds)] // 4
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -77,19 +81,25 @@ class PieceEncoder:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, pieces))
-        unseen = [index for index, ids in enumerate(encoded) if ids is None]
-        # Frequent words are met early, so the newest entries are the ones to make room.
-        for _ in range(min(len(self._known), len(self._known) + len(unseen) - self._capacity)):
-            self._known.popitem()
-        for start in range(0, len(unseen), _PIECES_AT_ONCE):
-            indexes = unseen[start : start + _PIECES_AT_ONCE]
-            for index, ids in zip(indexes, self._encode_texts([pieces[i].decode() for i in indexes]), strict=True):
-                encoded[index] = array("i", ids).tobytes()
-                if len(pieces[index]) <= MAX_CACHED_PIECE_BYTES:
-                    self._known[pieces[index]] = encoded[index]
-        return encoded
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as bytes. Those not yet known are encoded and remembered."""
+        place = pc.index_in(self._known["piece"], value_set=pieces).fill_null(-1).to_numpy()
+        entries = np.full(len(pieces), -1)
+        entries[place[place >= 0]] = np.flatnonzero(place >= 0)
+        unseen = pieces.filter(entries < 0)
+        entries[entries < 0] = len(self._known) + np.arange(len(unseen))
+
+        parts = (unseen[start : start + _PIECES_AT_ONCE] for start in range(0, len(unseen), _PIECES_AT_ONCE))
+        encoded = [array("i", ids).tobytes() for part in parts for ids in self._encode_texts(part.to_pylist())]
+        known = pa.concat_batches([self._known, pa.record_batch([unseen, encoded], schema=_CACHE)])
+        uses = np.append(self._uses + (place >= 0), np.zeros(len(unseen), np.int32))
+        self._known, self._uses = known, uses
+        if known.nbytes > self._cache_bytes:
+            sizes = pc.add(pc.binary_length(known["piece"]), pc.binary_length(known["ids"])).to_numpy() + _ENTRY_BYTES
+            by_worth = np.argsort(sizes / (uses + 1))
+            kept = by_worth[np.cumsum(sizes[by_worth]) <= self._cache_bytes * _KEPT_SHARE]
+            self._known, self._uses = known.take(kept), uses[kept]
+        return known["ids"].take(entries)
 
 
 def library_encoder(definition: str) -> PieceEncoder:

@@ -21,6 +21,7 @@ from jobaugur.llm.pii_examples import plant_examples
 from jobaugur.llm.pii_rules import KINDS, Span, in_text_order, is_plausible, rule_spans
 from jobaugur.llm.tagger import OUTSIDE, PADDING, Weights, character_codes, tag_texts
 from jobaugur.llm.tagger_training import fit_tagger
+from jobaugur.workspace import checkpoint
 
 _TRAINING_WINDOW_CHARS = 80
 _SPAN_FIELDS = "kind: string, start: long, end: long"
@@ -37,7 +38,8 @@ def planted_spans(docs: DataFrame, n_texts: int = 2_000, max_chars: int = 600) -
         planted = (plant_examples(text, xxhash.xxh3_64_intdigest(text.encode())) for text in texts.to_pylist())
         return list(zip(*planted, strict=True))
 
-    return annotate(sample.select("text"), F.col("text"), plant, f"text string, spans array<struct<{_SPAN_FIELDS}>>")
+    columns = f"text string, spans array<struct<{_SPAN_FIELDS}>>"
+    return checkpoint(annotate(sample.select("text"), F.col("text"), plant, columns))
 
 
 def fit_pii_tagger(

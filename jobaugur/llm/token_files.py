@@ -29,6 +29,7 @@ from jobaugur.llm.batches import (
     arrow_schema,
     bounded_slices,
     bounds_of,
+    limit_arrow_batches,
     per_worker,
     record_batch,
     strings_between,
@@ -138,6 +139,7 @@ def write_token_files(
         raise SettingsError("percentile must lie in (0, 100], and end_id must be a token id")
     spark = docs.sparkSession
     require_unused(spark, folder)
+    limit_arrow_batches(spark)
     target = qualified(spark, folder)
     encoder = _library_encoder(spark, tokenizer_file)
     schema = arrow_schema(_FILE_COLUMNS)

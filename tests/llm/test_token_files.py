@@ -88,7 +88,7 @@ def test_a_piece_is_encoded_once_and_a_full_cache_changes_nothing():
         seen.extend(texts)
         return map(library_ids, texts)
 
-    encoder, texts = PieceEncoder(encode, [], capacity=50), [prose(300, seed) for seed in range(3)]
+    encoder, texts = PieceEncoder(encode, [], cache_bytes=2_000), [prose(300, seed) for seed in range(3)]
     encoded(encoder, ["start again again again", "start again"])
     assert seen.count(" again") == 1
     assert [encoded(encoder, [text])[0] for text in texts] == list(map(library_ids, texts))
