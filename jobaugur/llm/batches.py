@@ -103,6 +103,7 @@ def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[],
             # What finished jobs built here makes room first.
             gc.collect()
             slot["value"] = cloudpickle.loads(slot["build"])()
+            del slot["build"]
             release_memory()
         return slot["value"]
 

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +27,46 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fall
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-class AutomatonTokenizer:
-    """A byte-level BPE tokenizer, given as the JSON of the tokenizers library, with its merges compiled.
+class CompiledTokenizer(NamedTuple):
+    """What is left of a tokenizer file once its merges are compiled.
 
-    The library only normalizes text and splits it into words. The automaton turns the words into ids.
+    Attributes:
+        splitter: The file's JSON without its vocabulary. The library only normalizes text and splits it into words.
+        labels: What each id emits when decoding; null for unknown ids, of which there is one at the end.
+        restores_bytes: Whether the labels are the bytes of the text, and not the tokens as the file spells them.
     """
 
-    def __init__(self, definition: str) -> None:
-        described = json.loads(definition)
-        _require_supported(described)
-        model = described["model"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self.automaton = TokenAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-
-        special_ids = {token["content"]: token["id"] for token in described["added_tokens"]}
-        encode_text = _text_encoder(described, self.automaton, special_ids)
-        self._pieces = PieceEncoder(partial(map, encode_text), list(special_ids))
-
-        labels = {token: text for text, token in (model["vocab"] | special_ids).items()}
-        self._restores_bytes = described["decoder"] is not None
-        emitted = _bytes_of_labels(labels) if self._restores_bytes else labels
-        self._labels = pa.array([emitted.get(token) for token in range(max(labels) + 2)], pa.binary())
+    automaton: TokenAutomaton
+    splitter: str
+    special_ids: dict[str, int]
+    labels: pa.Array
+    restores_bytes: bool
+
+
+def compile_tokenizer(definition: str) -> CompiledTokenizer:
+    """Compile a byte-level BPE tokenizer, given as the JSON of the tokenizers library."""
+    described = json.loads(definition)
+    _require_supported(described)
+    model, restores_bytes = described["model"], described["decoder"] is not None
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    special_ids = {token["content"]: token["id"] for token in described["added_tokens"]}
+    labels = {token: text for text, token in (model["vocab"] | special_ids).items()}
+    emitted = _bytes_of_labels(labels) if restores_bytes else labels
+    return CompiledTokenizer(
+        TokenAutomaton(model["vocab"], merges, model.get("end_of_word_suffix") or ""),
+        json.dumps({**described, "model": {"type": "BPE", "vocab": {}, "merges": []}}),
+        special_ids,
+        pa.array([emitted.get(token) for token in range(max(labels) + 2)], pa.binary()),
+        restores_bytes,
+    )
+
+
+class AutomatonTokenizer:
+    """Encodes and decodes batches with a compiled tokenizer, remembering the words that it has met."""
+
+    def __init__(self, compiled: CompiledTokenizer) -> None:
+        self._pieces = PieceEncoder(partial(map, _text_encoder(compiled)), list(compiled.special_ids))
+        self._labels, self._restores_bytes = compiled.labels, compiled.restores_bytes
         self._is_label = self._labels.is_valid().to_numpy(zero_copy_only=False)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -93,14 +113,13 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _shared_tokenizer(spark: SparkSession, tokenizer_file: str) -> Callable[[], AutomatonTokenizer]:
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_supported(json.loads(definition))
-    return per_worker(spark, lambda: AutomatonTokenizer(definition))
+    compiled = compile_tokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
+    return per_worker(spark, lambda: AutomatonTokenizer(compiled))
 
 
-def _text_encoder(described: dict, automaton: TokenAutomaton, special_ids: dict[str, int]) -> Callable[[str], list]:
+def _text_encoder(compiled: CompiledTokenizer) -> Callable[[str], list[int]]:
     """Special tokens are taken out first. What lies between them is normalized, split and encoded word by word."""
-    splitter = Tokenizer.from_str(json.dumps({**described, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
+    automaton, splitter, special_ids = compiled.automaton, Tokenizer.from_str(compiled.splitter), compiled.special_ids
     normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
     split = splitter.pre_tokenizer.pre_tokenize_str
     longest_first = sorted(special_ids, key=len, reverse=True)

@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from jobaugur.errors import SettingsError
 from jobaugur.llm.batches import bounds_of, strings_between, utf8_bytes
 
-CACHE_BYTES = 40 << 20
+CACHE_BYTES = 24 << 20
 
 # The cache is a pair of Arrow arrays, which takes a quarter of the memory of a dictionary. When it is full, it keeps
 # the share of its content that was used most often per byte.

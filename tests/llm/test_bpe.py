@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from jobaugur.errors import SettingsError
 from jobaugur.llm import queries
-from jobaugur.llm.bpe import AutomatonTokenizer, decode_documents, encode_documents
+from jobaugur.llm.bpe import AutomatonTokenizer, compile_tokenizer, decode_documents, encode_documents
 from jobaugur.llm.pieces import tokenizer_path
 from jobaugur.llm.token_automaton import START, TokenAutomaton
 from tests.builders import frame
@@ -30,7 +30,7 @@ FRAGMENTS = [*" \n'.!<=>aSté1Σİ̸́  世", "'LL", "the", "aaaa", "</w>", "
 @pytest.fixture(scope="module", params=[queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def both(request) -> tuple[AutomatonTokenizer, Tokenizer]:
     definition = Path(tokenizer_path(request.param)).read_text(encoding="utf-8")
-    return AutomatonTokenizer(definition), Tokenizer.from_str(definition)
+    return AutomatonTokenizer(compile_tokenizer(definition)), Tokenizer.from_str(definition)
 
 
 def merged_by_rank(word: str, merges: list[tuple[str, str]]) -> list[str]:
@@ -92,7 +92,7 @@ def test_what_the_automaton_cannot_model_is_refused():
     described = json.loads(Path(WORD_FILE).read_text(encoding="utf-8"))
     described["model"]["dropout"] = 0.1
     with pytest.raises(SettingsError, match="dropout"):
-        AutomatonTokenizer(json.dumps(described))
+        compile_tokenizer(json.dumps(described))
 
 
 def test_odd_rows_are_encoded_and_other_columns_kept(spark):
