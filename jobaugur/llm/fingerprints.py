@@ -2,7 +2,8 @@
 
 A paragraph is what lies between line feeds. A section is a run of paragraphs that ends at an empty one, or at one whose
 hash says so. These ends depend on content and not on position, so an insertion changes one section and leaves the later
-ones as they were. Equal roots mean equal texts, and the branches that differ lead to the edits.
+ones as they were. The leaves are a paragraph's sentences, so that even a text without line feeds has branches. Equal
+roots mean equal texts, and the branches that differ lead to the edits.
 """
 
 from __future__ import annotations
@@ -16,36 +17,47 @@ from jobaugur.llm.batches import whole_text
 
 PARAGRAPHS_PER_SECTION = 8
 
+# A sentence ends after a closing mark and a space, or after a full-width closing mark.
+_SENTENCE_END = "(?<=[.!?] |[。！？])"
+
 
 def merkle_tree(text: Column | str, paragraphs_per_section: int = PARAGRAPHS_PER_SECTION) -> Column:
     """The tree of a text: its ``root`` and ``sections``, with about ``paragraphs_per_section`` paragraphs each.
 
-    A section has a ``hash``, the number of its ``first`` paragraph (from 0), and ``paragraphs``, each with a ``hash``
-    and ``n_chars``, which counts its line feed. Hashes are SHA-256 with a prefix per level. Null is the empty text.
+    A section has a ``hash``, the number of its ``first`` paragraph (from 0), and ``paragraphs``. A paragraph has a
+    ``hash``, ``n_chars`` and ``sentences``, each again with a ``hash`` and ``n_chars``. Every paragraph counts as
+    ending in a line feed. Hashes are SHA-256 with a prefix per level. Null is the empty text.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(_hash("paragraph", paragraph).alias("hash"), (F.length(paragraph) + 1).alias("n_chars"))
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_hash("sentence", sentence).alias("hash"), F.length(sentence).alias("n_chars"))
+
+    def paragraph_of(line: Column) -> Column:
+        def node(sentences: Column) -> Column:
+            digest = _hash("paragraph", F.array_join(sentences["hash"], ""))
+            return F.struct(digest.alias("hash"), (F.length(line) + 1).alias("n_chars"), sentences.alias("sentences"))
 
-    def sections_of(leaves: Column) -> Column:
+        return _let(F.transform(F.split(F.concat(line, F.lit("\n")), _SENTENCE_END), leaf), node)
+
+    def sections_of(nodes: Column) -> Column:
         def end_after(paragraph: Column, number: Column) -> Column:
             is_chosen = F.crc32(paragraph["hash"]) % paragraphs_per_section == 0
-            return F.when(is_chosen | (paragraph["n_chars"] == 1) | (number + 1 == F.size(leaves)), number + 1)
+            return F.when(is_chosen | (paragraph["n_chars"] == 1) | (number + 1 == F.size(nodes)), number + 1)
 
         def section(first: Column, end: Column) -> Column:
-            paragraphs = F.slice(leaves, first + 1, end - first)
+            paragraphs = F.slice(nodes, first + 1, end - first)
             digest = _hash("section", F.array_join(paragraphs["hash"], ""))
             return F.struct(digest.alias("hash"), first.alias("first"), paragraphs.alias("paragraphs"))
 
         return _let(
-            F.array_compact(F.transform(leaves, end_after)),
+            F.array_compact(F.transform(nodes, end_after)),
             lambda ends: F.transform(ends, lambda end, k: section(F.coalesce(F.get(ends, k - 1), F.lit(0)), end)),
         )
 
     def tree(sections: Column) -> Column:
         return F.struct(_hash("document", F.array_join(sections["hash"], "")).alias("root"), sections.alias("sections"))
 
-    return _let(_let(F.transform(F.split(whole_text(text), "\n"), leaf), sections_of), tree)
+    return _let(_let(F.transform(F.split(whole_text(text), "\n"), paragraph_of), sections_of), tree)
 
 
 def fingerprint_documents(docs: DataFrame, paragraphs_per_section: int = PARAGRAPHS_PER_SECTION) -> DataFrame:
@@ -59,10 +71,10 @@ def fingerprint_documents(docs: DataFrame, paragraphs_per_section: int = PARAGRA
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of two trees' characters that lie in paragraphs they both have, each counted once."""
+    """From 0 to 1: the share of two trees' characters that lie in sentences they both have, each counted once."""
 
-    def chars(paragraphs: Column) -> Column:
-        sizes = F.transform(paragraphs, lambda paragraph: F.substring_index(paragraph, ":", -1).cast("long"))
+    def chars(sentences: Column) -> Column:
+        sizes = F.transform(sentences, lambda sentence: F.substring_index(sentence, ":", -1).cast("long"))
         return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
 
     def share(both: Column) -> Column:
@@ -82,13 +94,37 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     A document that is in one version only is removed or added whole. Rows without an id are left out, and of rows that
     share one, the smallest fingerprint counts. Other columns are ignored.
     """
+    changed = _changed_documents(before, after)
+    edits = _changed_paragraphs(changed).select("doc_id", "change", "section", "paragraph", "node.n_chars")
+    return _or_reordered(changed, edits)
+
+
+def locate_sentence_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+    """:func:`locate_edits` one level deeper, with the same treatment of odd rows.
+
+    One row per sentence that the changed paragraphs of the other version lack: ``doc_id``, ``change``, ``section``,
+    ``paragraph``, the number of the ``sentence`` in it (from 0), and its ``n_chars``.
+    """
+    changed = _changed_documents(before, after)
+    place = ("doc_id", "change", "section", "paragraph")
+    sentences = _changed_paragraphs(changed).select(*place, F.posexplode("node.sentences").alias("sentence", "node"))
+    edits = _unpaired(sentences.withColumn("position", F.struct("paragraph", "sentence")))
+    return _or_reordered(changed, edits.select(*place, "sentence", "node.n_chars"))
+
+
+def _changed_documents(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose roots differ, with its ``removed`` and its ``added`` tree."""
 
     def version(rows: DataFrame, name: str) -> DataFrame:
         identified = rows.select("doc_id", "tree").dropna(subset="doc_id")
         return identified.groupBy("doc_id").agg(F.min_by("tree", "tree.root").alias(name))
 
     versions = version(before, "removed").join(version(after, "added"), "doc_id", "full")
-    changed = versions.where(~F.col("removed.root").eqNullSafe(F.col("added.root")))
+    return versions.where(~F.col("removed.root").eqNullSafe(F.col("added.root")))
+
+
+def _changed_paragraphs(changed: DataFrame) -> DataFrame:
+    """The ``node`` of each paragraph that one version has, in a section that the other lacks."""
     trees = changed.unpivot("doc_id", ["removed", "added"], "change", "tree")
     sections = _unpaired(trees.select("doc_id", "change", F.posexplode("tree.sections").alias("position", "node")))
     paragraphs = sections.select(
@@ -96,9 +132,12 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         "change",
         F.col("position").alias("section"),
         F.col("node.first").alias("first"),
-        F.posexplode("node.paragraphs").alias("offset", "leaf"),
-    ).withColumns({"position": F.col("first") + F.col("offset"), "node": F.col("leaf")})
-    edits = _unpaired(paragraphs).selectExpr("doc_id", "change", "section", "position AS paragraph", "node.n_chars")
+        F.posexplode("node.paragraphs").alias("offset", "node"),
+    ).withColumn("position", F.col("first") + F.col("offset"))
+    return _unpaired(paragraphs).withColumnRenamed("position", "paragraph")
+
+
+def _or_reordered(changed: DataFrame, edits: DataFrame) -> DataFrame:
     return changed.select("doc_id").join(edits, "doc_id", "left").fillna({"change": "reordered"})
 
 
@@ -113,9 +152,9 @@ def _unpaired(nodes: DataFrame) -> DataFrame:
 
 
 def _leaves(tree: Column) -> Column:
-    """The distinct paragraphs as ``hash:n_chars``. Set operations take linear time on strings, but not on structs."""
-    paragraphs = F.flatten(tree["sections"]["paragraphs"])
-    return F.array_distinct(F.transform(paragraphs, lambda leaf: F.concat_ws(":", leaf["hash"], leaf["n_chars"])))
+    """The distinct sentences as ``hash:n_chars``. Set operations take linear time on strings, but not on structs."""
+    sentences = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
+    return F.array_distinct(F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["hash"], leaf["n_chars"])))
 
 
 def _hash(level: str, content: Column) -> Column:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from jobaugur.llm.fingerprints import PARAGRAPHS_PER_SECTION, fingerprint_documents, likeness, locate_edits, merkle_tree
+from jobaugur.llm.fingerprints import (
+    PARAGRAPHS_PER_SECTION,
+    fingerprint_documents,
+    likeness,
+    locate_edits,
+    locate_sentence_edits,
+    merkle_tree,
+)
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, documents, identified, prose, with_clashing_columns
 
@@ -19,19 +27,26 @@ def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
+def plain_paragraph(paragraph: str) -> tuple:
+    sentences = re.findall(r".*?(?:[.!?] |[。！？\n])", paragraph + "\n")
+    leaves = [(digest(f"sentence:{sentence}"), len(sentence)) for sentence in sentences]
+    return digest("paragraph:" + "".join(leaf for leaf, _ in leaves)), len(paragraph) + 1, leaves
+
+
 def plain_tree(text: str | None) -> tuple:
-    paragraphs, sections, leaves = (text or "").split("\n"), [], []
+    paragraphs, sections, nodes = (text or "").split("\n"), [], []
     for number, paragraph in enumerate(paragraphs, 1):
-        leaves.append((digest(f"paragraph:{paragraph}"), len(paragraph) + 1))
-        is_chosen = zlib.crc32(leaves[-1][0].encode()) % PARAGRAPHS_PER_SECTION == 0
+        nodes.append(plain_paragraph(paragraph))
+        is_chosen = zlib.crc32(nodes[-1][0].encode()) % PARAGRAPHS_PER_SECTION == 0
         if is_chosen or not paragraph or number == len(paragraphs):
-            sections.append((digest("section:" + "".join(leaf for leaf, _ in leaves)), number - len(leaves), leaves))
-            leaves = []
+            sections.append((digest("section:" + "".join(node[0] for node in nodes)), number - len(nodes), nodes))
+            nodes = []
     return digest("document:" + "".join(section[0] for section in sections)), sections
 
 
 def test_trees_equal_their_definition_and_need_no_python(spark, capsys):
     texts = [*ODD_TEXTS, "a\n", "a\r\n", "\n".join(PARAGRAPHS), "\n".join(map(str, range(50_000)))]
+    texts += ["One. Two! 3.5? ", "一。二！三", ". . ", ". ".join(map(str, range(20_000)))]
     trees = fingerprint_documents(with_clashing_columns(documents(spark, texts).repartition(2)))
     rows = sorted(trees.collect())
     assert [row.tree for row in rows] == list(map(plain_tree, texts))
@@ -47,13 +62,15 @@ def test_an_insertion_leaves_the_other_sections_as_they_were(spark):
     assert len(before) > 5 and len(before - after) <= 1
 
 
-def test_likeness_is_the_share_of_common_paragraphs(spark):
+def test_likeness_is_the_share_of_common_sentences(spark):
     numbers = [f"{number:06}" for number in range(60_000)]
     cases = [
         ("aaa\nb", "aaa\nb", 1),
         (None, "", 1),
         ("aaa\nb", "aaa\nccccc", 0.5),
         ("a\na\nb", "a\nc", 0.5),
+        ("One line. Its close", "One line. Other end", 0.5),
+        (". ".join(numbers[:40_000]) + ".", ". ".join(numbers[19_999:59_999]) + ".", 0.5),
         ("a", "b", 0),
         ("a", None, 0),
         ("\n".join(numbers[:40_000]), "\n".join(numbers[20_000:]), 0.5),
@@ -81,6 +98,20 @@ def test_edits_are_located(spark):
         (6, "added", 0),
     }
     (inserted,) = (row for row in edits if row.paragraph == 10)
-    _, first, leaves = plain_tree("\n".join(edited))[1][inserted.section]
-    assert leaves[10 - first] == (digest("paragraph:inserted"), inserted.n_chars)
+    _, first, nodes = plain_tree("\n".join(edited))[1][inserted.section]
+    assert nodes[10 - first][:2] == (plain_paragraph("inserted")[0], inserted.n_chars)
     assert locate_edits(versions[0].limit(0), versions[1].limit(0)).collect() == []
+
+
+def test_edits_are_located_inside_a_paragraph(spark):
+    edited = [*PARAGRAPHS[:40], "rewritten", *PARAGRAPHS[41:]]
+    before = [(1, "title\n" + ". ".join(PARAGRAPHS)), (2, "a. b. c"), (3, "same"), (3, "same"), (4, None), (5, "x. y")]
+    after = [(1, "title\n" + ". ".join(edited)), (2, "b. a. c"), (3, "same"), (4, ""), (5, "x. x. y"), (None, "no id")]
+    versions = [fingerprint_documents(with_clashing_columns(identified(spark, rows))) for rows in (before, after)]
+    assert set(locate_sentence_edits(*versions).drop("section").collect()) == {
+        (1, "removed", 1, 40, len(PARAGRAPHS[40]) + 2),
+        (1, "added", 1, 40, len("rewritten. ")),
+        (2, "reordered", None, None, None),
+        (5, "added", 0, 1, 3),
+    }
+    assert locate_sentence_edits(versions[0].limit(0), versions[1].limit(0)).collect() == []
