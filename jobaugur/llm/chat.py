@@ -61,14 +61,15 @@ def format_conversations(
 def parse_conversations(formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Read ``text`` and ``loss_spans`` back: add ``turns`` (``role``, ``text``) and ``loss_texts``, both unescaped.
 
-    A text that the template did not produce, a null one included, is an error.
+    A null or empty text has no turns, and a span that is null or lacks a bound is skipped. Any other text that the
+    template did not produce is an error. Columns named like the new ones are replaced; all others are kept.
     """
 
     def parse(batch: pa.Array) -> list:
         turns, loss_texts = [], []
         for row in batch.to_pylist():
-            text, spans = row["text"], row["loss_spans"] or []
-            turns.append([each.turn for each in template.parse(text)])
+            text, spans = row["text"], [span for span in row["loss_spans"] or [] if span and None not in span.values()]
+            turns.append([each.turn for each in template.parse(text)] if text else [])
             loss_texts.append([template.unescape(text[span["start"] : span["end"]]) for span in spans])
         return [turns, loss_texts]
 

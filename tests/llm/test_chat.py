@@ -80,6 +80,13 @@ def test_odd_rows_are_ordered_rendered_and_masked(spark):
     assert format_conversations(frame(spark, [], TURNS)).collect() == []
 
 
+def test_missing_texts_and_spans_parse_to_nothing(spark):
+    rows = [(0, None, None), (1, "", []), (2, "<s>[REPLY]yes</s>", [None, (None, 13), (10, 13)])]
+    stored = frame(spark, rows, "conv_id long, text string, loss_spans array<struct<start: long, end: long>>")
+    parsed = parse_conversations(with_clashing_columns(stored)).orderBy("conv_id").select("turns", "loss_texts")
+    assert parsed.collect() == [([], []), ([], []), ([("assistant", "yes")], ["yes"])]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_conversation_continues_in_bounded_parts(spark):
     texts = [*ODD_TEXTS, prose(100_000, 1), *map(str, range(300))]
