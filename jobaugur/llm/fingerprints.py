@@ -2,8 +2,8 @@
 
 A paragraph is what lies between line feeds. A section is a run of paragraphs that ends at an empty one, or at one whose
 hash says so. These ends depend on content and not on position, so an insertion changes one section and leaves the later
-ones as they were. The leaves are a paragraph's sentences, so that even a text without line feeds has branches. Equal
-roots mean equal texts, and the branches that differ lead to the edits.
+ones as they were. Equal roots mean equal texts, and the branches that differ lead to the edits. Each paragraph also
+lists its sentences, so that edits can be measured and located even in a text without line feeds.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from jobaugur.llm.batches import whole_text
 PARAGRAPHS_PER_SECTION = 8
 
 # A sentence ends after a closing mark and a space, or after a full-width closing mark.
-_SENTENCE_END = "(?<=[.!?] |[。！？])"
+_SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
 
 
 def merkle_tree(text: Column | str, paragraphs_per_section: int = PARAGRAPHS_PER_SECTION) -> Column:
@@ -26,18 +26,16 @@ def merkle_tree(text: Column | str, paragraphs_per_section: int = PARAGRAPHS_PER
 
     A section has a ``hash``, the number of its ``first`` paragraph (from 0), and ``paragraphs``. A paragraph has a
     ``hash``, ``n_chars`` and ``sentences``, each again with a ``hash`` and ``n_chars``. Every paragraph counts as
-    ending in a line feed. Hashes are SHA-256 with a prefix per level. Null is the empty text.
+    ending in a line feed. Hashes are SHA-256 with a prefix per level, except that sentences, on which equality does not
+    rest, take the far cheaper xxHash64. Null is the empty text.
     """
 
     def leaf(sentence: Column) -> Column:
-        return F.struct(_hash("sentence", sentence).alias("hash"), F.length(sentence).alias("n_chars"))
+        return F.struct(F.xxhash64(sentence).alias("hash"), F.length(sentence).alias("n_chars"))
 
     def paragraph_of(line: Column) -> Column:
-        def node(sentences: Column) -> Column:
-            digest = _hash("paragraph", F.array_join(sentences["hash"], ""))
-            return F.struct(digest.alias("hash"), (F.length(line) + 1).alias("n_chars"), sentences.alias("sentences"))
-
-        return _let(F.transform(F.split(F.concat(line, F.lit("\n")), _SENTENCE_END), leaf), node)
+        sentences = F.transform(_sentences(line), leaf).alias("sentences")
+        return F.struct(_hash("paragraph", line).alias("hash"), (F.length(line) + 1).alias("n_chars"), sentences)
 
     def sections_of(nodes: Column) -> Column:
         def end_after(paragraph: Column, number: Column) -> Column:
@@ -74,8 +72,10 @@ def likeness(tree: Column, other: Column) -> Column:
     """From 0 to 1: the share of two trees' characters that lie in sentences they both have, each counted once."""
 
     def chars(sentences: Column) -> Column:
-        sizes = F.transform(sentences, lambda sentence: F.substring_index(sentence, ":", -1).cast("long"))
-        return F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size)
+        def add(total: Column, sentence: Column) -> Column:
+            return total + F.substring_index(sentence, ":", 1).cast("long")
+
+        return F.aggregate(sentences, F.lit(0).cast("long"), add)
 
     def share(both: Column) -> Column:
         return 2 * chars(F.array_intersect(both[0], both[1])) / (chars(both[0]) + chars(both[1]))
@@ -152,9 +152,19 @@ def _unpaired(nodes: DataFrame) -> DataFrame:
 
 
 def _leaves(tree: Column) -> Column:
-    """The distinct sentences as ``hash:n_chars``. Set operations take linear time on strings, but not on structs."""
+    """The distinct sentences as ``n_chars:hash``. Set operations take linear time on strings, but not on structs."""
     sentences = F.flatten(F.flatten(tree["sections"]["paragraphs"])["sentences"])
-    return F.array_distinct(F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["hash"], leaf["n_chars"])))
+    return F.array_distinct(F.transform(sentences, lambda leaf: F.concat_ws(":", leaf["n_chars"], leaf["hash"])))
+
+
+def _sentences(paragraph: Column) -> Column:
+    """A space stands in for the paragraph's line feed, so that a sentence reads the same wherever it stands.
+
+    Plain replacements mark the ends, which is much faster than a pattern that looks behind every character.
+    """
+    for end in _SENTENCE_ENDS:
+        paragraph = F.replace(paragraph, F.lit(end), F.lit(f"{end}\n"))
+    return F.split(F.concat(paragraph, F.lit(" ")), "\n")
 
 
 def _hash(level: str, content: Column) -> Column:

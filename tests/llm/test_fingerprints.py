@@ -7,6 +7,7 @@ import zlib
 from hashlib import sha256
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from jobaugur.llm.fingerprints import (
@@ -27,10 +28,14 @@ def digest(text: str) -> str:
     return sha256(text.encode()).hexdigest()
 
 
+def spark_xxhash64(text: str) -> int:
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
+
+
 def plain_paragraph(paragraph: str) -> tuple:
     sentences = re.findall(r".*?(?:[.!?] |[。！？\n])", paragraph + "\n")
-    leaves = [(digest(f"sentence:{sentence}"), len(sentence)) for sentence in sentences]
-    return digest("paragraph:" + "".join(leaf for leaf, _ in leaves)), len(paragraph) + 1, leaves
+    leaves = [(spark_xxhash64(sentence.replace("\n", " ")), len(sentence)) for sentence in sentences]
+    return digest(f"paragraph:{paragraph}"), len(paragraph) + 1, leaves
 
 
 def plain_tree(text: str | None) -> tuple:
@@ -70,7 +75,7 @@ def test_likeness_is_the_share_of_common_sentences(spark):
         ("aaa\nb", "aaa\nccccc", 0.5),
         ("a\na\nb", "a\nc", 0.5),
         ("One line. Its close", "One line. Other end", 0.5),
-        (". ".join(numbers[:40_000]) + ".", ". ".join(numbers[19_999:59_999]) + ".", 0.5),
+        (". ".join(numbers[:40_000]) + ".", ". ".join(numbers[20_000:]) + ".", 0.5),
         ("a", "b", 0),
         ("a", None, 0),
         ("\n".join(numbers[:40_000]), "\n".join(numbers[20_000:]), 0.5),
