@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from jobaugur.errors import JobError
 from jobaugur.plans import (
@@ -29,6 +29,7 @@ from jobaugur.plans import (
     training,
 )
 from jobaugur.reporting import log
+from jobaugur.session import open_session
 from jobaugur.settings import DEFAULT_RULES, load_rules
 from jobaugur.sources.csv import write_csv
 from jobaugur.sources.tables import write_table
@@ -90,7 +91,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     values = {name: tuple(value) if isinstance(value, list) else value for name, value in arguments.items()}
     try:
         rules = load_rules(rules_file) if rules_file else DEFAULT_RULES
-        spark = SparkSession.builder.appName(f"jobaugur {command}").getOrCreate()
+        spark = open_session(f"jobaugur {command}")
         result = commands()[command](spark, **values, rules=rules)
         if save and save.endswith(".csv"):
             write_csv(result, save)

@@ -9,6 +9,7 @@ import pytest
 
 from jobaugur import cli
 from jobaugur.reporting import log
+from jobaugur.session import open_session
 from jobaugur.sources.csv import read_csv
 from tests.builders import reading, write_folder
 
@@ -28,6 +29,11 @@ def test_help(command, capsys):
     assert "usage: jobaugur" in capsys.readouterr().out
 
 
+def test_a_running_session_keeps_its_settings(spark):
+    memory = spark.conf.get("spark.driver.memory")
+    assert open_session("joined") is spark and spark.conf.get("spark.driver.memory") == memory
+
+
 def test_the_readme_lists_every_command():
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert cli.commands().keys() <= set(re.findall(r"`([a-z-]+)`", readme))
