@@ -22,6 +22,7 @@ from jobaugur.llm.pii import fit_pii_tagger, planted_spans, redact_pii
 from jobaugur.llm.quality import fit_quality_model, keep_good
 from jobaugur.llm.queries import WORD_TOKENIZER, read_corpus_table
 from jobaugur.llm.storage import stored
+from jobaugur.session import open_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -93,8 +94,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
     arguments = parser.parse_args()
-    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    run(spark, arguments.data_dir).write.parquet(arguments.output)
+    run(open_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
