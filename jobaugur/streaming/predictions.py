@@ -48,16 +48,18 @@ def track_outcomes(
 
     Either side may arrive first and may be revised, which a stream-stream join cannot take back. Both therefore go
     into one ``ledger`` of current facts. A batch counts again, and writes, only the days on which its jobs start or
-    used to start.
+    used to start. It scans the ledger for them, but shuffles it only if those days hold too many jobs to broadcast.
     """
     facts = _current_facts(scores, readings, rules)
     ledger = feed.table("ledger", facts.schema, _FACT)
 
     def tally(current: DataFrame, outcomes: DataFrame) -> DataFrame:
-        matched = current.where("is_score").join(outcomes.where(F.col("label").isNotNull()), ["row_id", "segment"])
+        labeled = Lookup(outcomes.dropna(subset="label"), ["row_id", "segment"])
+        matched = labeled.attach(current.where("is_score")).dropna(subset="label")
         return alert_outcomes(matched, ["model_name", *_DAY], threshold)
 
-    daily = feed.table("daily", tally(ledger.read(), _outcomes(ledger.read(), rules)).schema, ["model_name", *_DAY])
+    no_facts = ledger.read().limit(0)
+    daily = feed.table("daily", tally(no_facts, _outcomes(no_facts, rules)).schema, ["model_name", *_DAY])
 
     def recount(changed: DataFrame, _: int) -> None:
         before = ledger.read()
