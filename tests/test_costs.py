@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from jobaugur.models import inspection
 from jobaugur.models.boosting import TrainingSet
 from tests.builders import TINY_TREES
 
@@ -21,3 +22,10 @@ def models(jobs):
 
 def test_tasks_of_a_small_fit_are_sent_at_most_two_earlier_trees(models):
     assert models.models["S"].trees.getCheckpointInterval() == 2
+
+
+def test_the_curve_of_few_jobs_takes_one_task_and_walks_the_trees_once(jobs, models, capsys):
+    staged = inspection._staged(models, jobs, 1)
+    staged.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert staged.rdd.getNumPartitions() == 1
