@@ -6,6 +6,7 @@ import pytest
 
 from jobaugur.models import inspection
 from jobaugur.models.boosting import TrainingSet
+from jobaugur.models.store import load_models, save_models
 from tests.builders import TINY_TREES
 
 
@@ -29,3 +30,9 @@ def test_the_curve_of_few_jobs_takes_one_task_and_walks_the_trees_once(jobs, mod
     staged.explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
     assert staged.rdd.getNumPartitions() == 1
+
+
+def test_saved_models_are_not_unpacked_for_every_small_partition(spark, jobs, models, tmp_path):
+    save_models(models, str(tmp_path), ["S"])
+    scored = load_models(spark, str(tmp_path)).score(jobs, ["jid"])
+    assert (scored.rdd.getNumPartitions(), scored.count()) == (1, 600)
