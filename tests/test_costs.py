@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from jobaugur.models import inspection
+from jobaugur.models import boosting, inspection
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
-from tests.builders import TINY_TREES
+from tests.builders import TINY_TREES, frame
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +36,12 @@ def test_saved_models_are_not_unpacked_for_every_small_partition(spark, jobs, mo
     save_models(models, str(tmp_path), ["S"])
     scored = load_models(spark, str(tmp_path)).score(jobs, ["jid"])
     assert (scored.rdd.getNumPartitions(), scored.count()) == (1, 600)
+
+
+def test_numbers_find_their_nearest_grid_point_without_testing_every_cut(spark, capsys):
+    values = [boosting.MISSING_NUMBER, 0.0, 4.0, 5.0, 6.0, 10.0]
+    rows = frame(spark, [([value, float(code)],) for code, value in enumerate(values)], "inputs array<double>")
+    binned = rows.select(boosting._binned(rows, ["load", "account"], 4))
+    assert {row[0][1]: row[0][0] for row in binned.collect()} == dict(enumerate([values[0], 0, 0, 0, 10, 10]))
+    binned.explain()
+    assert "filter(" not in capsys.readouterr().out
