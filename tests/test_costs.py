@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from jobaugur.models import boosting, inspection
+from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
 from tests.builders import TINY_TREES, frame
@@ -45,3 +46,13 @@ def test_numbers_find_their_nearest_grid_point_without_testing_every_cut(spark,
     assert {row[0][1]: row[0][0] for row in binned.collect()} == dict(enumerate([values[0], 0, 0, 0, 10, 10]))
     binned.explain()
     assert "filter(" not in capsys.readouterr().out
+
+
+def test_packed_sequences_give_the_same_gradient_in_several_passes(spark):
+    n_jobs, generator = 2 * sequence.JOBS_PER_PASS + 7, np.random.default_rng(0)
+    inputs, labels = generator.normal(size=(n_jobs, 2, 5)), generator.integers(2, size=n_jobs)
+    listed = zip(inputs.reshape(n_jobs, -1).tolist(), labels.tolist(), strict=True)
+    rows = frame(spark, listed, "inputs array<double>, label int").repartition(1)
+    weights = sequence.initial_weights(2, sequence.Recurrent(hidden=3))
+    found = sequence._summed_gradient(rows.withColumn("inputs", sequence._packed(rows.inputs)), weights, 3)
+    assert found == pytest.approx(n_jobs * sequence.loss_gradient(weights, 3, inputs.transpose(2, 0, 1), labels)[1])
