@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
 from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
-from tests.builders import TINY_TREES, frame
+from jobaugur.plans import live
+from jobaugur.settings import Rules
+from tests.builders import TINY_TREES, frame, reading, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +60,17 @@ def test_packed_sequences_give_the_same_gradient_in_several_passes(spark):
     weights = sequence.initial_weights(2, sequence.Recurrent(hidden=3))
     found = sequence._summed_gradient(rows.withColumn("inputs", sequence._packed(rows.inputs)), weights, 3)
     assert found == pytest.approx(n_jobs * sequence.loss_gradient(weights, 3, inputs.transpose(2, 0, 1), labels)[1])
+
+
+def test_a_streamed_batch_is_not_scored_in_a_task_per_state_store(spark, models, tmp_path, monkeypatch):
+    score, tasks = boosting.ModelSet.score, []
+
+    def counting_tasks(self, rows, keep):
+        tasks.append(rows.rdd.getNumPartitions())
+        return score(self, rows, keep)
+
+    monkeypatch.setattr(boosting.ModelSet, "score", counting_tasks)
+    save_models(models, saved := str(tmp_path / "models"), ["S"])
+    folder = write_folder(tmp_path / "data", scoring_telemetry=[reading(jid=str(job)) for job in range(40)])
+    assert live.stream_scoring(spark, folder, models=saved, rules=Rules(signals=("value_nfs",))).count() == 40
+    assert max(tasks) <= math.ceil(spark.sparkContext.defaultParallelism / 3)
