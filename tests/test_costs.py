@@ -10,9 +10,11 @@ import pytest
 from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
-from jobaugur.plans import live
+from jobaugur.operators import summaries
+from jobaugur.plans import features, features_sql, live
 from jobaugur.settings import Rules
 from tests.builders import TINY_TREES, frame, reading, write_folder
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +76,16 @@ def test_a_streamed_batch_is_not_scored_in_a_task_per_state_store(spark, models,
     folder = write_folder(tmp_path / "data", scoring_telemetry=[reading(jid=str(job)) for job in range(40)])
     assert live.stream_scoring(spark, folder, models=saved, rules=Rules(signals=("value_nfs",))).count() == 40
     assert max(tasks) <= math.ceil(spark.sparkContext.defaultParallelism / 3)
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (features.labeled_features, features_sql.LABELED_FEATURES),
+        (features.window_sweep_features, features_sql.WINDOW_SWEEP_FEATURES),
+    ],
+    ids=["one window", "sweep"],
+)
+def test_sharded_and_whole_jobs_together_give_the_exact_features(spark, hostile_tables, monkeypatch, job, statement):
+    monkeypatch.setattr(summaries, "MAX_UNSHARDED_READINGS", 4)
+    assert_matches_sql(job(spark, hostile_tables), hostile_tables, statement)

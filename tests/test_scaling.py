@@ -97,8 +97,9 @@ def test_dropping_late_readings_before_the_runtime_join_changes_nothing(spark, h
 def test_features_take_one_scan_three_shuffles_and_only_the_columns_they_need(spark, tables, plan_of, build):
     plan = plan_of(build(Dataset(spark, tables).telemetry))
     steps = [step for step in re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE) if step not in ("Filter", "Project")]
-    assert steps[:4] == ["Scan", "HashAggregate", "Exchange", "HashAggregate"]
-    assert (steps.count("Scan"), steps.count("Exchange"), steps.count("SortAggregate")) == (1, 3, 0)
+    copied = ["Generate"] if build is window_sweep_features else []
+    assert steps[:-1] == ["Scan", "Exchange", *copied, "Sort", "Window", "HashAggregate", "HashAggregate"]
+    assert (steps.count("Scan"), steps.count("Exchange"), steps.count("SortAggregate")) == (1, 1, 0)
     assert "Not(EqualTo(exitcode,CANCELLED))" in plan
     assert not re.search("Python|collect_|host_list|jobname|end_time", plan)
 
