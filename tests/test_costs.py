@@ -11,9 +11,10 @@ from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
 from jobaugur.operators import summaries
+from jobaugur.operators.features import window_sweep_features
 from jobaugur.plans import features, features_sql, live
 from jobaugur.settings import Rules
-from tests.builders import TINY_TREES, frame, reading, write_folder
+from tests.builders import TINY_TREES, frame, reading, telemetry, write_folder
 from tests.compare import assert_matches_sql
 
 
@@ -89,3 +90,9 @@ def test_a_streamed_batch_is_not_scored_in_a_task_per_state_store(spark, models,
 def test_sharded_and_whole_jobs_together_give_the_exact_features(spark, hostile_tables, monkeypatch, job, statement):
     monkeypatch.setattr(summaries, "MAX_UNSHARDED_READINGS", 4)
     assert_matches_sql(job(spark, hostile_tables), hostile_tables, statement)
+
+
+def test_a_sweep_gets_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(summaries, "MAX_READINGS_PER_TASK", 20)
+    readings = telemetry(spark, [reading(jid=str(job)) for job in range(60)])
+    assert window_sweep_features(readings, Rules(signals=("value_nfs",))).rdd.getNumPartitions() == 60 * 4 // 20
