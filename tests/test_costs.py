@@ -13,7 +13,9 @@ from jobaugur.models.store import load_models, save_models
 from jobaugur.operators import summaries
 from jobaugur.operators.features import window_sweep_features
 from jobaugur.plans import features, features_sql, live
+from jobaugur.session import COPY_SETTINGS
 from jobaugur.settings import Rules
+from jobaugur.streaming.runner import Feed
 from tests.builders import TINY_TREES, frame, reading, telemetry, write_folder
 from tests.compare import assert_matches_sql
 
@@ -96,3 +98,19 @@ def test_a_sweep_gets_more_tasks_instead_of_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(summaries, "MAX_READINGS_PER_TASK", 20)
     readings = telemetry(spark, [reading(jid=str(job)) for job in range(60)])
     assert window_sweep_features(readings, Rules(signals=("value_nfs",))).rdd.getNumPartitions() == 60 * 4 // 20
+
+
+def test_ingest_writes_without_sorting_and_leaves_the_callers_settings_alone(spark, tmp_path, monkeypatch):
+    run, settings = Feed.run, {}
+
+    def recording(feed, writer):
+        settings.update(feed.spark.conf.getAll)
+        assert not COPY_SETTINGS.keys() & spark.conf.getAll.keys()
+        run(feed, writer)
+
+    monkeypatch.setattr(Feed, "run", recording)
+    files = live.stream_ingest(spark, write_folder(tmp_path, telemetry=[reading(segment=name) for name in "SCASCA"]))
+    assert dict(files.select("segment", "n_readings").collect()) == {"S": 2, "C": 2, "A": 2}
+    assert int(settings["spark.sql.maxConcurrentOutputFileWriters"]) > 3
+    assert settings["spark.sql.session.timeZone"] == spark.conf.get("spark.sql.session.timeZone")
+    assert files.sparkSession is spark
