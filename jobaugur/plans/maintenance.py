@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from jobaugur.operators import inventory
 from jobaugur.operators.features import feature_inputs, labeled_features
 from jobaugur.operators.joins import Lookup
 from jobaugur.operators.releases import JOB, Release, file_sizes
+from jobaugur.session import copying_session
 from jobaugur.settings import DEFAULT_RULES, Rules
 from jobaugur.sources.changes import KeyedTable
 from jobaugur.sources.csv import read_csv, write_csv
@@ -64,7 +67,7 @@ def compact(
 
     Only the months that have readings, or those of them in ``months``, are replaced. Returns what each now holds.
     """
-    readings = inventory.with_month(read_telemetry(spark, telemetry, rules))
+    readings = inventory.with_month(read_telemetry(copying_session(spark), telemetry, rules))
     if months is not None:
         readings = readings.where(F.col("month").isin(*months))
     table = _compacted(spark, output, rules)
@@ -81,12 +84,15 @@ def merge_release(spark: SparkSession, compacted: str, release: str, *, rules: R
     """Merge a later release into compacted telemetry, replacing reissued files whole and adding new ones.
 
     Only months that gain or lose readings are rewritten, and a rerun gives the same table. Returns each file's fate.
+    The stored readings keep their order, so only those of the release are shuffled.
     """
-    table = _compacted(spark, compacted, rules)
-    table.recover()
+    table, rewritten = _compacted(spark, compacted, rules), _compacted(copying_session(spark), compacted, rules)
+    rewritten.recover()
     earlier, reissue = table.read(), Release(inventory.with_month(read_telemetry(spark, release, rules)))
     sizes_before = checkpoint(file_sizes(earlier))
-    table.update(table.partitions_of(reissue.affected(earlier, table.partition_by)), reissue.applied_to, _READING_ORDER)
+    months = table.partitions_of(reissue.affected(earlier, table.partition_by))
+    in_order = partial(table.clustered, sort_by=_READING_ORDER)
+    rewritten.update(months, partial(reissue.applied_to, arrange=in_order), sort_by=None)
     return reissue.file_changes(sizes_before, table.read())
 
 

@@ -12,9 +12,10 @@ from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
 from jobaugur.operators import summaries
 from jobaugur.operators.features import window_sweep_features
-from jobaugur.plans import features, features_sql, live
+from jobaugur.plans import features, features_sql, live, storage
 from jobaugur.session import COPY_SETTINGS
 from jobaugur.settings import Rules
+from jobaugur.sources.tables import PartitionedTable
 from jobaugur.streaming.runner import Feed
 from tests.builders import TINY_TREES, frame, reading, telemetry, write_folder
 from tests.compare import assert_matches_sql
@@ -114,3 +115,16 @@ def test_ingest_writes_without_sorting_and_leaves_the_callers_settings_alone(spa
     assert int(settings["spark.sql.maxConcurrentOutputFileWriters"]) > 3
     assert settings["spark.sql.session.timeZone"] == spark.conf.get("spark.sql.session.timeZone")
     assert files.sparkSession is spark
+
+
+def test_merging_a_release_shuffles_only_its_own_readings(spark, tmp_path, monkeypatch):
+    clustered, shuffled = PartitionedTable.clustered, []
+
+    def counting_rows(self, rows, sort_by):
+        shuffled.append(rows.count())
+        return clustered(self, rows, sort_by)
+
+    monkeypatch.setattr(PartitionedTable, "clustered", counting_rows)
+    folder = write_folder(tmp_path, telemetry=[reading()] * 9, telemetry_reissue=[reading(source_file="b_S.parquet")])
+    assert dict(storage.reissue_merge(spark, folder).select("action", "n_after").collect()) == {"kept": 9, "added": 1}
+    assert shuffled == [9, 1]
