@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from jobaugur.concurrency import concurrently
 from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
@@ -128,3 +129,12 @@ def test_merging_a_release_shuffles_only_its_own_readings(spark, tmp_path, monke
     folder = write_folder(tmp_path, telemetry=[reading()] * 9, telemetry_reissue=[reading(source_file="b_S.parquet")])
     assert dict(storage.reissue_merge(spark, folder).select("action", "n_after").collect()) == {"kept": 9, "added": 1}
     assert shuffled == [9, 1]
+
+
+def test_fits_of_one_training_set_share_its_binned_inputs(spark, jobs, monkeypatch):
+    binned, calls = boosting._binned, []
+    monkeypatch.setattr(boosting, "_binned", lambda *arguments: calls.append(1) or binned(*arguments))
+    shared, _ = concurrently(spark, TrainingSet(jobs, TINY_TREES).fit, [["age"], ["age", "load"]])
+    assert len(calls) == 1
+    alone = TrainingSet(jobs.drop("load"), TINY_TREES).fit()
+    assert dict(shared.score(jobs, ["jid"]).collect()) == dict(alone.score(jobs, ["jid"]).collect())
