@@ -11,6 +11,7 @@ from jobaugur.concurrency import concurrently
 from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
+from jobaugur.models.training import LabelCounts
 from jobaugur.operators import summaries
 from jobaugur.operators.features import window_sweep_features
 from jobaugur.plans import features, features_sql, live, storage
@@ -138,3 +139,9 @@ def test_fits_of_one_training_set_share_its_binned_inputs(spark, jobs, monkeypat
     assert len(calls) == 1
     alone = TrainingSet(jobs.drop("load"), TINY_TREES).fit()
     assert dict(shared.score(jobs, ["jid"]).collect()) == dict(alone.score(jobs, ["jid"]).collect())
+
+
+def test_a_fit_leaves_half_of_the_cores_to_the_other_segments(spark, jobs):
+    training, cores = TrainingSet(jobs, TINY_TREES), spark.sparkContext.defaultParallelism
+    training.label_counts["S"] = LabelCounts(50_000 * cores, 1)
+    assert training._binned_jobs("S", ("load",), 4).rdd.getNumPartitions() == math.ceil(cores / 2)
