@@ -12,9 +12,10 @@ from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
 from jobaugur.models.training import LabelCounts
-from jobaugur.operators import summaries
+from jobaugur.operators import assembly, summaries
 from jobaugur.operators.features import window_sweep_features
 from jobaugur.plans import features, features_sql, live, storage
+from jobaugur.plans.training import build_submission
 from jobaugur.session import COPY_SETTINGS
 from jobaugur.settings import Rules
 from jobaugur.sources.tables import PartitionedTable
@@ -145,3 +146,13 @@ def test_a_fit_leaves_half_of_the_cores_to_the_other_segments(spark, jobs):
     training, cores = TrainingSet(jobs, TINY_TREES), spark.sparkContext.defaultParallelism
     training.label_counts["S"] = LabelCounts(50_000 * cores, 1)
     assert training._binned_jobs("S", ("load",), 4).rdd.getNumPartitions() == math.ceil(cores / 2)
+
+
+def test_predictions_are_assembled_from_scores_that_were_computed_once(spark, models, tmp_path, monkeypatch, capsys):
+    assemble = assembly.assemble
+    monkeypatch.setattr(assembly, "assemble", lambda scores, *others: scores.explain() or assemble(scores, *others))
+    save_models(models, saved := str(tmp_path / "models"), ["S"])
+    folder = write_folder(tmp_path / "data", scoring_telemetry=[reading()], required_ids=[("S_1",)])
+    assert build_submission(spark, folder, models=saved, rules=Rules(signals=("value_nfs",))).first().source == "model"
+    plan = capsys.readouterr().out
+    assert "ExistingRDD" in plan and "UDF" not in plan
