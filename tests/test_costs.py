@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -14,15 +15,17 @@ from jobaugur.models.store import load_models, save_models
 from jobaugur.models.training import LabelCounts
 from jobaugur.operators import assembly, summaries
 from jobaugur.operators.features import window_sweep_features
-from jobaugur.plans import features, features_sql, live, storage
-from jobaugur.plans.training import build_submission
+from jobaugur.plans import features, features_sql, live, stages, storage
+from jobaugur.plans.training import build_submission, score_with_saved_models
 from jobaugur.session import COPY_SETTINGS
 from jobaugur.settings import Rules
 from jobaugur.sources.tables import PartitionedTable
 from jobaugur.streaming.runner import Feed
-from tests.builders import TINY_TREES, frame, reading, telemetry, write_folder
+from tests.builders import QUICK_RULES, TINY_TREES, frame, learnable_readings, reading, telemetry, write_folder
 from tests.compare import assert_matches_sql
 
+CPU_ONLY = QUICK_RULES.override(signals=("value_cpuuser",))
+
 
 @pytest.fixture(scope="module")
 def jobs(spark):
@@ -156,3 +159,33 @@ def test_predictions_are_assembled_from_scores_that_were_computed_once(spark, mo
     assert build_submission(spark, folder, models=saved, rules=Rules(signals=("value_nfs",))).first().source == "model"
     plan = capsys.readouterr().out
     assert "ExistingRDD" in plan and "UDF" not in plan
+
+
+def test_numbers_are_binned_a_batch_at_a_time(spark, capsys):
+    rows = spark.range(0, 20_001, 1, 1).selectExpr("array(double(id), double(id % 11)) AS inputs")
+    binned = rows.select(boosting._binned(rows, ["account", "load"], 4))
+    assert [row[0] for row in binned.collect()] == [[job, 10 * (job % 11 > 5)] for job in range(20_001)]
+    binned.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
+@pytest.fixture
+def side_by_side(tmp_path, monkeypatch) -> str:
+    """A data folder, for which training and the scoring features each start only once the other is under way."""
+    both = Barrier(2, timeout=180)
+
+    def waiting(stage):
+        def started(*arguments, **options):
+            both.wait()
+            return stage(*arguments, **options)
+
+        return started
+
+    for name in ("train_models", "build_scoring_features"):
+        monkeypatch.setattr(stages, name, waiting(getattr(stages, name)))
+    tables = {"telemetry": learnable_readings(120), "scoring_telemetry": [reading()], "required_ids": [("S_1",)]}
+    return write_folder(tmp_path, **tables)
+
+
+def test_jobs_to_score_are_prepared_while_their_models_are_fitted(spark, side_by_side):
+    assert [row.row_id for row in score_with_saved_models(spark, side_by_side, rules=CPU_ONLY).collect()] == ["S_1"]
