@@ -16,6 +16,7 @@ from jobaugur.models.training import LabelCounts
 from jobaugur.operators import assembly, summaries
 from jobaugur.operators.features import window_sweep_features
 from jobaugur.plans import features, features_sql, live, stages, storage
+from jobaugur.plans.run import end_to_end_run
 from jobaugur.plans.training import build_submission, score_with_saved_models
 from jobaugur.session import COPY_SETTINGS
 from jobaugur.settings import Rules
@@ -189,3 +190,7 @@ def side_by_side(tmp_path, monkeypatch) -> str:
 
 def test_jobs_to_score_are_prepared_while_their_models_are_fitted(spark, side_by_side):
     assert [row.row_id for row in score_with_saved_models(spark, side_by_side, rules=CPU_ONLY).collect()] == ["S_1"]
+
+
+def test_a_whole_run_prepares_the_jobs_to_score_during_the_fit(spark, side_by_side):
+    assert end_to_end_run(spark, side_by_side, rules=CPU_ONLY).where("segment = 'S'").first().n_scored == 1
