@@ -194,3 +194,12 @@ def test_jobs_to_score_are_prepared_while_their_models_are_fitted(spark, side_by
 
 def test_a_whole_run_prepares_the_jobs_to_score_during_the_fit(spark, side_by_side):
     assert end_to_end_run(spark, side_by_side, rules=CPU_ONLY).where("segment = 'S'").first().n_scored == 1
+
+
+def test_a_fit_stores_its_jobs_once_and_leaves_nothing_cached(jobs, monkeypatch):
+    checkpoint, binned, stored, unbinned = boosting.checkpoint, boosting._binned, [], []
+    monkeypatch.setattr(boosting, "checkpoint", lambda rows: stored.append(rows) or checkpoint(rows))
+    monkeypatch.setattr(boosting, "_binned", lambda rows, *others: unbinned.append(rows) or binned(rows, *others))
+    TrainingSet(jobs, TINY_TREES).fit()
+    assert len(stored) == 1
+    assert [rows.storageLevel.useDisk for rows in unbinned] == [False]
