@@ -13,7 +13,7 @@ from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
 from jobaugur.models.training import LabelCounts
-from jobaugur.operators import assembly, summaries
+from jobaugur.operators import assembly, history, summaries
 from jobaugur.operators.features import window_sweep_features
 from jobaugur.plans import features, features_sql, live, stages, storage
 from jobaugur.plans.run import end_to_end_run
@@ -203,3 +203,15 @@ def test_a_fit_stores_its_jobs_once_and_leaves_nothing_cached(jobs, monkeypatch)
     TrainingSet(jobs, TINY_TREES).fit()
     assert len(stored) == 1
     assert [rows.storageLevel.useDisk for rows in unbinned] == [False]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_readings_are_not_joined_with_typical_runtimes_just_to_be_counted(spark, monkeypatch, capsys):
+    checkpoint = summaries.checkpoint
+    monkeypatch.setattr(summaries, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monkeypatch.setattr(summaries, "MAX_UNSHARDED_READINGS", 2)
+    readings = telemetry(spark, [reading(0), reading(60), reading(9_000), reading(jid="2")])
+    found = history.typical_runtime_features(readings, CPU_ONLY)
+    counting = capsys.readouterr().out
+    assert "_size" in counting and "Join" not in counting
+    assert sorted(found.select("jid", "n_rows_in_window").collect()) == [("1", 2), ("2", 1)]
