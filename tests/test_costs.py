@@ -15,7 +15,7 @@ from jobaugur.models.store import load_models, save_models
 from jobaugur.models.training import LabelCounts
 from jobaugur.operators import assembly, history, summaries
 from jobaugur.operators.features import window_sweep_features
-from jobaugur.plans import features, features_sql, live, stages, storage
+from jobaugur.plans import experiments, features, features_sql, live, stages, storage
 from jobaugur.plans.run import end_to_end_run
 from jobaugur.plans.training import build_submission, score_with_saved_models
 from jobaugur.session import COPY_SETTINGS
@@ -215,3 +215,13 @@ def test_readings_are_not_joined_with_typical_runtimes_just_to_be_counted(spark,
     counting = capsys.readouterr().out
     assert "_size" in counting and "Join" not in counting
     assert sorted(found.select("jid", "n_rows_in_window").collect()) == [("1", 2), ("2", 1)]
+
+
+def test_both_cancellation_policies_share_one_count_of_the_readings(spark, tmp_path, monkeypatch, capsys):
+    checkpoint = summaries.checkpoint
+    for module in (summaries, experiments):
+        monkeypatch.setattr(module, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    folder = write_folder(tmp_path, telemetry=[reading(exitcode="COMPLETED"), reading(jid="2", exitcode="CANCELLED")])
+    summary = experiments.cancelled_policy_models(spark, folder, rules=CPU_ONLY)
+    assert capsys.readouterr().out.count("FileScan parquet") == 3
+    assert dict(summary.select("policy", "n_train").collect()) == {"drop": 1, "negative": 2}
