@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 from threading import Barrier
 
 import numpy as np
@@ -225,3 +226,12 @@ def test_both_cancellation_policies_share_one_count_of_the_readings(spark, tmp_p
     summary = experiments.cancelled_policy_models(spark, folder, rules=CPU_ONLY)
     assert capsys.readouterr().out.count("FileScan parquet") == 3
     assert dict(summary.select("policy", "n_train").collect()) == {"drop": 1, "negative": 2}
+
+
+def test_folds_do_not_reread_jobs_that_are_later_than_all_of_them(spark, tmp_path, monkeypatch):
+    checkpoint, stored = experiments.checkpoint, []
+    monkeypatch.setattr(experiments, "checkpoint", lambda rows: stored.append(rows.count()) or checkpoint(rows))
+    starts = [datetime(2016, 6, 1), datetime(2016, 12, 31), datetime(2016, 12, 31, 0, 0, 1)]
+    folder = write_folder(tmp_path, telemetry=[reading(jid=str(start), start=start) for start in starts])
+    fold = experiments.rolling_backtest(spark, folder, folds=1, rules=CPU_ONLY).where("segment = 'S'").first()
+    assert (stored, fold.n_train, fold.n_val) == ([2], 1, 1)
