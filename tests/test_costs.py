@@ -235,3 +235,13 @@ def test_folds_do_not_reread_jobs_that_are_later_than_all_of_them(spark, tmp_pat
     folder = write_folder(tmp_path, telemetry=[reading(jid=str(start), start=start) for start in starts])
     fold = experiments.rolling_backtest(spark, folder, folds=1, rules=CPU_ONLY).where("segment = 'S'").first()
     assert (stored, fold.n_train, fold.n_val) == ([2], 1, 1)
+
+
+def test_plain_and_weighted_fits_read_ready_vectors(jobs, monkeypatch, capsys):
+    fit = boosting.GBTClassifier.fit
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", lambda learner, rows: rows.explain() or fit(learner, rows))
+    training = TrainingSet(jobs, TINY_TREES)
+    training.fit()
+    training.fit(balanced=True)
+    plans = capsys.readouterr().out
+    assert plans.count("ExistingRDD") == 2 and "UDF" not in plans
