@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import datetime
 from threading import Barrier
 
@@ -245,3 +246,13 @@ def test_plain_and_weighted_fits_read_ready_vectors(jobs, monkeypatch, capsys):
     training.fit(balanced=True)
     plans = capsys.readouterr().out
     assert plans.count("ExistingRDD") == 2 and "UDF" not in plans
+
+
+def test_many_inputs_are_prepared_by_code_that_the_jvm_compiles(spark, capsys):
+    names, values = [f"input{slot}" for slot in range(60)], [None, math.nan, -math.inf, 0.1 + 0.2]
+    rows = frame(spark, [(value,) * 60 for value in values], ", ".join(f"{name} double" for name in names))
+    prepared = rows.checkpoint().select(boosting._input_array([*names, "absent"], names))
+    missing = boosting.MISSING_NUMBER
+    assert sorted(row[0] for row in prepared.collect()) == [[missing] * 61] * 3 + [[0.3] * 60 + [missing]]
+    prepared.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
