@@ -256,3 +256,21 @@ def test_many_inputs_are_prepared_by_code_that_the_jvm_compiles(spark, capsys):
     assert sorted(row[0] for row in prepared.collect()) == [[missing] * 61] * 3 + [[0.3] * 60 + [missing]]
     prepared.explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def test_only_shuffled_values_that_cross_a_split_are_scored_again(jobs, models, monkeypatch):
+    model, predict, walked = models.models["S"], boosting.SegmentModel.predict, []
+    paired = inspection._with_borrowed_inputs(models.prepare(jobs, ["segment", "jid", "label"])["S"], 42)
+    copies = paired.selectExpr("*", "explode(sequence(-1, 3)) AS slot").selectExpr(
+        "segment", "label", "slot", "transform(_inputs, (own, at) -> if(at = slot, _borrowed[at], own)) AS swapped"
+    )
+    expected = model.predict(copies, copies.swapped).drop("swapped").collect()
+
+    def counting_rows(self, rows, inputs):
+        walked.append(rows.count())
+        return predict(self, rows, inputs)
+
+    monkeypatch.setattr(boosting.SegmentModel, "predict", counting_rows)
+    inspection.permutation_importance(models, jobs)
+    assert sum(walked) <= 3 * 600 < len(expected)
+    assert sorted(inspection._shuffled_scores(model, paired).collect()) == sorted(expected)
