@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import math
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from threading import Barrier
 
 import numpy as np
 import pytest
 
 from jobaugur.concurrency import concurrently
+from jobaugur.functions.early import since_start
+from jobaugur.functions.timestamps import micros_between
 from jobaugur.models import boosting, inspection, sequence
 from jobaugur.models.boosting import TrainingSet
 from jobaugur.models.store import load_models, save_models
 from jobaugur.models.training import LabelCounts
 from jobaugur.operators import assembly, history, summaries
-from jobaugur.operators.features import window_sweep_features
+from jobaugur.operators.features import labeled_features, window_sweep_features
 from jobaugur.plans import experiments, features, features_sql, live, stages, storage
 from jobaugur.plans.run import end_to_end_run
 from jobaugur.plans.training import build_submission, score_with_saved_models
 from jobaugur.session import COPY_SETTINGS
-from jobaugur.settings import Rules
+from jobaugur.settings import STATISTICS, Rules
 from jobaugur.sources.tables import PartitionedTable
 from jobaugur.streaming.runner import Feed
 from tests.builders import QUICK_RULES, TINY_TREES, frame, learnable_readings, reading, telemetry, write_folder
@@ -274,3 +276,28 @@ def test_only_shuffled_values_that_cross_a_split_are_scored_again(jobs, models,
     inspection.permutation_importance(models, jobs)
     assert sum(walked) <= 3 * 600 < len(expected)
     assert sorted(inspection._shuffled_scores(model, paired).collect()) == sorted(expected)
+
+
+def test_all_statistics_of_a_job_come_from_code_that_the_jvm_compiles(spark, capsys):
+    rows = [reading(0, value_nfs=1, value_block=math.inf), reading(60, value_nfs=4, value_block=2)]
+    built = labeled_features(telemetry(spark, rows))
+    (job,) = built.collect()
+    assert [job[f"value_nfs_{name}"] for name in STATISTICS] == pytest.approx([2.5, 4, 1, math.sqrt(4.5), 4, 0.05])
+    assert [job[f"value_block_{name}"] for name in STATISTICS] == [None, None, 2, None, 2, None]
+    built.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def test_times_are_subtracted_as_numbers_and_ignore_clock_changes(spark, capsys):
+    skipped, repeated = datetime(2016, 3, 13, 2, 30, 0, 7), datetime(2016, 11, 6, 1, 30)
+    times = [datetime.min, datetime(1582, 10, 10), datetime(1969, 12, 31, 23, 59, 59, 1), skipped, repeated]
+    listed = ", ".join(["NULL", *(f"timestamp_ntz'{time}'" for time in [*times, datetime.max])])
+    starts = spark.range(1).selectExpr(f"explode(array({listed})) AS start_time")
+    pairs = starts.selectExpr("*", f"explode(array({listed})) AS time")
+    found = pairs.select("*", since_start(), micros_between(pairs.start_time, pairs.time))
+    for start, time, duration, micros in found.collect():
+        expected = (time - start, (time - start) // timedelta(microseconds=1)) if start and time else (None, None)
+        assert (duration, micros) == expected
+    found.explain("codegen")
+    code = capsys.readouterr().out
+    assert "processNext" in code and "subtractTimestamps" not in code
